@@ -52,4 +52,4 @@ def processing_day(text) -> Column:
 def strict_date(text) -> Column:
     """DATE of a ``yyyy-MM-dd`` text, NULL for any other text or an invalid day."""
     c = as_column(text)
-    return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))

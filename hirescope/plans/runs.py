@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import dashboard
+from hirescope.plans import dashboard, profiles
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
-from hirescope.sources.tables import read_job_tables
+from hirescope.sources.tables import read_job_tables, read_postings, read_skill_lists, read_summaries
 
 
 def wide_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +66,67 @@ def run_company_postings(spark: SparkSession, folder: str, title: str = dashboar
 
 def run_skill_weights(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
     return dashboard.skill_weights(wide_from_tables(spark, folder), title)
+
+
+def run_skill_counts_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.skill_counts_by_title(wide_from_tables(spark, folder))
+
+
+def run_normalized_skill_counts(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
+    return profiles.normalized_skill_counts(wide_from_tables(spark, folder), title)
+
+
+def run_company_top_skills(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
+    return profiles.company_top_skills(wide_from_tables(spark, folder), title)
+
+
+def run_skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.skill_cooccurrence(wide_from_tables(spark, folder))
+
+
+def run_location_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.location_counts(wide_from_tables(spark, folder))
+
+
+def run_title_level_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.title_level_type_mix(wide_from_tables(spark, folder))
+
+
+def run_daily_posting_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.daily_posting_counts(wide_from_tables(spark, folder))
+
+
+def run_first_seen_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.first_seen_lag(wide_from_tables(spark, folder))
+
+
+def run_country_top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.country_top_skills(wide_from_tables(spark, folder))
+
+
+def run_skill_posting_share(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
+    return profiles.skill_posting_share(wide_from_tables(spark, folder), title)
+
+
+def run_hiring_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.hiring_concentration(wide_from_tables(spark, folder))
+
+
+def run_company_title_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.company_title_counts(wide_from_tables(spark, folder))
+
+
+def run_daily_skill_counts(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
+    return profiles.daily_skill_counts(wide_from_tables(spark, folder), title)
+
+
+def run_posting_days(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.posting_days(read_postings(spark, folder))
+
+
+def run_skill_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.skill_token_rows(read_skill_lists(spark, folder))
+
+
+def run_raw_skill_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.raw_skill_vocabulary(read_skill_lists(spark, folder))
