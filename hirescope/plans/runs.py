@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import dashboard, profiles
+from hirescope.operators import versions
+from hirescope.plans import dashboard, profiles, quality, searches
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
-from hirescope.sources.tables import read_job_tables, read_postings, read_skill_lists, read_summaries
+from hirescope.sources.tables import (
+    read_job_tables, read_postings, read_searches, read_skill_lists, read_summaries,
+)
 
 
 def wide_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +133,66 @@ def run_skill_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_raw_skill_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.raw_skill_vocabulary(read_skill_lists(spark, folder))
+
+
+def run_join_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.join_coverage_report(*read_job_tables(spark, folder))
+
+
+def run_duplicate_link_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_link_report(*read_job_tables(spark, folder))
+
+
+def run_orphan_links(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_links(*read_job_tables(spark, folder))
+
+
+def run_quarantine_bad_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean and quarantine tables; return the quarantined rows."""
+    base = run_folder(spark, "quarantine")
+    quality.write_quarantine(read_postings(spark, folder), f"{base}/clean", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+def run_wide_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.wide_table_profile(wide_from_tables(spark, folder))
+
+
+def run_unparseable_times(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unparseable_times(read_postings(spark, folder))
+
+
+def run_summary_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.summary_exact_duplicates(read_summaries(spark, folder))
+
+
+def run_summary_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.summary_flag_mismatch(read_postings(spark, folder), read_summaries(spark, folder))
+
+
+def run_latest_posting_version(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_versions(read_postings(spark, folder))
+
+
+def run_rescrape_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.rescrape_changes(read_postings(spark, folder))
+
+
+def run_popular_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.popular_searches(read_searches(spark, folder))
+
+
+def run_zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.zero_result_searches(read_searches(spark, folder), wide_from_tables(spark, folder))
+
+
+def run_search_batch_top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.search_batch_top_skills(read_searches(spark, folder), wide_from_tables(spark, folder))
+
+
+def run_search_batch_company_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.search_batch_company_counts(read_searches(spark, folder), wide_from_tables(spark, folder))
+
+
+def run_search_batch_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.search_batch_drilldown(read_searches(spark, folder), wide_from_tables(spark, folder))
