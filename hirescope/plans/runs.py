@@ -9,14 +9,17 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
-from hirescope.plans import dashboard, profiles, quality, searches
+from hirescope.plans import dashboard, load, profiles, quality, searches
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
+from hirescope.sources import archives, catalog, csvfiles, inference
 from hirescope.sources.tables import (
-    read_job_tables, read_postings, read_searches, read_skill_lists, read_summaries,
+    read_exports, read_job_tables, read_postings, read_searches, read_skill_lists, read_summaries,
 )
 
 
@@ -196,3 +199,63 @@ def run_search_batch_company_counts(spark: SparkSession, folder: str) -> DataFra
 
 def run_search_batch_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return searches.search_batch_drilldown(read_searches(spark, folder), wide_from_tables(spark, folder))
+
+
+def _landed(spark: SparkSession, folder: str):
+    """Unpack the folder's exports into a new run folder; return (work, exports)."""
+    work = run_folder(spark, "load")
+    exports = read_exports(spark, folder)
+    archives.ingest_archives(spark, exports, f"{work}/landing", f"{work}/_ingest_report")
+    return work, exports
+
+
+def run_ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
+    work = run_folder(spark, "ingest")
+    return archives.ingest_archives(spark, read_exports(spark, folder), f"{work}/landing", f"{work}/_ingest_report")
+
+
+def run_discover_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    work, exports = _landed(spark, folder)
+    return archives.discover_raw_files(spark, f"{work}/landing", exports)
+
+
+def _load(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
+    work, exports = _landed(spark, folder)
+    return csvfiles.load_kind(spark, archives.landed_files(spark, f"{work}/landing", exports), file_name)
+
+
+def run_load_postings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, "job_postings.csv")
+
+
+def run_load_skills_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, "job_skills.csv")
+
+
+def run_load_summaries_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, "job_summary.csv")
+
+
+def run_infer_posting_schema(spark: SparkSession, folder: str) -> DataFrame:
+    work, exports = _landed(spark, folder)
+    landed = archives.landed_files(spark, f"{work}/landing", exports)
+    parts = []
+    for name in csvfiles.KINDS:
+        files = csvfiles.files_of_kind(landed, name)
+        groups = csvfiles.header_groups(files)
+        header = groups[0][0] if groups else []
+        table = csvfiles.load_kind(spark, landed, name)
+        present = [c for c in header if c in table.columns] or table.columns
+        parts.append(inference.infer_column_types(table.select(*present), name))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_publish_serving_table(spark: SparkSession, folder: str, table: str = load.SERVING_TABLE) -> DataFrame:
+    """Write the wide table of ``folder`` and register it under ``table``."""
+    path = f"{run_folder(spark, 'serving')}/wide"
+    write_wide_table(wide_from_tables(spark, folder), path)
+    return catalog.register_wide_table(spark, table, path)
+
+
+def run_archive_to_serving_table(spark: SparkSession, folder: str, table: str = load.SERVING_TABLE) -> DataFrame:
+    return load.archive_to_serving_table(spark, read_exports(spark, folder), run_folder(spark, "load"), table)
