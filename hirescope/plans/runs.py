@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
-from hirescope.plans import dashboard, load, profiles, quality, searches
+from hirescope.plans import dashboard, estimates, load, profiles, quality, searches
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
 from hirescope.sources import archives, catalog, csvfiles, inference
@@ -259,3 +259,23 @@ def run_publish_serving_table(spark: SparkSession, folder: str, table: str = loa
 
 def run_archive_to_serving_table(spark: SparkSession, folder: str, table: str = load.SERVING_TABLE) -> DataFrame:
     return load.archive_to_serving_table(spark, read_exports(spark, folder), run_folder(spark, "load"), table)
+
+
+def run_approx_distinct_companies_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_companies_by_title(wide_from_tables(spark, folder))
+
+
+def run_approx_distinct_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_skills(wide_from_tables(spark, folder))
+
+
+def run_approx_top_skills(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
+    return estimates.approx_top_skills(wide_from_tables(spark, folder), title)
+
+
+def run_approx_skills_per_posting_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_skills_per_posting_quantiles(wide_from_tables(spark, folder))
+
+
+def run_approx_summary_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_summary_length_quantiles(read_summaries(spark, folder))
