@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
-from hirescope.plans import dashboard, estimates, load, profiles, quality, searches
+from hirescope.plans import dashboard, estimates, load, profiles, quality, searches, skill_graph
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
 from hirescope.sources import archives, catalog, csvfiles, inference
@@ -279,3 +279,11 @@ def run_approx_skills_per_posting_quantiles(spark: SparkSession, folder: str) ->
 
 def run_approx_summary_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_summary_length_quantiles(read_summaries(spark, folder))
+
+
+def run_skill_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_graph.skill_graph_components(wide_from_tables(spark, folder))
+
+
+def run_skill_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_graph.skill_pagerank(wide_from_tables(spark, folder))
