@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions import parse_instant
-from hirescope.schema import POSTING_COLUMNS, string_schema
+from hirescope.operators.keyed import bucket_of, ensure_table, read_keyed, replace_rows
+from hirescope.schema import POSTING_COLUMNS, POSTINGS_SCHEMA
 
 DEFAULT_BUCKETS = 16
 
@@ -55,21 +56,14 @@ def rescrape_changes(postings: DataFrame) -> DataFrame:
                           changed.alias("changed_columns"))
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("job_link"), F.lit(buckets)).cast("int"))
-
-
 def write_postings_table(postings: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store current postings as Parquet, partitioned by a hash bucket of the link.
-
-    Buckets let a merge rewrite only the parts of the table a batch touches.
-    """
-    (with_bucket(latest_versions(postings), buckets)
+    """Store the newest version of each posting as a keyed (bucketed) table."""
+    (latest_versions(postings).withColumn("bucket", bucket_of(["job_link"], buckets))
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
 def read_postings_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(string_schema(POSTING_COLUMNS).add("bucket", "int")).parquet(path).select(*POSTING_COLUMNS)
+    return read_keyed(spark, path, POSTINGS_SCHEMA).select(*POSTING_COLUMNS)
 
 
 def upsert_postings(spark: SparkSession, path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> int:
@@ -77,27 +71,17 @@ def upsert_postings(spark: SparkSession, path: str, batch: DataFrame, buckets: i
 
     A batch row replaces the stored row of its link only when it is a greater
     version; new links are inserted; NULL links are skipped.  Only buckets
-    holding a changed link are rewritten, in one dynamic-partition overwrite
-    (one job commit).  A batch that changes nothing writes nothing, so merging
-    the same batch twice is a no-op.  Returns the number of changed links.
+    holding a changed link are rewritten, in one commit.  A batch that
+    changes nothing writes nothing, so merging the same batch twice is a
+    no-op.  Returns the number of changed links.
     """
-    stored = spark.read.parquet(path)
-    incoming = with_bucket(latest_versions(batch), buckets)
+    ensure_table(spark, path, POSTINGS_SCHEMA)
+    stored = read_keyed(spark, path, POSTINGS_SCHEMA)
     current = stored.select("job_link", version_order().alias("_old"))
-    changed = (incoming.join(current, "job_link", "left")
+    changed = (latest_versions(batch).join(current, "job_link", "left")
                .where(F.col("_old").isNull() | (version_order() > F.col("_old")))
-               .select(*POSTING_COLUMNS, "bucket"))
-    # Cut the lineage: the merged rows are read from the table they replace.
-    changed = changed.checkpoint()
-    n = changed.count()
-    if n == 0:
-        return 0
-    touched = changed.select("bucket").distinct()
-    kept = stored.join(F.broadcast(touched), "bucket").join(changed.select("job_link"), "job_link", "left_anti")
-    merged = kept.select(*POSTING_COLUMNS, "bucket").unionByName(changed).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return n
+               .select(*POSTING_COLUMNS))
+    return replace_rows(spark, path, POSTINGS_SCHEMA, changed, ["job_link"], buckets)
 
 
 def _desc_order_sql() -> str:

@@ -22,19 +22,23 @@ DEFAULT_OUTPUT_FILES = 20
 BUILD_WIDE_TABLE_SQL = WIDE_TABLE_SQL
 
 
-def build_wide_table(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+def build_wide_table(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame,
+                     within=()) -> DataFrame:
     """Lazy wide table with the 16 serving columns, all strings.
 
     The joins are plain inner equi-joins in the order postings, skill lists,
     summaries; Spark plans them as shuffle (sort-merge) joins on ``job_link``
     because all three inputs grow together, and adaptive execution splits a
     skewed link.  Columns no query reads (such as ``job_summary``) are pruned
-    from the scans by the optimizer.
+    from the scans by the optimizer.  ``within`` names extra columns present
+    in all three inputs that must match as well (for example the archive a
+    row came from).
     """
+    keys = ["job_link", *within]
     base = postings.drop("is_being_worked").withColumn(
         "last_processed_day", processing_day("last_processed_time"))
-    wide = (base.join(skill_lists.select("job_link", "job_skills"), "job_link", "inner")
-            .join(summaries.select("job_link", "job_summary"), "job_link", "inner"))
+    wide = (base.join(skill_lists.select(*keys, "job_skills"), keys, "inner")
+            .join(summaries.select(*keys, "job_summary"), keys, "inner"))
     return wide.select(*[F.col(c).cast("string").alias(c) for c in WIDE_COLUMNS])
 
 
