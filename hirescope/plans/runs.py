@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
-from hirescope.plans import dashboard, estimates, load, profiles, quality, searches, skill_graph
+from hirescope.plans import dashboard, duplicates, estimates, load, profiles, quality, searches, skill_graph
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
 from hirescope.sources import archives, catalog, csvfiles, inference
@@ -287,3 +287,11 @@ def run_skill_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_skill_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return skill_graph.skill_pagerank(wide_from_tables(spark, folder))
+
+
+def run_near_duplicate_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.near_duplicate_summaries(read_summaries(spark, folder))
+
+
+def run_duplicate_summary_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.duplicate_summary_clusters(read_summaries(spark, folder))
