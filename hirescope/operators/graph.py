@@ -2,8 +2,8 @@
 
 Both algorithms run as a loop of DataFrame joins and aggregates, one Spark
 job per few rounds; only a convergence figure (one number) returns to the
-driver between rounds.  State is checkpointed into the session's checkpoint
-folder every few rounds so that the lineage stays short and a lost executor
+driver between rounds.  State is written as a working table in the session's
+checkpoint folder every few rounds so that the lineage stays short and a lost executor
 recomputes at most those rounds.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.session import materialize
+
 # Rounds between checkpoints.  A PageRank round reads the previous scores
 # twice (flow and old score), so an unchecked plan doubles per round; four
 # rounds keep plans small while saving most checkpoint writes.
@@ -31,8 +33,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     least label among itself and its neighbours, then the label's own label
     (pointer jumping), which roughly halves the remaining distance per round.
     """
-    both = undirected(edges).select("src", "dst").checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    both = materialize(undirected(edges).select("src", "dst"), "graph_edges")
+    labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")), "graph_labels")
     for round_no in range(1, max_rounds + 1):
         seen = (both.join(labels.withColumnRenamed("node", "src"), "src")
                 .select(F.col("dst").alias("node"), "label")
@@ -40,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                 .groupBy("node").agg(F.min("label").alias("label")))
         jumped = (seen.join(seen.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label", "left")
                   .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        updated = jumped.checkpoint()
+        updated = materialize(jumped, "graph_labels")
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = updated
@@ -60,15 +62,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """
     both = undirected(edges)
     out = both.groupBy("src").agg(F.sum("weight").alias("out"))
-    moves = (both.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
-             .checkpoint())
+    moves = materialize(both.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")),
+                        "graph_moves")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     has_edges = out.select(F.col("src").alias("node"), F.lit(True).alias("linked"))
-    ranks = (nodes.join(has_edges, "node", "left")
+    ranks = materialize(nodes.join(has_edges, "node", "left")
              .select("node", F.coalesce("linked", F.lit(False)).alias("linked"),
-                     F.lit(1.0 / n).alias("score")).checkpoint())
+                     F.lit(1.0 / n).alias("score")), "graph_ranks")
     for round_no in range(1, max_rounds + 1):
         dangling = ranks.where(~F.col("linked")).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
         flow = (moves.join(ranks.select(F.col("node").alias("src"), "score"), "src")
@@ -80,7 +82,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                        (F.lit((1.0 - damping) / n)
                         + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("score")))
         if round_no % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
+            new = materialize(new, "graph_ranks")
             delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
             ranks = new.select("node", "linked", "score")
             if delta < tol:

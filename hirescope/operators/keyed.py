@@ -3,8 +3,9 @@
 Plain Parquet has no row-level update.  A keyed table is therefore split
 into ``buckets`` partitions by a hash of its key, and a merge rewrites only
 the buckets that hold a changed key, in one dynamic-partition overwrite (one
-job commit).  The rows to write are checkpointed first, which cuts the
-lineage between the table being read and the same table being replaced.
+job commit).  The rows to write are first stored as a working table, which
+cuts the lineage between the table being read and the same table being
+replaced.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from hirescope.session import materialize
+
 DEFAULT_BUCKETS = 16
 
 
@@ -45,7 +48,7 @@ def replace_rows(spark: SparkSession, path: str, schema: StructType, updates: Da
     was after the first attempt.
     """
     columns = [f.name for f in schema.fields]
-    staged = updates.select(*columns).withColumn("bucket", bucket_of(key, buckets)).checkpoint()
+    staged = materialize(updates.select(*columns).withColumn("bucket", bucket_of(key, buckets)), "merge_updates")
     n = staged.count()
     if n == 0:
         return 0
@@ -53,7 +56,7 @@ def replace_rows(spark: SparkSession, path: str, schema: StructType, updates: Da
     touched = staged.select("bucket").distinct()  # at most ``buckets`` rows
     kept = (stored.join(F.broadcast(touched), "bucket")
             .join(staged.select(*key), list(key), "left_anti"))
-    merged = kept.select(*columns, "bucket").unionByName(staged).checkpoint()
+    merged = materialize(kept.select(*columns, "bucket").unionByName(staged), "merge_rows")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
     return n

@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.session import materialize
+
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS = 5
@@ -79,9 +81,9 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
     ``dup_of`` is the link itself when no smaller near copy is found.  Links
     whose texts all have fewer than five words compare by identical text.
     """
-    texts = link_texts(summaries).checkpoint()
-    sets = shingles(texts).checkpoint()
-    sizes = sets.groupBy("job_link").agg(F.count("*").alias("n")).checkpoint()
+    texts = materialize(link_texts(summaries), "near_dup_texts")
+    sets = materialize(shingles(texts), "near_dup_shingles")
+    sizes = materialize(sets.groupBy("job_link").agg(F.count("*").alias("n")), "near_dup_sizes")
     links = texts.select("job_link").distinct()
 
     # Links without shingles: similarity 1 only with a link of identical texts.
@@ -93,7 +95,7 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
     buckets = signatures(sets)
     multi = (buckets.groupBy("band", "bucket").agg(F.count("*").alias("m")).where(F.col("m") > 1)
              .select("band", "bucket"))
-    pool = buckets.join(multi, ["band", "bucket"]).withColumn("seeking", F.lit(True)).checkpoint()
+    pool = materialize(buckets.join(multi, ["band", "bucket"]).withColumn("seeking", F.lit(True)), "near_dup_pool")
     found = None
     for _ in range(max_rounds):
         if pool.isEmpty():
@@ -104,7 +106,8 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
         sims = jaccard(pairs, sets, sizes)
         scored = (members.join(sims, ["job_link", "pivot"], "left")
                   .withColumn("sim", F.when(F.col("job_link") == F.col("pivot"), F.lit(1.0))
-                              .otherwise(F.col("sim"))).checkpoint())
+                              .otherwise(F.col("sim"))))
+        scored = materialize(scored, "near_dup_round")
         hits = (scored.where(F.col("seeking") & (F.col("job_link") != F.col("pivot")) & (F.col("sim") >= accept))
                 .select("job_link", F.col("pivot").alias("dup_of")))
         found = hits if found is None else found.unionByName(hits)
@@ -115,8 +118,8 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
                         (F.col("seeking") & (F.col("sim") < accept)).alias("seeking")))
         alive = pool.groupBy("band", "bucket").agg(F.max(F.col("seeking").cast("int")).alias("s"),
                                                    F.count("*").alias("m"))
-        pool = pool.join(alive.where((F.col("s") == 1) & (F.col("m") > 1)).select("band", "bucket"),
-                         ["band", "bucket"]).checkpoint()
+        pool = materialize(pool.join(alive.where((F.col("s") == 1) & (F.col("m") > 1)).select("band", "bucket"),
+                                     ["band", "bucket"]), "near_dup_pool")
     long_target = links.join(sizes.select("job_link"), "job_link").select("job_link", F.col("job_link").alias("dup_of"))
     targets = long_target if found is None else long_target.unionByName(found)
     long_best = targets.groupBy("job_link").agg(F.min("dup_of").alias("dup_of"))

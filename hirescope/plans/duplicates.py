@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.graph import connected_components
 from hirescope.operators.near_duplicates import near_duplicate_targets
+from hirescope.session import materialize
 
 
 def near_duplicate_summaries(summaries: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def duplicate_summary_clusters(summaries: DataFrame) -> DataFrame:
     ``cluster`` is the least link of the group; a text with no near copy is a
     group of one.
     """
-    targets = near_duplicate_targets(summaries).checkpoint()
+    targets = materialize(near_duplicate_targets(summaries), "duplicate_targets")
     nodes = targets.select(F.col("job_link").alias("node"))
     edges = (targets.where(F.col("job_link") != F.col("dup_of"))
              .select(F.col("dup_of").alias("src"), F.col("job_link").alias("dst"), F.lit(1.0).alias("weight")))

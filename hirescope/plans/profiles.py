@@ -65,7 +65,7 @@ def distinct_skill_sets(wide: DataFrame, keep_empty: bool = True) -> DataFrame:
     """
     lists = (wide.where(F.col("job_skills").isNotNull())
              .groupBy("job_skills").agg(F.count("*").alias("rows")))
-    tokens = F.array_sort(F.array_distinct(skill_tokens("job_skills")))
+    tokens = F.sort_array(F.array_distinct(skill_tokens("job_skills")))
     if not keep_empty:
         tokens = F.array_remove(tokens, "")
     return lists.select(tokens.alias("skills"), "rows")

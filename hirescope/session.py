@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on; a cluster may override sizing, but these
 # keep plans adaptive (AQE re-plans joins, coalesces small shuffles and splits
@@ -63,3 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/hirescope/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, and the result is a
+    file-based relation whose size statistics are the real file sizes, so
+    later joins pick broadcast or shuffle strategies from actual sizes
+    instead of carried-over estimates.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -38,7 +38,7 @@ def load_batch(spark: SparkSession, exports: DataFrame, work: str, batch_id: int
     """Unpack and load one batch of new archives into ``wide/batch=<id>``."""
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{work}/loaded")
     done = ledger.where(F.col("batch") != batch_id).select("path")
-    fresh = exports.join(done, "path", "left_anti").checkpoint()
+    fresh = exports.join(done, "path", "left_anti")
     landing = f"{work}/landing"
     ingest_archives(spark, fresh, landing, f"{work}/_reports/batch={batch_id}")
     landed = landed_files(spark, landing, fresh)
