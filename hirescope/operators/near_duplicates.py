@@ -21,6 +21,8 @@ copied across a third of all postings costs one comparison per copy.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,46 @@ def shingles(texts: DataFrame) -> DataFrame:
             .select("job_link", F.explode(grams).alias("sh")).dropDuplicates())
 
 
-def signatures(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``(job_link, band, bucket)``: one LSH bucket per band of each link."""
-    hashes = [F.min(F.xxhash64(F.col("sh"), F.lit(i))).alias(f"h{i}") for i in range(bands * rows)]
-    sig = sets.groupBy("job_link").agg(*hashes)
+def word_count() -> F.Column:
+    return F.size(F.filter(F.split(F.lower("job_summary"), WORD_GAP), lambda w: w != ""))
+
+
+def _minhash(num_hashes: int, seed: int):
+    rng = np.random.default_rng(seed)
+    mult = rng.integers(1, 2**63, size=num_hashes, dtype=np.uint64) | np.uint64(1)
+    add = rng.integers(0, 2**63, size=num_hashes, dtype=np.uint64)
+
+    def run(batches):
+        import xxhash
+
+        for pdf in batches:
+            links, sigs = [], []
+            for link, text in zip(pdf["job_link"], pdf["job_summary"]):
+                words = text.lower().split()
+                if len(words) < SHINGLE_WORDS:
+                    continue
+                hashed = np.unique(np.fromiter(
+                    (xxhash.xxh64_intdigest(" ".join(words[i:i + SHINGLE_WORDS]))
+                     for i in range(len(words) - SHINGLE_WORDS + 1)), dtype=np.uint64))
+                # Multiply-add hashing on wrapping 64-bit integers, one row per hash function.
+                values = np.multiply.outer(mult, hashed) + add[:, None]
+                links.append(link)
+                sigs.append(values.min(axis=1).view(np.int64).tolist())
+            yield pd.DataFrame({"job_link": links, "sig": sigs})
+    return run
+
+
+def signatures(texts: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 7) -> DataFrame:
+    """``(job_link, band, bucket)``: one LSH bucket per band of each link.
+
+    A text's MinHash signature is computed in one pass inside its task
+    (numpy over the text's shingle hashes); a link's signature is the
+    element-wise minimum over its texts, which equals the signature of the
+    union of their shingles.
+    """
+    n = bands * rows
+    per_text = texts.mapInPandas(_minhash(n, seed), "job_link string, sig array<bigint>")
+    sig = per_text.groupBy("job_link").agg(*[F.min(F.col("sig")[i]).alias(f"h{i}") for i in range(n)])
     keyed = F.array(*[F.struct(F.lit(b).alias("band"),
                                F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
                       for b in range(bands)])
@@ -81,21 +119,25 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
     ``dup_of`` is the link itself when no smaller near copy is found.  Links
     whose texts all have fewer than five words compare by identical text.
     """
-    texts = materialize(link_texts(summaries), "near_dup_texts")
-    sets = materialize(shingles(texts), "near_dup_shingles")
-    sizes = materialize(sets.groupBy("job_link").agg(F.count("*").alias("n")), "near_dup_sizes")
-    links = texts.select("job_link").distinct()
+    texts = materialize(link_texts(summaries).withColumn("words", word_count()), "near_dup_texts")
+    links = texts.groupBy("job_link").agg(F.max("words").alias("words"))
 
     # Links without shingles: similarity 1 only with a link of identical texts.
-    short = links.join(sizes, "job_link", "left_anti")
+    short = links.where(F.col("words") < SHINGLE_WORDS).select("job_link")
     short_key = (texts.join(short, "job_link").groupBy("job_link")
                  .agg(F.array_sort(F.collect_set("job_summary")).alias("key")))
     short_target = short_key.join(short_key.groupBy("key").agg(F.min("job_link").alias("dup_of")), "key")
 
-    buckets = signatures(sets)
+    long_texts = texts.where(F.col("words") >= SHINGLE_WORDS).select("job_link", "job_summary")
+    buckets = materialize(signatures(long_texts), "near_dup_buckets")
     multi = (buckets.groupBy("band", "bucket").agg(F.count("*").alias("m")).where(F.col("m") > 1)
              .select("band", "bucket"))
     pool = materialize(buckets.join(multi, ["band", "bucket"]).withColumn("seeking", F.lit(True)), "near_dup_pool")
+    # Exact shingle sets are needed only for links that share a bucket.
+    candidates = pool.select("job_link").distinct()
+    sets = materialize(shingles(texts.join(candidates, "job_link").select("job_link", "job_summary")),
+                       "near_dup_shingles")
+    sizes = materialize(sets.groupBy("job_link").agg(F.count("*").alias("n")), "near_dup_sizes")
     found = None
     for _ in range(max_rounds):
         if pool.isEmpty():
@@ -120,7 +162,8 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
                                                    F.count("*").alias("m"))
         pool = materialize(pool.join(alive.where((F.col("s") == 1) & (F.col("m") > 1)).select("band", "bucket"),
                                      ["band", "bucket"]), "near_dup_pool")
-    long_target = links.join(sizes.select("job_link"), "job_link").select("job_link", F.col("job_link").alias("dup_of"))
+    long_target = (links.where(F.col("words") >= SHINGLE_WORDS)
+                   .select("job_link", F.col("job_link").alias("dup_of")))
     targets = long_target if found is None else long_target.unionByName(found)
     long_best = targets.groupBy("job_link").agg(F.min("dup_of").alias("dup_of"))
     return long_best.unionByName(short_target.select("job_link", "dup_of"))
