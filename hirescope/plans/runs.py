@@ -14,7 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
-from hirescope.plans import dashboard, duplicates, estimates, load, profiles, quality, searches, skill_graph
+from hirescope.plans import (
+    dashboard, duplicates, estimates, load, models, profiles, quality, searches, skill_graph, titles,
+)
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
 from hirescope.sources import archives, catalog, csvfiles, inference
@@ -295,3 +297,27 @@ def run_near_duplicate_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_duplicate_summary_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.duplicate_summary_clusters(read_summaries(spark, folder))
+
+
+def run_title_normalizer(spark: SparkSession, folder: str) -> DataFrame:
+    return titles.title_normalizer(read_postings(spark, folder))
+
+
+def run_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return titles.title_clusters(wide_from_tables(spark, folder))
+
+
+def run_job_level_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.job_level_classifier(read_postings(spark, folder), read_summaries(spark, folder))
+
+
+def run_skill_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return models.skill_embeddings(read_skill_lists(spark, folder))
+
+
+def run_summary_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return models.summary_topics(read_summaries(spark, folder))
+
+
+def run_skill_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    return models.skill_tagger(*read_job_tables(spark, folder))
