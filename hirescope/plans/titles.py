@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.operators.ranking import with_position
+
 from hirescope.functions import normalize_skill, skill_tokens
 
 # Seniority and level words dropped from titles (matched as whole words).
@@ -77,16 +80,25 @@ def title_normalizer(postings: DataFrame) -> DataFrame:
 def title_clusters(wide: DataFrame, k: int | None = None, seed: int = 11, min_postings: int = 1) -> DataFrame:
     """``(job_title, cluster, cluster_label, postings)``: titles grouped by requested skills.
 
-    Each title is a TF-IDF vector of the normalized skills its postings list;
-    k-means groups the vectors.  ``k`` defaults to the number of canonical
+    Each title is a TF-IDF vector of the normalized skills its postings list,
+    assembled from per-(title, skill) counts so a title's row holds one entry
+    per distinct skill however many postings it has; k-means groups the
+    vectors.  ``k`` defaults to the number of canonical
     titles with at least five postings (between 2 and 200).  A cluster is
     labelled by the canonical title with most postings in it.
     """
     rows = wide.where(F.col("job_title").isNotNull() & F.col("job_skills").isNotNull())
-    bags = (rows.select("job_title", F.explode(skill_tokens("job_skills")).alias("s"))
-            .select("job_title", normalize_skill("s").alias("s")).where(F.col("s") != "")
-            .groupBy("job_title").agg(F.collect_list("s").alias("skills"))
-            .where(F.size("skills") > 0))
+    pairs = (rows.select("job_title", F.explode(skill_tokens("job_skills")).alias("s"))
+             .select("job_title", normalize_skill("s").alias("skill")).where(F.col("skill") != "")
+             .groupBy("job_title", "skill").agg(F.count("*").alias("n")))
+    # Term ids: consecutive positions of the distinct skills, numbered without one task.
+    terms = with_position(pairs.select("skill").distinct(), [F.col("skill")], "term")
+    size = terms.count() + 1
+    to_vector = F.udf(lambda ids, counts: SparseVector(size, sorted(zip(ids, map(float, counts)))), VectorUDT())
+    # One row per title holding its distinct skills (bounded by the vocabulary, not by postings).
+    bags = (pairs.join(terms, "skill")
+            .groupBy("job_title").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("t"))
+            .select("job_title", to_vector(F.col("t.term"), F.col("t.n")).alias("tf")))
     counts = rows.groupBy("job_title").agg(F.count("*").alias("postings")).where(F.col("postings") >= min_postings)
     names = title_normalizer(rows.select("job_title")).select("job_title", "canonical_title")
     data = bags.join(counts, "job_title").join(names, "job_title")
@@ -94,7 +106,6 @@ def title_clusters(wide: DataFrame, k: int | None = None, seed: int = 11, min_po
         roles = names.join(counts, "job_title").groupBy("canonical_title").agg(F.sum("postings").alias("n"))
         k = max(2, min(200, roles.where(F.col("n") >= 5).count()))
     model = Pipeline(stages=[
-        CountVectorizer(inputCol="skills", outputCol="tf", minDF=1.0),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
