@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from hirescope.session import materialize
 
-# Rounds between checkpoints.  A PageRank round reads the previous scores
-# twice (flow and old score), so an unchecked plan doubles per round; four
-# rounds keep plans small while saving most checkpoint writes.
-CHECKPOINT_EVERY = 4
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -52,41 +48,47 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 1000, rounds_per_stage: int = 10) -> DataFrame:
     """``(node, score)``: weighted PageRank of an undirected graph.
 
     A walker follows an edge with probability ``damping``, choosing among a
     node's edges in proportion to their weight, and otherwise (and always from
     a node without edges) jumps to a node chosen uniformly.  Scores sum to 1.
-    Iterates until the L1 change of the scores falls below ``tol``.
+
+    Nodes without edges receive no flow, so they all share one score and
+    their total mass follows a scalar recurrence kept on the driver.  A round
+    then reads the previous scores once (flow along edges), so rounds are
+    unrolled ``rounds_per_stage`` at a time between working tables, and the
+    loop stops when the scores moved less than ``tol`` (L1) over those rounds.
     """
     both = undirected(edges)
     out = both.groupBy("src").agg(F.sum("weight").alias("out"))
     moves = materialize(both.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")),
                         "graph_moves")
-    n = nodes.count()
+    allnodes = materialize(nodes.select("node").distinct(), "graph_nodes")
+    n = allnodes.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    has_edges = out.select(F.col("src").alias("node"), F.lit(True).alias("linked"))
-    ranks = materialize(nodes.join(has_edges, "node", "left")
-             .select("node", F.coalesce("linked", F.lit(False)).alias("linked"),
-                     F.lit(1.0 / n).alias("score")), "graph_ranks")
-    for round_no in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("linked")).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
-        flow = (moves.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("flow")))
-        new = (ranks.select("node", "linked", F.col("score").alias("old"))
-               .join(flow.withColumnRenamed("dst", "node"), "node", "left")
-               .crossJoin(F.broadcast(dangling))
-               .select("node", "linked", "old",
-                       (F.lit((1.0 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("score")))
-        if round_no % CHECKPOINT_EVERY == 0:
-            new = materialize(new, "graph_ranks")
-            delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
-            ranks = new.select("node", "linked", "score")
-            if delta < tol:
-                break
-        else:
-            ranks = new.select("node", "linked", "score")
-    return ranks.select("node", "score")
+        return allnodes.select("node", F.lit(0.0).alias("score"))
+    linked = moves.select(F.col("src").alias("node")).distinct().count()
+    lonely = n - linked
+    teleport = (1.0 - damping) / n
+    ranks = materialize(allnodes.select("node", F.lit(1.0 / n).alias("score")), "graph_ranks")
+    dangling = lonely / n
+    done = 0
+    while done < max_rounds:
+        current = ranks
+        for _ in range(rounds_per_stage):
+            flow = (moves.join(current.select(F.col("node").alias("src"), "score"), "src")
+                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("flow")))
+            base = teleport + damping * dangling / n
+            current = (allnodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+                       .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("score")))
+            dangling = lonely * base
+            done += 1
+        current = materialize(current, "graph_ranks")
+        delta = (current.join(ranks.withColumnRenamed("score", "old"), "node")
+                 .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0)
+        ranks = current
+        if delta < tol:
+            break
+    return ranks
