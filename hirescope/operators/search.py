@@ -53,11 +53,18 @@ def search_grams(texts: DataFrame, text_col: str = "title_text") -> DataFrame:
             .select("title_text", F.explode(F.array_distinct(grams)).alias("gram")))
 
 
-def match_searches(texts: DataFrame, titles: DataFrame, text_col: str = "title_text",
-                   title_col: str = "job_title") -> DataFrame:
-    """``(title_text, job_title)`` for every distinct text and every title it matches."""
+def title_index(titles: DataFrame, title_col: str = "job_title"):
+    """``(index, frequency)``: the gram index of the titles and each gram's title count.
+
+    Build it once and reuse it for many batches of searches.
+    """
     index = title_grams(titles, title_col)
-    frequency = index.groupBy("gram").agg(F.count("*").alias("titles"))
+    return index, index.groupBy("gram").agg(F.count("*").alias("titles"))
+
+
+def match_with_index(texts: DataFrame, index: DataFrame, frequency: DataFrame,
+                     text_col: str = "title_text") -> DataFrame:
+    """``(title_text, job_title)`` using a prebuilt :func:`title_index`."""
     wanted = search_grams(texts, text_col).join(frequency, "gram", "left")
     # A gram absent from the index means no title can match the search.
     key = (wanted.groupBy("title_text")
@@ -67,3 +74,10 @@ def match_searches(texts: DataFrame, titles: DataFrame, text_col: str = "title_t
     candidates = key.join(index, "gram")
     return (candidates.where(F.like(F.col("job_title"), contains_pattern_col("title_text")))
             .select("title_text", "job_title"))
+
+
+def match_searches(texts: DataFrame, titles: DataFrame, text_col: str = "title_text",
+                   title_col: str = "job_title") -> DataFrame:
+    """``(title_text, job_title)`` for every distinct text and every title it matches."""
+    index, frequency = title_index(titles, title_col)
+    return match_with_index(texts, index, frequency, text_col)

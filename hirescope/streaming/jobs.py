@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from hirescope.functions import parse_instant
 from hirescope.operators.keyed import ensure_table, read_keyed, replace_rows
-from hirescope.operators.search import match_searches
+from hirescope.operators.search import match_with_index, title_index
 from hirescope.operators.tokens import explode_skills
 from hirescope.operators.versions import read_postings_table, upsert_postings
 from hirescope.schema import POSTINGS_SCHEMA, SKILL_LISTS_SCHEMA
@@ -98,15 +98,19 @@ def hourly_postings_stream(spark: SparkSession, source: str, table: str, checkpo
                 checkpoint, mode="update", available_now=available_now)
 
 
-def answer_searches(searches: DataFrame, title_rows: DataFrame, title_skills: DataFrame) -> DataFrame:
+def answer_searches(searches: DataFrame, title_rows: DataFrame, title_skills: DataFrame,
+                    index: DataFrame | None = None, frequency: DataFrame | None = None) -> DataFrame:
     """``(search_id, title_text, matching_postings, top_skill)`` for a set of searches.
 
     ``title_rows`` is ``(job_title, rows)`` and ``title_skills`` is
     ``(job_title, skill, skill_count)`` of the wide table; a search sums them
-    over the titles it matches.
+    over the titles it matches.  ``index`` and ``frequency`` are a prebuilt
+    title gram index (built from ``title_rows`` when not given).
     """
     one = searches.dropDuplicates(["search_id"])
-    matched = match_searches(one.select("title_text"), title_rows.select("job_title"))
+    if index is None or frequency is None:
+        index, frequency = title_index(title_rows.select("job_title"))
+    matched = match_with_index(one.select("title_text"), index, frequency)
     postings = (matched.join(title_rows, "job_title").groupBy("title_text")
                 .agg(F.sum("rows").alias("matching_postings")))
     skills = (matched.join(title_skills, "job_title").groupBy("title_text", "skill")
@@ -123,8 +127,9 @@ def search_answers_stream(spark: SparkSession, source: str, wide: DataFrame, tab
                           work: str, available_now: bool = True):
     """Answer arriving dashboard searches against a fixed wide table.
 
-    The per-title aggregates of the wide table are computed once and stored
-    under ``work``; each micro-batch only matches its own search texts.
+    The per-title aggregates of the wide table and its title gram index are
+    computed once and stored under ``work``; each micro-batch only looks up
+    its own search texts.
     Answers are keyed by ``search_id``, so a search logged twice, in the same
     or a later batch, keeps one answer.
     """
@@ -135,11 +140,17 @@ def search_answers_stream(spark: SparkSession, source: str, wide: DataFrame, tab
      .write.mode("overwrite").parquet(f"{work}/title_skills"))
     title_rows = spark.read.parquet(f"{work}/title_rows")
     title_skills = spark.read.parquet(f"{work}/title_skills")
+    index, frequency = title_index(title_rows.select("job_title"))
+    index.write.mode("overwrite").parquet(f"{work}/title_index")
+    frequency.write.mode("overwrite").parquet(f"{work}/gram_frequency")
+    index = spark.read.parquet(f"{work}/title_index")
+    frequency = spark.read.parquet(f"{work}/gram_frequency")
     ensure_table(spark, table, ANSWER_SCHEMA)
     stream = read_arrivals(spark, source, SEARCH_SCHEMA)
 
     def handle(batch, _id):
-        replace_rows(spark, table, ANSWER_SCHEMA, answer_searches(batch, title_rows, title_skills), ["search_id"])
+        answers = answer_searches(batch, title_rows, title_skills, index, frequency)
+        replace_rows(spark, table, ANSWER_SCHEMA, answers, ["search_id"])
     return _run(stream, handle, checkpoint, available_now=available_now)
 
 
