@@ -124,9 +124,15 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
 
     # Links without shingles: similarity 1 only with a link of identical texts.
     short = links.where(F.col("words") < SHINGLE_WORDS).select("job_link")
+    # A link's set of distinct texts is fingerprinted by an order-independent
+    # XOR of two seeded 64-bit text hashes and the set size, so no link's texts
+    # are ever gathered into one value.
     short_key = (texts.join(short, "job_link").groupBy("job_link")
-                 .agg(F.array_sort(F.collect_set("job_summary")).alias("key")))
-    short_target = short_key.join(short_key.groupBy("key").agg(F.min("job_link").alias("dup_of")), "key")
+                 .agg(F.bit_xor(F.xxhash64(F.lit(1), "job_summary")).alias("k1"),
+                      F.bit_xor(F.xxhash64(F.lit(2), "job_summary")).alias("k2"),
+                      F.count("*").alias("k3")))
+    keys = ["k1", "k2", "k3"]
+    short_target = short_key.join(short_key.groupBy(*keys).agg(F.min("job_link").alias("dup_of")), keys)
 
     long_texts = texts.where(F.col("words") >= SHINGLE_WORDS).select("job_link", "job_summary")
     buckets = materialize(signatures(long_texts), "near_dup_buckets")

@@ -57,6 +57,7 @@ def test_targets_meet_similarity_rules(spark, folder):
 
 
 def test_made_up_texts(spark):
+    # Advert texts made up for this test: a template, light edits, short and empty texts.
     base = "we are hiring a data engineer to build pipelines in spark and sql for our team"
     rows = [
         ("a9", base), ("a1", base + " today"), ("a5", base.replace("team", "group")),

@@ -1,4 +1,7 @@
-"""Streaming jobs on small made-up arrivals, stopped and restarted."""
+"""Streaming jobs on small made-up arrivals, stopped and restarted.
+
+All postings, skill lists, searches and archives here are made up for the tests.
+"""
 
 import io
 import tempfile

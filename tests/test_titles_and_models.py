@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 
 
 def test_title_variants_share_a_canonical_title(spark):
+    # Title spellings made up for this test.
     variants = ["Data Engineer", "Data Engineer", "Data Engineer", "Sr. Data Engineer", "Senior Data Engineer",
                 "Data-Engineer", "Data_Engineer", " Data  Engineer", "Data Engineer - Remote",
                 "Data Engineer (m/w/d)", "Data Engineer III", "DATA ENGINEER", "Lead Data Engineer",
@@ -27,6 +28,7 @@ def test_title_variants_share_a_canonical_title(spark):
 
 
 def test_title_clusters_follow_skills(spark):
+    # Two made-up roles with disjoint skills.
     rows = []
     for i in range(30):
         rows.append(("Data Engineer" if i % 2 else "Sr. Data Engineer", "SQL, Spark, Airflow, Python"))
@@ -80,6 +82,7 @@ def test_summary_topic_mixtures(spark):
 
 
 def test_skill_tagger_learns_mentions(spark):
+    # Postings, lists and summaries made up for this test.
     def posting(link):
         return (link, None, None, None, None, "Engineer", None, None, None, None, None, None, None, None)
     postings = spark.createDataFrame([posting(f"p{i}") for i in range(12)], POSTINGS_SCHEMA)
