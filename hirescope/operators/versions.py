@@ -59,7 +59,7 @@ def rescrape_changes(postings: DataFrame) -> DataFrame:
 def write_postings_table(postings: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store the newest version of each posting as a keyed (bucketed) table."""
     (latest_versions(postings).withColumn("bucket", bucket_of(["job_link"], buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path))
 
 
 def read_postings_table(spark: SparkSession, path: str) -> DataFrame:
