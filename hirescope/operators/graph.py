@@ -69,26 +69,31 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = allnodes.count()
     if n == 0:
         return allnodes.select("node", F.lit(0.0).alias("score"))
-    linked = moves.select(F.col("src").alias("node")).distinct().count()
-    lonely = n - linked
+    linked_nodes = materialize(moves.select(F.col("src").alias("node")).distinct(), "graph_linked")
+    lonely = n - linked_nodes.count()
     teleport = (1.0 - damping) / n
-    ranks = materialize(allnodes.select("node", F.lit(1.0 / n).alias("score")), "graph_ranks")
+    # Only linked nodes are carried: in an undirected graph each of them
+    # receives flow, and every node without edges holds the same score ``base``.
+    ranks = materialize(linked_nodes.select("node", F.lit(1.0 / n).alias("score")), "graph_ranks")
+    base = 1.0 / n
     dangling = lonely / n
     done = 0
     while done < max_rounds:
-        current = ranks
+        current, start_base = ranks, base
         for _ in range(rounds_per_stage):
-            flow = (moves.join(current.select(F.col("node").alias("src"), "score"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("flow")))
             base = teleport + damping * dangling / n
-            current = (allnodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                       .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("score")))
+            current = (moves.join(current.select(F.col("node").alias("src"), "score"), "src")
+                       .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("flow"))
+                       .select(F.col("dst").alias("node"),
+                               (F.lit(base) + F.lit(damping) * F.col("flow")).alias("score")))
             dangling = lonely * base
             done += 1
         current = materialize(current, "graph_ranks")
-        delta = (current.join(ranks.withColumnRenamed("score", "old"), "node")
+        moved = (current.join(ranks.withColumnRenamed("score", "old"), "node")
                  .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0)
+        delta = moved + lonely * abs(base - start_base)
         ranks = current
         if delta < tol:
             break
-    return ranks
+    isolated = allnodes.join(linked_nodes, "node", "left_anti").select("node", F.lit(base).alias("score"))
+    return ranks.unionByName(isolated)
