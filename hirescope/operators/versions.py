@@ -90,7 +90,7 @@ def _desc_order_sql() -> str:
                      + [f"{c} DESC NULLS LAST" for c in POSTING_COLUMNS])
 
 
-# Reference results.
+# Expected results.
 LATEST_POSTING_VERSION_SQL = (
     "SELECT " + ", ".join(POSTING_COLUMNS) + " FROM job_postings WHERE job_link IS NOT NULL "
     f"QUALIFY row_number() OVER (PARTITION BY job_link ORDER BY {_desc_order_sql()}) = 1")

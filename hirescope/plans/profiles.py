@@ -183,7 +183,7 @@ def raw_skill_vocabulary(skill_lists: DataFrame) -> DataFrame:
 _T = like_contains(DEFAULT_TITLE)
 _TOKENS = "unnest(string_split(W.job_skills, ','))"
 
-# Reference results.
+# Expected results.
 SKILL_COUNTS_BY_TITLE_SQL = with_wide(
     f"SELECT job_title, skill, count(*) AS skill_count FROM W, {_TOKENS} AS t(skill) GROUP BY job_title, skill")
 NORMALIZED_SKILL_COUNTS_SQL = with_wide(

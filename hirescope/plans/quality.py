@@ -146,7 +146,7 @@ def summary_flag_mismatch(postings: DataFrame, summaries: DataFrame) -> DataFram
     return joined.where(disagree).select("job_link", "flags", "has_summary")
 
 
-# Reference results.
+# Expected results.
 _LINKS = "SELECT job_link, count(*) AS n FROM {t} WHERE job_link IS NOT NULL GROUP BY 1"
 JOIN_COVERAGE_REPORT_SQL = (
     "WITH j AS (SELECT count(*) AS joined_links, CAST(coalesce(sum(p.n * s.n * m.n), 0) AS BIGINT) AS wide_rows "

@@ -83,7 +83,7 @@ def search_batch_drilldown(searches: DataFrame, wide: DataFrame) -> DataFrame:
                     F.coalesce("total_postings", F.lit(0)).cast("long").alias("total_postings")))
 
 
-# Reference results.
+# Expected results.
 _MATCH = "W.job_title LIKE '%' || s.title_text || '%'"
 POPULAR_SEARCHES_SQL = (
     "SELECT title_text, count(DISTINCT search_id) AS searches, timezone('UTC', min(searched_at)) AS first_at, "

@@ -1,7 +1,7 @@
 """DuckDB statements that state, independently of Spark, what jobs return.
 
 They run over the raw tables registered as views under their own names and
-are used by the test-suite as reference results.  Shared fragments are kept
+are used by the test-suite as expected results.  Shared fragments are kept
 here; each job module holds its own statement next to its code.
 """
 

@@ -18,7 +18,7 @@ from hirescope.schema import WIDE_COLUMNS
 
 DEFAULT_OUTPUT_FILES = 20
 
-# Reference result of build_wide_table.
+# Expected result of build_wide_table.
 BUILD_WIDE_TABLE_SQL = WIDE_TABLE_SQL
 
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB reference runs."""
+"""Shared fixtures: one local Spark session and DuckDB expected results."""
 
 from __future__ import annotations
 

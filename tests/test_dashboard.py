@@ -26,13 +26,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, folder, job, sql, ordered):
+def test_matches_duckdb(spark, folder, job, sql, ordered):
     f = data_dir(folder)
     assert_same_rows(job(spark, f).collect(), duck_rows(f, sql), ordered=ordered)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_wide_table_matches_reference(spark, folder):
+def test_wide_table_matches_duckdb(spark, folder):
     f = data_dir(folder)
     assert_same_rows(wide_from_tables(spark, f).collect(), duck_rows(f, BUILD_WIDE_TABLE_SQL))
 

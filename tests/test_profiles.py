@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, folder, job, sql):
+def test_matches_duckdb(spark, folder, job, sql):
     f = data_dir(folder)
     assert_same_rows(job(spark, f).collect(), duck_rows(f, sql))
 

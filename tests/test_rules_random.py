@@ -1,4 +1,4 @@
-"""The title-search and processing-day rules against plain-Python references.
+"""The title-search and processing-day rules against plain-Python versions.
 
 Cases are generated with a fixed seed (made up for these tests), including
 wildcards, backslashes, quotes, non-ASCII letters, impossible dates and
@@ -24,7 +24,7 @@ def like_contains(title, text):
     return re.fullmatch(".*" + body + ".*", title, re.S) is not None
 
 
-def test_title_search_matches_regex_reference(spark):
+def test_title_search_matches_regex_version(spark):
     rng = random.Random(42)
     titles = ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 8))) for _ in range(60)] + [None]
     texts = ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 3))) for _ in range(40)]
@@ -62,7 +62,7 @@ def python_day(text):
     return f"{day.year - 400:04d}-{day.month:02d}-{day.day:02d}"
 
 
-def test_processing_day_matches_python_reference(spark):
+def test_processing_day_matches_python_version(spark):
     rng = random.Random(7)
     cases = [None, "", "not-a-time", "1705800000", "2024-01-21", "Jan 21 2024"]
     for _ in range(400):

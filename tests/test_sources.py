@@ -1,6 +1,6 @@
 """Archive unpacking, CSV loading and the serving table, checked by brute force.
 
-The reference results come from Python's own ``zipfile`` and ``csv`` modules
+The expected results come from Python's own ``zipfile`` and ``csv`` modules
 applied to the same archive bytes.
 """
 
