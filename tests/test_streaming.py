@@ -111,3 +111,36 @@ def test_archive_stream_loads_each_archive_once(spark):
     archive_stream.archive_ingest_stream(spark, f"{work}/exports/*", f"{work}/out", f"{work}/ck")
     got = sorted(r.job_link for r in archive_stream.read_loaded_wide(spark, f"{work}/out").collect())
     assert got == ["j1", "j2"]
+
+
+def test_postings_stream_replays_a_failed_batch(spark, monkeypatch):
+    """A merge that fails after writing is replayed on restart with the same result."""
+    work = tempfile.mkdtemp(prefix="run-")
+    src = f"{work}/src"
+    files = [[posting("a", "2024-01-20 10:00:00+00"), posting("b", "2024-01-20 11:00:00+00")],
+             [posting("a", "2024-01-21 10:00:00+00", company="Acme 2"), posting("c", "2024-01-21 12:00:00Z")],
+             [posting("b", "2024-01-19 11:00:00+00", company="Old")]]
+    for i, rows in enumerate(files):
+        land(spark, rows, POSTINGS_SCHEMA, src, i)
+    real = jobs.upsert_postings
+    calls = {"n": 0}
+
+    def crash_after_second_merge(session, path, batch):
+        out = real(session, path, batch)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated executor loss after the merge wrote its rows")
+        return out
+
+    monkeypatch.setattr(jobs, "upsert_postings", crash_after_second_merge)
+    table, ckpt = f"{work}/table", f"{work}/ckpt"
+    failed = False
+    try:
+        jobs.postings_upsert_stream(spark, f"{src}/*", table, ckpt)
+    except Exception:
+        failed = True
+    assert failed and calls["n"] == 2
+    monkeypatch.setattr(jobs, "upsert_postings", real)
+    jobs.postings_upsert_stream(spark, f"{src}/*", table, ckpt)
+    expected = latest_versions(spark.createDataFrame([r for f in files for r in f], POSTINGS_SCHEMA))
+    assert_same_rows(jobs.read_current_postings(spark, table).collect(), expected.collect())
