@@ -1,5 +1,9 @@
 """Ready-to-run jobs over a folder of job tables.
 
+The dashboard counts are taken straight from the raw tables with link
+weights (see :mod:`hirescope.plans.weighted`); the other jobs read the lazy
+wide table, which Catalyst prunes to the columns each job needs.
+
 Each function takes a session and the folder that holds the Parquet tables
 (``job_postings``, ``job_skill_lists``, ``job_summaries``, ``title_searches``,
 ``raw_exports``) and returns the job's result as a lazy DataFrame.  Jobs that
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
 from hirescope.plans import (
-    dashboard, duplicates, estimates, load, models, profiles, quality, searches, skill_graph, titles,
+    dashboard, duplicates, estimates, load, models, profiles, quality, searches, skill_graph, titles, weighted,
 )
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
@@ -38,42 +42,42 @@ def run_build_wide_table(spark: SparkSession, folder: str, files: int = 20) -> D
 
 
 def run_top_skills(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return dashboard.top_skills(wide_from_tables(spark, folder), title)
+    return weighted.top_skills(*read_job_tables(spark, folder), title)
 
 
 def run_company_counts(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return dashboard.company_counts(wide_from_tables(spark, folder), title)
+    return weighted.company_counts(*read_job_tables(spark, folder), title)
 
 
 def run_top_companies(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE,
                       n: int = dashboard.TOP_COMPANIES_N) -> DataFrame:
-    return dashboard.top_companies(wide_from_tables(spark, folder), title, n)
+    return weighted.top_companies(*read_job_tables(spark, folder), title, n)
 
 
 def run_company_choices(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return dashboard.company_choices(wide_from_tables(spark, folder), title)
+    return weighted.company_choices(*read_job_tables(spark, folder), title)
 
 
 def run_company_total(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE,
                       company: str | None = None) -> DataFrame:
     """Total for ``company``, by default the title's leading company."""
-    wide = wide_from_tables(spark, folder)
+    tables = read_job_tables(spark, folder)
     if company is None:
-        company = dashboard.leading_company(wide, title)
-    return dashboard.company_total(wide, title, company)
+        company = weighted.leading_company(*tables, title)
+    return weighted.company_total(*tables, title, company)
 
 
 def run_company_postings(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE,
                          company: str | None = None) -> DataFrame:
     """Detail rows of ``company``, by default the title's leading company."""
-    wide = wide_from_tables(spark, folder)
+    tables = read_job_tables(spark, folder)
     if company is None:
-        company = dashboard.leading_company(wide, title)
-    return dashboard.company_postings(wide, title, company)
+        company = weighted.leading_company(*tables, title)
+    return dashboard.company_postings(build_wide_table(*tables), title, company)
 
 
 def run_skill_weights(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return dashboard.skill_weights(wide_from_tables(spark, folder), title)
+    return weighted.skill_weights(*read_job_tables(spark, folder), title)
 
 
 def run_skill_counts_by_title(spark: SparkSession, folder: str) -> DataFrame:

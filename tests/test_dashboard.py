@@ -118,3 +118,29 @@ def test_processing_day_rule(spark):
         assert got == cases
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_weighted_counts_equal_wide_counts_for_a_hot_link(spark):
+    """One made-up link repeated in all three tables, plus ordinary links."""
+    from hirescope.plans import weighted
+
+    def posting(link, company, title="Data Engineer"):
+        return (link, "2024-01-21 07:00:00+00", "t", "t", "f", title, company, "X", "2024-01-15", "X", "Y", "Z",
+                "Associate", "Onsite")
+    postings = [posting("hot", "Hot Co" if i % 3 else None) for i in range(30)]
+    postings += [posting(f"l{i}", f"Co {i % 4}", "Senior Data Engineer" if i % 2 else "Nurse") for i in range(40)]
+    skills = [("hot", "SQL, Go" if i % 2 else "SQL,,Rust") for i in range(20)] + [(f"l{i}", "SQL, Care") for i in range(40)]
+    summaries = [("hot", f"text {i}") for i in range(10)] + [(f"l{i}", "t") for i in range(0, 40, 2)]
+    p = spark.createDataFrame(postings, POSTINGS_SCHEMA)
+    s = spark.createDataFrame(skills, SKILL_LISTS_SCHEMA)
+    m = spark.createDataFrame(summaries, SUMMARIES_SCHEMA)
+    wide = build_wide_table(p, s, m)
+    assert wide.count() == 30 * 20 * 10 + 20
+    for title in ["Data Engineer", "", "Nurse", "nothing"]:
+        assert_same_rows(weighted.top_skills(p, s, m, title).collect(), d.top_skills(wide, title).collect(), True)
+        assert_same_rows(weighted.company_counts(p, s, m, title).collect(), d.company_counts(wide, title).collect(), True)
+        assert_same_rows(weighted.company_choices(p, s, m, title).collect(), d.company_choices(wide, title).collect(), True)
+        assert_same_rows(weighted.skill_weights(p, s, m, title).collect(), d.skill_weights(wide, title).collect(), True)
+        for company in ["Hot Co", "Co 1", None, "Nobody"]:
+            assert (weighted.company_total(p, s, m, title, company).collect()
+                    == d.company_total(wide, title, company).collect())
