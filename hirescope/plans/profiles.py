@@ -65,6 +65,11 @@ def distinct_skill_sets(wide: DataFrame, keep_empty: bool = True) -> DataFrame:
     """
     lists = (wide.where(F.col("job_skills").isNotNull())
              .groupBy("job_skills").agg(F.count("*").alias("rows")))
+    return token_sets(lists, keep_empty)
+
+
+def token_sets(lists: DataFrame, keep_empty: bool = True) -> DataFrame:
+    """``(skills, rows)`` from ``(job_skills, rows)``: sorted distinct tokens per list."""
     tokens = F.sort_array(F.array_distinct(skill_tokens("job_skills")))
     if not keep_empty:
         tokens = F.array_remove(tokens, "")

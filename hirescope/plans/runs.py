@@ -81,7 +81,7 @@ def run_skill_weights(spark: SparkSession, folder: str, title: str = dashboard.D
 
 
 def run_skill_counts_by_title(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.skill_counts_by_title(wide_from_tables(spark, folder))
+    return weighted.skill_counts_by_title(*read_job_tables(spark, folder))
 
 
 def run_normalized_skill_counts(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
@@ -93,7 +93,7 @@ def run_company_top_skills(spark: SparkSession, folder: str, title: str = dashbo
 
 
 def run_skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.skill_cooccurrence(wide_from_tables(spark, folder))
+    return profiles.skill_pairs(profiles.token_sets(weighted.skill_sets(*read_job_tables(spark, folder))))
 
 
 def run_location_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +125,7 @@ def run_hiring_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_company_title_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.company_title_counts(wide_from_tables(spark, folder))
+    return weighted.company_title_counts(*read_job_tables(spark, folder))
 
 
 def run_daily_skill_counts(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
@@ -192,19 +192,23 @@ def run_popular_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
-    return searches.zero_result_searches(read_searches(spark, folder), wide_from_tables(spark, folder))
+    titled = weighted.company_title_counts(*read_job_tables(spark, folder))
+    return searches.zero_result_searches(read_searches(spark, folder), titled)
 
 
 def run_search_batch_top_skills(spark: SparkSession, folder: str) -> DataFrame:
-    return searches.search_batch_top_skills(read_searches(spark, folder), wide_from_tables(spark, folder))
+    per_title = weighted.skill_counts_by_title(*read_job_tables(spark, folder))
+    return searches.search_batch_top_skills(read_searches(spark, folder), None, per_title=per_title)
 
 
 def run_search_batch_company_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return searches.search_batch_company_counts(read_searches(spark, folder), wide_from_tables(spark, folder))
+    per_title = weighted.company_title_counts(*read_job_tables(spark, folder))
+    return searches.search_batch_company_counts(read_searches(spark, folder), None, per_title=per_title)
 
 
 def run_search_batch_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    return searches.search_batch_drilldown(read_searches(spark, folder), wide_from_tables(spark, folder))
+    per_title = weighted.company_title_counts(*read_job_tables(spark, folder))
+    return searches.search_batch_drilldown(read_searches(spark, folder), None, per_title=per_title)
 
 
 def _landed(spark: SparkSession, folder: str):
@@ -288,11 +292,13 @@ def run_approx_summary_length_quantiles(spark: SparkSession, folder: str) -> Dat
 
 
 def run_skill_graph_components(spark: SparkSession, folder: str) -> DataFrame:
-    return skill_graph.skill_graph_components(wide_from_tables(spark, folder))
+    sets = profiles.token_sets(weighted.skill_sets(*read_job_tables(spark, folder)), keep_empty=False)
+    return skill_graph.skill_graph_components(None, sets=sets)
 
 
 def run_skill_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    return skill_graph.skill_pagerank(wide_from_tables(spark, folder))
+    sets = profiles.token_sets(weighted.skill_sets(*read_job_tables(spark, folder)), keep_empty=False)
+    return skill_graph.skill_pagerank(None, sets=sets)
 
 
 def run_near_duplicate_summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,9 +26,9 @@ def searched_texts(searches: DataFrame) -> DataFrame:
     return searches.where(F.col("title_text").isNotNull()).select("title_text").distinct()
 
 
-def title_matches_of(searches: DataFrame, wide: DataFrame) -> DataFrame:
-    """``(title_text, job_title)`` for searched texts and the wide table's titles."""
-    titles = wide.select("job_title").where(F.col("job_title").isNotNull()).distinct()
+def title_matches_of(searches: DataFrame, titled: DataFrame) -> DataFrame:
+    """``(title_text, job_title)`` for searched texts and the titles of ``titled``."""
+    titles = titled.select("job_title").where(F.col("job_title").isNotNull()).distinct()
     return match_searches(searched_texts(searches), titles)
 
 
@@ -40,41 +40,63 @@ def popular_searches(searches: DataFrame) -> DataFrame:
 
 
 def zero_result_searches(searches: DataFrame, wide: DataFrame) -> DataFrame:
-    """``(title_text, searches)`` for texts that match no wide-table title."""
+    """``(title_text, searches)`` for texts that match no wide-table title.
+
+    ``wide`` may be the wide table or any table holding its ``job_title``
+    values (such as :func:`company_title_counts`).
+    """
     hits = title_matches_of(searches, wide).select("title_text").distinct()
     counts = (searches.where(F.col("title_text").isNotNull()).groupBy("title_text")
               .agg(F.count_distinct("search_id").alias("searches")))
     return counts.join(hits, "title_text", "left_anti")
 
 
-def search_batch_top_skills(searches: DataFrame, wide: DataFrame, k: int = BATCH_TOP_SKILLS_K) -> DataFrame:
-    """``(title_text, rank, skill, skill_count)``: top skills of every searched text."""
-    per_title = skill_counts_by_title(wide).where(F.col("job_title").isNotNull())
-    matched = title_matches_of(searches, wide).join(per_title, "job_title")
+def search_batch_top_skills(searches: DataFrame, wide: DataFrame | None, k: int = BATCH_TOP_SKILLS_K,
+                            per_title: DataFrame | None = None) -> DataFrame:
+    """``(title_text, rank, skill, skill_count)``: top skills of every searched text.
+
+    ``per_title`` may supply :func:`skill_counts_by_title` directly.
+    """
+    if per_title is None:
+        per_title = skill_counts_by_title(wide)
+    per_title = per_title.where(F.col("job_title").isNotNull())
+    matched = title_matches_of(searches, per_title).join(per_title, "job_title")
     summed = matched.groupBy("title_text", "skill").agg(F.sum("skill_count").alias("skill_count"))
     ranked = top_k_per_group(summed, ["title_text"], [F.col("skill_count").desc(), F.col("skill")], k)
     return ranked.select("title_text", "rank", "skill", "skill_count")
 
 
-def search_batch_company_counts(searches: DataFrame, wide: DataFrame, n: int = BATCH_TOP_COMPANIES_N) -> DataFrame:
-    """``(title_text, rank, company, job_count)``: top companies of every searched text."""
-    per_title = company_title_counts(wide).where(F.col("job_title").isNotNull())
-    matched = title_matches_of(searches, wide).join(per_title, "job_title")
+def search_batch_company_counts(searches: DataFrame, wide: DataFrame | None, n: int = BATCH_TOP_COMPANIES_N,
+                                per_title: DataFrame | None = None) -> DataFrame:
+    """``(title_text, rank, company, job_count)``: top companies of every searched text.
+
+    ``per_title`` may supply :func:`company_title_counts` directly.
+    """
+    if per_title is None:
+        per_title = company_title_counts(wide)
+    per_title = per_title.where(F.col("job_title").isNotNull())
+    matched = title_matches_of(searches, per_title).join(per_title, "job_title")
     summed = matched.groupBy("title_text", "company").agg(F.sum("job_count").alias("job_count"))
     ranked = top_k_per_group(summed, ["title_text"],
                              [F.col("job_count").desc(), F.col("company").asc_nulls_last()], n)
     return ranked.select("title_text", "rank", "company", "job_count")
 
 
-def search_batch_drilldown(searches: DataFrame, wide: DataFrame) -> DataFrame:
-    """``(title_text, company_choice, searches, total_postings)`` per asked pair."""
+def search_batch_drilldown(searches: DataFrame, wide: DataFrame | None,
+                           per_title: DataFrame | None = None) -> DataFrame:
+    """``(title_text, company_choice, searches, total_postings)`` per asked pair.
+
+    ``per_title`` may supply :func:`company_title_counts` directly.
+    """
     pairs = (searches.where(F.col("title_text").isNotNull() & F.col("company_choice").isNotNull()
                             & (F.col("company_choice") != ""))
              .groupBy("title_text", "company_choice")
              .agg(F.count_distinct("search_id").alias("searches")))
-    per_title = (company_title_counts(wide).where(F.col("job_title").isNotNull() & F.col("company").isNotNull())
+    if per_title is None:
+        per_title = company_title_counts(wide)
+    per_title = (per_title.where(F.col("job_title").isNotNull() & F.col("company").isNotNull())
                  .withColumnRenamed("company", "company_choice"))
-    matched = title_matches_of(pairs, wide)
+    matched = title_matches_of(pairs, per_title)
     totals = (pairs.select("title_text", "company_choice").join(matched, "title_text")
               .join(per_title, ["job_title", "company_choice"])
               .groupBy("title_text", "company_choice").agg(F.sum("job_count").alias("total_postings")))

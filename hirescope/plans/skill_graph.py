@@ -17,9 +17,14 @@ from hirescope.plans.profiles import distinct_skill_sets, skill_pairs
 MIN_WEIGHT = 5
 
 
-def skill_graph(wide: DataFrame, min_weight: int = MIN_WEIGHT):
-    """``(nodes, edges)``: ``nodes(node)`` and ``edges(src, dst, weight)`` with src < dst."""
-    sets = distinct_skill_sets(wide, keep_empty=False)
+def skill_graph(wide: DataFrame, min_weight: int = MIN_WEIGHT, sets: DataFrame | None = None):
+    """``(nodes, edges)``: ``nodes(node)`` and ``edges(src, dst, weight)`` with src < dst.
+
+    ``sets`` may supply the weighted token sets ``(skills, rows)`` directly
+    (non-empty tokens only); otherwise they are taken from ``wide``.
+    """
+    if sets is None:
+        sets = distinct_skill_sets(wide, keep_empty=False)
     nodes = sets.select(F.explode("skills").alias("node")).distinct()
     edges = (skill_pairs(sets).where(F.col("together") >= min_weight)
              .select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"),
@@ -27,13 +32,15 @@ def skill_graph(wide: DataFrame, min_weight: int = MIN_WEIGHT):
     return nodes, edges
 
 
-def skill_graph_components(wide: DataFrame, min_weight: int = MIN_WEIGHT) -> DataFrame:
+def skill_graph_components(wide: DataFrame | None, min_weight: int = MIN_WEIGHT,
+                           sets: DataFrame | None = None) -> DataFrame:
     """``(skill, component)``: component named by its least skill by code point."""
-    nodes, edges = skill_graph(wide, min_weight)
+    nodes, edges = skill_graph(wide, min_weight, sets)
     return connected_components(nodes, edges).select(F.col("node").alias("skill"), "component")
 
 
-def skill_pagerank(wide: DataFrame, min_weight: int = MIN_WEIGHT, damping: float = 0.85) -> DataFrame:
+def skill_pagerank(wide: DataFrame | None, min_weight: int = MIN_WEIGHT, damping: float = 0.85,
+                   sets: DataFrame | None = None) -> DataFrame:
     """``(skill, score)``: weighted PageRank of every skill; scores sum to 1."""
-    nodes, edges = skill_graph(wide, min_weight)
+    nodes, edges = skill_graph(wide, min_weight, sets)
     return pagerank(nodes, edges, damping).select(F.col("node").alias("skill"), "score")

@@ -80,3 +80,37 @@ def leading_company(postings, skill_lists, summaries, title=DEFAULT_TITLE) -> st
     counts = weighted_company_counts(postings.where(F.col("company").isNotNull()), skill_lists, summaries, title)
     row = top_k(counts, 1, company_order()).first()
     return row["company"] if row else None
+
+
+def wide_row_weights(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``(job_link, posts, texts)`` for links present in all three tables."""
+    return link_rows(postings, "posts").join(link_rows(summaries, "texts"), "job_link").join(
+        link_rows(skill_lists, "lists").select("job_link"), "job_link")
+
+
+def skill_sets(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``(job_skills, rows)``: wide rows per non-NULL skill list, counted by weight."""
+    weights = link_rows(postings, "posts").join(link_rows(summaries, "texts"), "job_link")
+    lists = skill_lists.where(F.col("job_link").isNotNull() & F.col("job_skills").isNotNull())
+    return (lists.select("job_link", "job_skills").join(weights, "job_link")
+            .groupBy("job_skills").agg(F.sum(F.col("posts") * F.col("texts")).alias("rows")))
+
+
+def skill_counts_by_title(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``(job_title, skill, skill_count)`` as over the wide table."""
+    titled = (postings.where(F.col("job_link").isNotNull()).groupBy("job_link", "job_title")
+              .agg(F.count("*").alias("posts")))
+    weights = titled.join(link_rows(summaries, "texts"), "job_link").select(
+        "job_link", "job_title", (F.col("posts") * F.col("texts")).alias("w"))
+    lists = skill_lists.where(F.col("job_link").isNotNull()).select("job_link", "job_skills")
+    tokens = explode_skills(lists.join(weights, "job_link"), keep=["job_title", "w"])
+    return tokens.groupBy("job_title", "skill").agg(F.sum("w").alias("skill_count"))
+
+
+def company_title_counts(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``(company, job_title, job_count)`` as over the wide table."""
+    grouped = (postings.where(F.col("job_link").isNotNull()).groupBy("job_link", "company", "job_title")
+               .agg(F.count("*").alias("posts")))
+    weights = link_rows(skill_lists, "lists").join(link_rows(summaries, "texts"), "job_link")
+    return (grouped.join(weights, "job_link").groupBy("company", "job_title")
+            .agg(F.sum(F.col("posts") * F.col("lists") * F.col("texts")).alias("job_count")))
