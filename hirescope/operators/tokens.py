@@ -24,11 +24,18 @@ def explode_skills(df: DataFrame, keep=(), skills_col: str = "job_skills", alias
     return df.select(*keep, F.explode(skill_tokens(skills_col)).alias(alias))
 
 
+def row_weight(df: DataFrame) -> F.Column:
+    """The row's weight ``w`` when the rows are weighted, else 1."""
+    return F.col("w") if "w" in df.columns else F.lit(1)
+
+
 def count_skills(df: DataFrame, by=(), skills_col: str = "job_skills", count_col: str = "skill_count") -> DataFrame:
     """Occurrences of each raw token, per ``by`` group.
 
-    The aggregate is partial per partition before the shuffle, so a skill that
-    appears in a large share of the rows costs one row per partition.
+    Rows carrying a weight column ``w`` count ``w`` times.  The aggregate is
+    partial per partition before the shuffle, so a skill that appears in a
+    large share of the rows costs one row per partition.
     """
-    tokens = explode_skills(df, keep=by, skills_col=skills_col)
-    return tokens.groupBy(*by, "skill").agg(F.count(F.lit(1)).alias(count_col))
+    keep = list(by) + (["w"] if "w" in df.columns else [])
+    tokens = explode_skills(df, keep=keep, skills_col=skills_col)
+    return tokens.groupBy(*by, "skill").agg(F.sum(row_weight(tokens)).cast("long").alias(count_col))

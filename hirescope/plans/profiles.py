@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions import normalize_skill, processing_day, skill_tokens, strict_date
 from hirescope.operators.ranking import top_k_per_group
-from hirescope.operators.tokens import count_skills, explode_skills
+from hirescope.operators.tokens import count_skills, explode_skills, row_weight
 from hirescope.plans.dashboard import DEFAULT_TITLE, matching_rows, skill_order
 from hirescope.plans.sql import DAY_OF_TIME_SQL, like_contains, with_wide
 
@@ -37,22 +37,26 @@ def normalized_skill_counts(wide: DataFrame, title: str | None = DEFAULT_TITLE)
     Tokens empty after trimming are dropped; ``posting_count`` counts distinct
     links whose list holds the skill.
     """
-    tokens = explode_skills(matching_rows(wide, title).select("job_link", "job_skills"), keep=["job_link"])
-    norm = tokens.select("job_link", normalize_skill("skill").alias("skill")).where(F.col("skill") != "")
+    rows = matching_rows(wide, title)
+    rows = rows.select("job_link", "job_skills", row_weight(rows).alias("w"))
+    tokens = explode_skills(rows, keep=["job_link", "w"])
+    norm = tokens.select("job_link", "w", normalize_skill("skill").alias("skill")).where(F.col("skill") != "")
     return norm.groupBy("skill").agg(
-        F.count("*").alias("skill_count"), F.count_distinct("job_link").alias("posting_count"))
+        F.sum("w").cast("long").alias("skill_count"), F.count_distinct("job_link").alias("posting_count"))
 
 
 def company_top_skills(wide: DataFrame, title: str | None = DEFAULT_TITLE, k: int = 10) -> DataFrame:
     """``(company, rank, skill, skill_count)``: each company's ``k`` leading skills."""
-    counts = count_skills(matching_rows(wide, title).select("company", "job_skills"), by=["company"])
+    rows = matching_rows(wide, title)
+    counts = count_skills(rows.select("company", "job_skills", row_weight(rows).alias("w")), by=["company"])
     ranked = top_k_per_group(counts, ["company"], skill_order(), k)
     return ranked.select("company", "rank", "skill", "skill_count")
 
 
 def country_top_skills(wide: DataFrame, k: int = 20) -> DataFrame:
     """``(search_country, rank, skill, skill_count)``: each country's ``k`` leading skills."""
-    counts = count_skills(wide.select("search_country", "job_skills"), by=["search_country"])
+    counts = count_skills(wide.select("search_country", "job_skills", row_weight(wide).alias("w")),
+                          by=["search_country"])
     ranked = top_k_per_group(counts, ["search_country"], skill_order(), k)
     return ranked.select("search_country", "rank", "skill", "skill_count")
 
@@ -102,12 +106,13 @@ def skill_cooccurrence(wide: DataFrame) -> DataFrame:
 def location_counts(wide: DataFrame) -> DataFrame:
     """``(search_country, search_city, job_count, company_count)``."""
     return wide.groupBy("search_country", "search_city").agg(
-        F.count("*").alias("job_count"), F.count_distinct("company").alias("company_count"))
+        F.sum(row_weight(wide)).cast("long").alias("job_count"), F.count_distinct("company").alias("company_count"))
 
 
 def title_level_type_mix(wide: DataFrame) -> DataFrame:
     """``(job_title, job_level, job_type, job_count, share)`` of each title's rows."""
-    counts = wide.groupBy("job_title", "job_level", "job_type").agg(F.count("*").alias("job_count"))
+    counts = wide.groupBy("job_title", "job_level", "job_type").agg(
+        F.sum(row_weight(wide)).cast("long").alias("job_count"))
     total = F.sum("job_count").over(Window.partitionBy("job_title"))
     return counts.withColumn("share", F.col("job_count") / total)
 
@@ -115,7 +120,7 @@ def title_level_type_mix(wide: DataFrame) -> DataFrame:
 def daily_posting_counts(wide: DataFrame) -> DataFrame:
     """``(last_processed_day, job_count, company_count, title_count)``."""
     return wide.groupBy("last_processed_day").agg(
-        F.count("*").alias("job_count"),
+        F.sum(row_weight(wide)).cast("long").alias("job_count"),
         F.count_distinct("company").alias("company_count"),
         F.count_distinct("job_title").alias("title_count"))
 
@@ -123,7 +128,7 @@ def daily_posting_counts(wide: DataFrame) -> DataFrame:
 def first_seen_lag(wide: DataFrame) -> DataFrame:
     """``(lag_days, job_count)``: days from first sighting to processing day."""
     lag = F.datediff(strict_date("last_processed_day"), strict_date("first_seen")).cast("int")
-    return wide.groupBy(lag.alias("lag_days")).agg(F.count("*").alias("job_count"))
+    return wide.groupBy(lag.alias("lag_days")).agg(F.sum(row_weight(wide)).cast("long").alias("job_count"))
 
 
 def skill_posting_share(wide: DataFrame, title: str | None = DEFAULT_TITLE) -> DataFrame:
@@ -140,7 +145,7 @@ def skill_posting_share(wide: DataFrame, title: str | None = DEFAULT_TITLE) -> D
 def hiring_concentration(wide: DataFrame) -> DataFrame:
     """``(job_title, job_count, company_count, top_company_share)`` per title."""
     per_company = (wide.where(F.col("job_title").isNotNull())
-                   .groupBy("job_title", "company").agg(F.count("*").alias("n")))
+                   .groupBy("job_title", "company").agg(F.sum(row_weight(wide)).alias("n")))
     named = F.when(F.col("company").isNotNull(), F.col("n"))
     return per_company.groupBy("job_title").agg(
         F.sum("n").alias("job_count"),
@@ -155,8 +160,9 @@ def company_title_counts(wide: DataFrame) -> DataFrame:
 
 def daily_skill_counts(wide: DataFrame, title: str | None = DEFAULT_TITLE) -> DataFrame:
     """``(last_processed_day, skill, skill_count)`` for a title search."""
-    rows = matching_rows(wide, title).select("last_processed_day", "job_skills")
-    return count_skills(rows, by=["last_processed_day"])
+    rows = matching_rows(wide, title)
+    return count_skills(rows.select("last_processed_day", "job_skills", row_weight(rows).alias("w")),
+                        by=["last_processed_day"])
 
 
 def posting_days(postings: DataFrame) -> DataFrame:

@@ -85,11 +85,13 @@ def run_skill_counts_by_title(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_normalized_skill_counts(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return profiles.normalized_skill_counts(wide_from_tables(spark, folder), title)
+    rows = weighted.skill_rows(*read_job_tables(spark, folder), by=["job_title"])
+    return profiles.normalized_skill_counts(rows, title)
 
 
 def run_company_top_skills(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return profiles.company_top_skills(wide_from_tables(spark, folder), title)
+    rows = weighted.skill_rows(*read_job_tables(spark, folder), by=["company", "job_title"])
+    return profiles.company_top_skills(rows, title)
 
 
 def run_skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,31 +99,32 @@ def run_skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_location_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.location_counts(wide_from_tables(spark, folder))
+    return profiles.location_counts(weighted.posting_rows(*read_job_tables(spark, folder)))
 
 
 def run_title_level_type_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.title_level_type_mix(wide_from_tables(spark, folder))
+    return profiles.title_level_type_mix(weighted.posting_rows(*read_job_tables(spark, folder)))
 
 
 def run_daily_posting_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.daily_posting_counts(wide_from_tables(spark, folder))
+    return profiles.daily_posting_counts(weighted.posting_rows(*read_job_tables(spark, folder)))
 
 
 def run_first_seen_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.first_seen_lag(wide_from_tables(spark, folder))
+    return profiles.first_seen_lag(weighted.posting_rows(*read_job_tables(spark, folder)))
 
 
 def run_country_top_skills(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.country_top_skills(wide_from_tables(spark, folder))
+    return profiles.country_top_skills(weighted.skill_rows(*read_job_tables(spark, folder), by=["search_country"]))
 
 
 def run_skill_posting_share(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return profiles.skill_posting_share(wide_from_tables(spark, folder), title)
+    rows = weighted.skill_rows(*read_job_tables(spark, folder), by=["job_title"])
+    return profiles.skill_posting_share(rows, title)
 
 
 def run_hiring_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.hiring_concentration(wide_from_tables(spark, folder))
+    return profiles.hiring_concentration(weighted.posting_rows(*read_job_tables(spark, folder)))
 
 
 def run_company_title_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +132,8 @@ def run_company_title_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_daily_skill_counts(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return profiles.daily_skill_counts(wide_from_tables(spark, folder), title)
+    rows = weighted.skill_rows(*read_job_tables(spark, folder), by=["last_processed_day", "job_title"])
+    return profiles.daily_skill_counts(rows, title)
 
 
 def run_posting_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,11 +276,12 @@ def run_archive_to_serving_table(spark: SparkSession, folder: str, table: str =
 
 
 def run_approx_distinct_companies_by_title(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.approx_distinct_companies_by_title(wide_from_tables(spark, folder))
+    return estimates.approx_distinct_companies_by_title(weighted.posting_rows(*read_job_tables(spark, folder)))
 
 
 def run_approx_distinct_skills(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.approx_distinct_skills(wide_from_tables(spark, folder))
+    rows = weighted.skill_rows(*read_job_tables(spark, folder), by=["search_country"])
+    return estimates.approx_distinct_skills(rows)
 
 
 def run_approx_top_skills(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:

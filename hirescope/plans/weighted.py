@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions import title_matches
+from hirescope.functions import processing_day, title_matches
 from hirescope.operators.ranking import rank_small, top_k, with_position
 from hirescope.operators.tokens import explode_skills
 from hirescope.plans.dashboard import DEFAULT_TITLE, TOP_COMPANIES_N, TOP_SKILLS_K, company_order, skill_order
@@ -114,3 +114,31 @@ def company_title_counts(postings: DataFrame, skill_lists: DataFrame, summaries:
     weights = link_rows(skill_lists, "lists").join(link_rows(summaries, "texts"), "job_link")
     return (grouped.join(weights, "job_link").groupBy("company", "job_title")
             .agg(F.sum(F.col("posts") * F.col("lists") * F.col("texts")).alias("job_count")))
+
+
+def posting_rows(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Posting columns, ``last_processed_day`` and ``w``: each posting row of a
+    joined link, weighted by the wide rows it stands for (lists x summaries)."""
+    weights = link_rows(skill_lists, "lists").join(link_rows(summaries, "texts"), "job_link").select(
+        "job_link", (F.col("lists") * F.col("texts")).alias("w"))
+    rows = postings.where(F.col("job_link").isNotNull()).withColumn(
+        "last_processed_day", processing_day("last_processed_time"))
+    return rows.join(weights, "job_link")
+
+
+def skill_rows(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame, by=()) -> DataFrame:
+    """``(*by, job_link, job_skills, w)``: skill-list rows weighted by wide rows.
+
+    Postings are grouped per link and ``by`` values (posting columns or
+    ``last_processed_day``), and each list row of the link is weighted by the
+    link's postings with those values x its summaries.  Keep ``job_title``
+    in ``by`` when the rows will be filtered by a title search.
+    """
+    rows = postings.where(F.col("job_link").isNotNull())
+    if "last_processed_day" in by:
+        rows = rows.withColumn("last_processed_day", processing_day("last_processed_time"))
+    grouped = rows.groupBy("job_link", *by).agg(F.count("*").alias("posts"))
+    weights = grouped.join(link_rows(summaries, "texts"), "job_link").select(
+        "job_link", *by, (F.col("posts") * F.col("texts")).alias("w"))
+    lists = skill_lists.where(F.col("job_link").isNotNull()).select("job_link", "job_skills")
+    return lists.join(weights, "job_link").select(*by, "job_link", "job_skills", "w")

@@ -149,3 +149,14 @@ def test_weighted_counts_equal_wide_counts_for_a_hot_link(spark):
     assert_same_rows(weighted.company_title_counts(p, s, m).collect(), profiles.company_title_counts(wide).collect())
     assert_same_rows(profiles.skill_pairs(profiles.token_sets(weighted.skill_sets(p, s, m))).collect(),
                      profiles.skill_cooccurrence(wide).collect())
+    rows = weighted.posting_rows(p, s, m)
+    for job in [profiles.location_counts, profiles.title_level_type_mix, profiles.daily_posting_counts,
+                profiles.first_seen_lag, profiles.hiring_concentration]:
+        assert_same_rows(job(rows).collect(), job(wide).collect())
+    by_company = weighted.skill_rows(p, s, m, by=["company", "job_title"])
+    assert_same_rows(profiles.company_top_skills(by_company).collect(), profiles.company_top_skills(wide).collect())
+    by_title = weighted.skill_rows(p, s, m, by=["job_title"])
+    for job in [profiles.normalized_skill_counts, profiles.skill_posting_share]:
+        assert_same_rows(job(by_title).collect(), job(wide).collect())
+    by_day = weighted.skill_rows(p, s, m, by=["last_processed_day", "job_title"])
+    assert_same_rows(profiles.daily_skill_counts(by_day).collect(), profiles.daily_skill_counts(wide).collect())
