@@ -27,14 +27,17 @@ def approx_distinct(df: DataFrame, group, value, alias: str, lg_k: int = DEFAULT
         F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("long").alias(alias))
 
 
-def _misra_gries(k: int, column: str):
+def _misra_gries(k: int, column: str, weight: str | None):
     def run(batches):
         counters: dict = {}
         total = 0
         for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            for item, n in values.value_counts(sort=False).items():
+            if weight is None:
+                sums = pdf[column].value_counts(sort=False)
+            else:
+                sums = pdf.groupby(column, sort=False)[weight].sum()
+            total += int(sums.sum())
+            for item, n in sums.items():
                 counters[item] = counters.get(item, 0) + int(n)
             if len(counters) > k:
                 cut = sorted(counters.values(), reverse=True)[k]
@@ -44,15 +47,17 @@ def _misra_gries(k: int, column: str):
     return run
 
 
-def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+def frequent_items(df: DataFrame, column: str, k: int = 2000, weight: str | None = None) -> DataFrame:
     """``(item, estimate, total)``: a merged Misra-Gries summary of ``column``.
 
     ``estimate`` is at most the exact count and at least the exact count minus
     ``total / (k + 1)``; every item with more than that many occurrences is
-    present.  ``total`` is the number of (non-NULL) items seen.
+    present.  ``total`` is the number of (non-NULL) items seen.  With
+    ``weight``, a row counts as that many occurrences of its item.
     """
-    parts = df.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        _misra_gries(k, column), "item string, n long")
+    cols = [column] + ([weight] if weight else [])
+    parts = df.select(*cols).where(F.col(column).isNotNull()).mapInPandas(
+        _misra_gries(k, column, weight), "item string, n long")
     totals = parts.where(F.col("item").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
     merged = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("n").alias("n"))
     # Subtracting the (k+1)-th largest merged counter keeps the error bound.

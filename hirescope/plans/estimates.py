@@ -35,9 +35,15 @@ def approx_distinct_skills(wide: DataFrame) -> DataFrame:
 
 def approx_top_skills(wide: DataFrame, title: str | None = DEFAULT_TITLE, k: int = 2000,
                       share: float = REPORT_SHARE) -> DataFrame:
-    """``(skill, count_estimate)`` for the frequent raw skills of a title search."""
-    tokens = explode_skills(matching_rows(wide, title).select("job_skills"))
-    summary = frequent_items(tokens, "skill", k)
+    """``(skill, count_estimate)`` for the frequent raw skills of a title search.
+
+    ``wide`` may carry a weight column ``w`` (rows standing for several wide
+    rows, see :mod:`hirescope.plans.weighted`).
+    """
+    rows = matching_rows(wide, title)
+    weighted = "w" in rows.columns
+    tokens = explode_skills(rows.select("job_skills", *(["w"] if weighted else [])), keep=["w"] if weighted else [])
+    summary = frequent_items(tokens, "skill", k, weight="w" if weighted else None)
     return (summary.where(F.col("estimate") >= F.col("total") * F.lit(share))
             .select(F.col("item").alias("skill"), F.col("estimate").alias("count_estimate")))
 

@@ -285,7 +285,8 @@ def run_approx_distinct_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_top_skills(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
-    return estimates.approx_top_skills(wide_from_tables(spark, folder), title)
+    rows = weighted.skill_rows(*read_job_tables(spark, folder), by=["job_title"])
+    return estimates.approx_top_skills(rows, title)
 
 
 def run_approx_skills_per_posting_quantiles(spark: SparkSession, folder: str) -> DataFrame:

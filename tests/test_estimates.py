@@ -73,6 +73,15 @@ def test_frequent_items_with_few_counters(spark):
         assert exact - total / 51 <= est <= exact
 
 
+def test_weighted_frequent_items(spark):
+    # Made-up weighted rows: "hot" stands for 3000 occurrences in total.
+    rows = [("hot", 1000)] * 3 + [(f"v{i % 70}", 10) for i in range(600)]
+    df = spark.createDataFrame(rows, "item string, w long").repartition(5)
+    got = {r.item: (r.estimate, r.total) for r in frequent_items(df, "item", k=20, weight="w").collect()}
+    total = 3000 + 6000
+    assert got["hot"][1] == total and 3000 - total / 21 <= got["hot"][0] <= 3000
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quantiles(spark, folder):
     f = data_dir(folder)
