@@ -97,15 +97,18 @@ def write_quarantine(postings: DataFrame, clean_path: str, quarantine_path: str)
     quarantined.write.mode("overwrite").parquet(quarantine_path)
 
 
-def wide_table_profile(wide: DataFrame) -> DataFrame:
+def wide_table_profile(wide: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """``(column_name, null_count, empty_count, distinct_count)`` per wide column.
 
     The table is unpivoted to ``(column_name, value)`` and counted per value
     first, so each column's distinct values are found by a partial aggregate.
+    ``cells`` may supply weighted ``(column_name, value, w)`` cells directly
+    (see :func:`hirescope.plans.weighted.wide_column_values`).
     """
-    long = wide.select(*[F.col(c).cast("string") for c in WIDE_COLUMNS]).unpivot(
-        [], WIDE_COLUMNS, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    if cells is None:
+        cells = (wide.select(*[F.col(c).cast("string") for c in WIDE_COLUMNS])
+                 .unpivot([], WIDE_COLUMNS, "column_name", "value").withColumn("w", F.lit(1)))
+    per_value = cells.groupBy("column_name", "value").agg(F.sum("w").alias("n"))
     return per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).cast("long").alias("empty_count"),

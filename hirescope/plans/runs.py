@@ -168,7 +168,7 @@ def run_quarantine_bad_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_wide_table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.wide_table_profile(wide_from_tables(spark, folder))
+    return quality.wide_table_profile(None, cells=weighted.wide_column_values(*read_job_tables(spark, folder)))
 
 
 def run_unparseable_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +290,7 @@ def run_approx_top_skills(spark: SparkSession, folder: str, title: str = dashboa
 
 
 def run_approx_skills_per_posting_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.approx_skills_per_posting_quantiles(wide_from_tables(spark, folder))
+    return weighted.skills_per_row_quantiles(*read_job_tables(spark, folder))
 
 
 def run_approx_summary_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:

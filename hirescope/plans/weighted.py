@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions import processing_day, title_matches
+from hirescope.functions import processing_day, skill_tokens, title_matches
 from hirescope.operators.ranking import rank_small, top_k, with_position
 from hirescope.operators.tokens import explode_skills
 from hirescope.plans.dashboard import DEFAULT_TITLE, TOP_COMPANIES_N, TOP_SKILLS_K, company_order, skill_order
+from hirescope.schema import WIDE_COLUMNS
 
 
 def link_rows(df: DataFrame, alias: str) -> DataFrame:
@@ -142,3 +143,55 @@ def skill_rows(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame
         "job_link", *by, (F.col("posts") * F.col("texts")).alias("w"))
     lists = skill_lists.where(F.col("job_link").isNotNull()).select("job_link", "job_skills")
     return lists.join(weights, "job_link").select(*by, "job_link", "job_skills", "w")
+
+
+def wide_column_values(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``(column_name, value, w)``: every wide-table cell, counted by weight.
+
+    Posting columns (and the derived day) come from posting rows weighted by
+    lists x summaries of their link, ``job_skills`` from list rows weighted by
+    postings x summaries, ``job_summary`` from summary rows weighted by
+    postings x lists.  Summing ``w`` per value gives the cell counts of the
+    wide table without building it.
+    """
+    posts, lists, texts = (link_rows(postings, "posts"), link_rows(skill_lists, "lists"),
+                           link_rows(summaries, "texts"))
+    posting_cols = [c for c in WIDE_COLUMNS if c not in ("job_skills", "job_summary")]
+    p = (posting_rows(postings, skill_lists, summaries).select(*posting_cols, "w")
+         .unpivot(["w"], posting_cols, "column_name", "value"))
+    s = (skill_lists.where(F.col("job_link").isNotNull()).join(posts.join(texts, "job_link"), "job_link")
+         .select(F.lit("job_skills").alias("column_name"), F.col("job_skills").alias("value"),
+                 (F.col("posts") * F.col("texts")).alias("w")))
+    m = (summaries.where(F.col("job_link").isNotNull()).join(posts.join(lists, "job_link"), "job_link")
+         .select(F.lit("job_summary").alias("column_name"), F.col("job_summary").alias("value"),
+                 (F.col("posts") * F.col("lists")).alias("w")))
+    return p.select("column_name", "value", "w").unionByName(s).unionByName(m)
+
+
+def skills_per_row_quantiles(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame,
+                             quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """``(quantile, tokens_at)``: tokens per wide row (0 for a NULL list), exact.
+
+    List rows are weighted by the wide rows they stand for and summed per
+    token count; the quantile is the least count whose cumulative weight
+    reaches ``quantile`` x total.  After the aggregate there is one row per
+    distinct list length, so the final ordering is small.
+    """
+    weights = link_rows(postings, "posts").join(link_rows(summaries, "texts"), "job_link")
+    rows = skill_lists.where(F.col("job_link").isNotNull()).join(weights, "job_link")
+    tokens = F.when(F.col("job_skills").isNull(), F.lit(0)).otherwise(F.size(skill_tokens("job_skills")))
+    per_count = rows.groupBy(tokens.alias("tokens")).agg(F.sum(F.col("posts") * F.col("texts")).alias("n"))
+    ordered = Window.orderBy("tokens").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = per_count.select("tokens", F.sum("n").over(ordered).alias("upto"),
+                                  F.sum("n").over(Window.partitionBy(F.lit(0))).alias("total"))
+    return quantiles_from_cumulative(cumulative, quantiles)
+
+
+def quantiles_from_cumulative(cumulative: DataFrame, quantiles) -> DataFrame:
+    """Least ``tokens`` whose cumulative weight ``upto`` reaches each quantile of ``total``."""
+    marks = cumulative.sparkSession.createDataFrame([(float(q),) for q in quantiles], "quantile double")
+    # ``marks`` holds one row per requested quantile.
+    hits = (F.broadcast(marks).crossJoin(cumulative)
+            .where(F.col("upto") >= F.col("quantile") * F.col("total")))
+    return (hits.groupBy("quantile").agg(F.min("tokens").cast("long").alias("tokens_at"))
+            .orderBy("quantile"))

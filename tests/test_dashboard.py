@@ -160,3 +160,9 @@ def test_weighted_counts_equal_wide_counts_for_a_hot_link(spark):
         assert_same_rows(job(by_title).collect(), job(wide).collect())
     by_day = weighted.skill_rows(p, s, m, by=["last_processed_day", "job_title"])
     assert_same_rows(profiles.daily_skill_counts(by_day).collect(), profiles.daily_skill_counts(wide).collect())
+    from hirescope.plans import quality
+    assert_same_rows(quality.wide_table_profile(None, cells=weighted.wide_column_values(p, s, m)).collect(),
+                     quality.wide_table_profile(wide).collect())
+    counts = sorted(0 if r.job_skills is None else len(r.job_skills.split(",")) for r in wide.collect())
+    for q, at in weighted.skills_per_row_quantiles(p, s, m).collect():
+        assert at == next(c for i, c in enumerate(counts) if i + 1 >= q * len(counts))
