@@ -1,7 +1,6 @@
 """Title-search dashboard queries against DuckDB and hand-made rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirescope.functions import processing_day
 from hirescope.plans import dashboard as d

@@ -4,7 +4,6 @@ import pytest
 
 from hirescope.operators.sketches import approx_distinct, frequent_items
 from hirescope.plans import runs
-from hirescope.plans.dashboard import matching_rows
 from hirescope.plans.sql import like_contains, with_wide
 from tests.conftest import data_dir, duck_rows
 

@@ -12,7 +12,6 @@ import tempfile
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirescope.plans import load, runs
 from hirescope.plans.wide import build_wide_table

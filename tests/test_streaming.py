@@ -8,7 +8,6 @@ import tempfile
 import time
 import zipfile
 
-from pyspark.sql import functions as F
 
 from hirescope.operators.versions import latest_versions
 from hirescope.schema import POSTINGS_SCHEMA, SKILL_LISTS_SCHEMA
