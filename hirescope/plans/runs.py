@@ -320,7 +320,7 @@ def run_title_normalizer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return titles.title_clusters(wide_from_tables(spark, folder))
+    return titles.title_clusters(weighted.skill_rows(*read_job_tables(spark, folder), by=["job_title"]))
 
 
 def run_job_level_classifier(spark: SparkSession, folder: str) -> DataFrame:

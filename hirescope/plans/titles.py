@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.operators.ranking import with_position
+from hirescope.operators.tokens import row_weight
 
 from hirescope.functions import normalize_skill, skill_tokens
 
@@ -65,7 +66,7 @@ def title_normalizer(postings: DataFrame) -> DataFrame:
     spelling (ties: least by code point).
     """
     titles = (postings.where(F.col("job_title").isNotNull()).groupBy("job_title")
-              .agg(F.count("*").alias("postings"))
+              .agg(F.sum(row_weight(postings)).cast("long").alias("postings"))
               .withColumn("key", title_key("job_title"))
               .withColumn("clean", clean_title("job_title")))
     spellings = (titles.where(F.col("clean") != "").groupBy("key", "clean")
@@ -83,14 +84,17 @@ def title_clusters(wide: DataFrame, k: int | None = None, seed: int = 11, min_po
     Each title is a TF-IDF vector of the normalized skills its postings list,
     assembled from per-(title, skill) counts so a title's row holds one entry
     per distinct skill however many postings it has; k-means groups the
-    vectors.  ``k`` defaults to the number of canonical
+    vectors.  ``wide`` may carry a row weight ``w`` (rows standing for
+    several wide rows, see :mod:`hirescope.plans.weighted`).  ``k`` defaults
+    to the number of canonical
     titles with at least five postings (between 2 and 200).  A cluster is
     labelled by the canonical title with most postings in it.
     """
     rows = wide.where(F.col("job_title").isNotNull() & F.col("job_skills").isNotNull())
-    pairs = (rows.select("job_title", F.explode(skill_tokens("job_skills")).alias("s"))
-             .select("job_title", normalize_skill("s").alias("skill")).where(F.col("skill") != "")
-             .groupBy("job_title", "skill").agg(F.count("*").alias("n")))
+    rows = rows.select("job_title", "job_skills", row_weight(rows).alias("w"))
+    pairs = (rows.select("job_title", "w", F.explode(skill_tokens("job_skills")).alias("s"))
+             .select("job_title", "w", normalize_skill("s").alias("skill")).where(F.col("skill") != "")
+             .groupBy("job_title", "skill").agg(F.sum("w").alias("n")))
     # Term ids: consecutive positions of the distinct skills, numbered without one task.
     terms = with_position(pairs.select("skill").distinct(), [F.col("skill")], "term")
     size = terms.count() + 1
@@ -99,8 +103,9 @@ def title_clusters(wide: DataFrame, k: int | None = None, seed: int = 11, min_po
     bags = (pairs.join(terms, "skill")
             .groupBy("job_title").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("t"))
             .select("job_title", to_vector(F.col("t.term"), F.col("t.n")).alias("tf")))
-    counts = rows.groupBy("job_title").agg(F.count("*").alias("postings")).where(F.col("postings") >= min_postings)
-    names = title_normalizer(rows.select("job_title")).select("job_title", "canonical_title")
+    counts = (rows.groupBy("job_title").agg(F.sum("w").cast("long").alias("postings"))
+              .where(F.col("postings") >= min_postings))
+    names = title_normalizer(rows.select("job_title", "w")).select("job_title", "canonical_title")
     data = bags.join(counts, "job_title").join(names, "job_title")
     if k is None:
         roles = names.join(counts, "job_title").groupBy("canonical_title").agg(F.sum("postings").alias("n"))
