@@ -86,9 +86,9 @@ def title_clusters(wide: DataFrame, k: int | None = None, seed: int = 11, min_po
     per distinct skill however many postings it has; k-means groups the
     vectors.  ``wide`` may carry a row weight ``w`` (rows standing for
     several wide rows, see :mod:`hirescope.plans.weighted`).  ``k`` defaults
-    to the number of canonical
-    titles with at least five postings (between 2 and 200).  A cluster is
-    labelled by the canonical title with most postings in it.
+    to the number of canonical titles with at least five postings (between 2
+    and 200).  A cluster is labelled by the canonical title with most
+    postings in it.
     """
     rows = wide.where(F.col("job_title").isNotNull() & F.col("job_skills").isNotNull())
     rows = rows.select("job_title", "job_skills", row_weight(rows).alias("w"))
