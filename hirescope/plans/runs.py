@@ -73,7 +73,7 @@ def run_company_postings(spark: SparkSession, folder: str, title: str = dashboar
     tables = read_job_tables(spark, folder)
     if company is None:
         company = weighted.leading_company(*tables, title)
-    return dashboard.company_postings(build_wide_table(*tables), title, company)
+    return weighted.company_postings(*tables, title, company)
 
 
 def run_skill_weights(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:

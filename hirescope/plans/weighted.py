@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import processing_day, skill_tokens, title_matches
-from hirescope.operators.ranking import rank_small, top_k, with_position
+from hirescope.operators.ranking import rank_small, top_k, top_k_per_group, with_position
 from hirescope.operators.tokens import explode_skills
 from hirescope.plans.dashboard import DEFAULT_TITLE, TOP_COMPANIES_N, TOP_SKILLS_K, company_order, skill_order
 from hirescope.schema import WIDE_COLUMNS
@@ -195,3 +195,38 @@ def quantiles_from_cumulative(cumulative: DataFrame, quantiles) -> DataFrame:
             .where(F.col("upto") >= F.col("quantile") * F.col("total")))
     return (hits.groupBy("quantile").agg(F.min("tokens").cast("long").alias("tokens_at"))
             .orderBy("quantile"))
+
+
+def company_postings(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame,
+                     title: str | None = DEFAULT_TITLE, company: str | None = None, n: int = 100,
+                     salts: int = 64) -> DataFrame:
+    """The first ``n`` detail rows of a company's matching wide rows, bounded work.
+
+    Wide rows are ordered by link, the posting's detail columns, then the
+    skill list; a link's summaries only repeat rows.  So the first ``n``
+    rows use only the first ``n`` matching postings (among links present in
+    all three tables), at most ``n`` links, and each link's first ``n`` skill
+    lists, each repeated at most ``n`` times.  Skill lists are cut per link
+    in two steps (per salted slice, then per link), so a link with very many
+    lists is never sorted by one task.  Nothing here grows with the tables.
+    """
+    posting_cols = ["job_title", "job_location", "job_level", "job_type", "last_processed_day"]
+    texts = link_rows(summaries, "texts")
+    listed = link_rows(skill_lists, "lists").select("job_link")
+    rows = (postings.where(title_matches("job_title", title) & (F.col("company") == F.lit(company)))
+            .withColumn("last_processed_day", processing_day("last_processed_time"))
+            .join(listed, "job_link").join(texts, "job_link"))
+    order = [F.col(c).asc_nulls_last() for c in ["job_link"] + posting_cols]
+    first_posts = top_k(rows.select("job_link", *posting_cols, "texts"), n, order)
+    links = first_posts.select("job_link").distinct()
+    lists = (skill_lists.where(F.col("job_link").isNotNull()).select("job_link", "job_skills")
+             .join(F.broadcast(links), "job_link")  # at most ``n`` links
+             .withColumn("_salt", F.pmod(F.xxhash64("job_skills"), F.lit(salts))))
+    skill_order_ = [F.col("job_skills").asc_nulls_last()]
+    per_slice = top_k_per_group(lists, ["job_link", "_salt"], skill_order_, n, "_r1")
+    per_link = top_k_per_group(per_slice.drop("_r1"), ["job_link"], skill_order_, n, "_r2")
+    combos = first_posts.join(per_link.select("job_link", "job_skills"), "job_link")
+    repeated = combos.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("texts", F.lit(n)))))
+    detail = ["job_title", "job_location", "job_level", "job_type", "last_processed_day", "job_skills"]
+    full_order = [F.col(c).asc_nulls_last() for c in ["job_link"] + detail]
+    return top_k(repeated, n, full_order).select(*detail)

@@ -143,6 +143,9 @@ def test_weighted_counts_equal_wide_counts_for_a_hot_link(spark):
         for company in ["Hot Co", "Co 1", None, "Nobody"]:
             assert (weighted.company_total(p, s, m, title, company).collect()
                     == d.company_total(wide, title, company).collect())
+            for n in [1, 7, 100]:
+                assert (weighted.company_postings(p, s, m, title, company, n).collect()
+                        == d.company_postings(wide, title, company, n).collect())
     from hirescope.plans import profiles
     assert_same_rows(weighted.skill_counts_by_title(p, s, m).collect(), profiles.skill_counts_by_title(wide).collect())
     assert_same_rows(weighted.company_title_counts(p, s, m).collect(), profiles.company_title_counts(wide).collect())
