@@ -123,21 +123,25 @@ def answer_searches(searches: DataFrame, title_rows: DataFrame, title_skills: Da
                     "top_skill"))
 
 
-def search_answers_stream(spark: SparkSession, source: str, wide: DataFrame, table: str, checkpoint: str,
-                          work: str, available_now: bool = True):
+def search_answers_stream(spark: SparkSession, source: str, wide: DataFrame | None, table: str, checkpoint: str,
+                          work: str, available_now: bool = True, title_rows: DataFrame | None = None,
+                          title_skills: DataFrame | None = None):
     """Answer arriving dashboard searches against a fixed wide table.
 
-    The per-title aggregates of the wide table and its title gram index are
-    computed once and stored under ``work``; each micro-batch only looks up
-    its own search texts.
+    The per-title aggregates of the wide table -- ``title_rows(job_title,
+    rows)`` and ``title_skills(job_title, skill, skill_count)``, taken from
+    ``wide`` unless given -- and its title gram index are computed once and
+    stored under ``work``; each micro-batch only looks up its own texts.
     Answers are keyed by ``search_id``, so a search logged twice, in the same
     or a later batch, keeps one answer.
     """
-    (wide.where(F.col("job_title").isNotNull()).groupBy("job_title").agg(F.count("*").alias("rows"))
-     .write.mode("overwrite").parquet(f"{work}/title_rows"))
-    (explode_skills(wide.where(F.col("job_title").isNotNull()).select("job_title", "job_skills"), keep=["job_title"])
-     .groupBy("job_title", "skill").agg(F.count("*").alias("skill_count"))
-     .write.mode("overwrite").parquet(f"{work}/title_skills"))
+    if title_rows is None:
+        title_rows = wide.groupBy("job_title").agg(F.count("*").alias("rows"))
+    if title_skills is None:
+        title_skills = (explode_skills(wide.select("job_title", "job_skills"), keep=["job_title"])
+                        .groupBy("job_title", "skill").agg(F.count("*").alias("skill_count")))
+    title_rows.where(F.col("job_title").isNotNull()).write.mode("overwrite").parquet(f"{work}/title_rows")
+    title_skills.where(F.col("job_title").isNotNull()).write.mode("overwrite").parquet(f"{work}/title_skills")
     title_rows = spark.read.parquet(f"{work}/title_rows")
     title_skills = spark.read.parquet(f"{work}/title_skills")
     index, frequency = title_index(title_rows.select("job_title"))
