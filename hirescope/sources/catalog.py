@@ -16,7 +16,7 @@ def register_wide_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     replaces the definition (the files are never touched), and the table's
     cached file listing is refreshed so a rewrite is seen at once.
     """
-    found = set(spark.read.parquet(path).columns)
+    found = set(spark.read.option("pathGlobFilter", "*.parquet").parquet(path).columns)
     missing = [c for c in WIDE_COLUMNS if c not in found]
     if missing:
         raise ValueError(f"wide-table files at {path} lack columns: {', '.join(missing)}")

@@ -187,3 +187,15 @@ def test_infer_types_on_made_rows(spark):
     got = {r.column_name: r.inferred_type for r in infer_column_types(df, "x.csv").collect()}
     assert got == {"c0": "int", "c1": "bigint", "c2": "double", "c3": "boolean", "c4": "date",
                    "c5": "timestamp", "c6": "string", "c7": "string"}
+
+
+def test_serving_table_ignores_non_parquet_files(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/wide"
+    wide = runs.wide_from_tables(spark, data_dir("sf0.001"))
+    wide.write.mode("overwrite").parquet(path)
+    # A stray made-up notes file beside the data must not be read as a table file.
+    with open(os.path.join(path, "notes.txt"), "w") as handle:
+        handle.write("not a table file\n")
+    table = register_wide_table(spark, "serving_glob", path)
+    assert table.count() == wide.count()
+    assert table.columns == WIDE_COLUMNS
