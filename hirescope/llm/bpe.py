@@ -194,22 +194,32 @@ def decode_ids(ids: np.ndarray, vocabulary: str) -> bytes:
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``docs`` (doc_id, text) with the token ids of every whole text and the text decoded from them.
+    """Token ids of every whole text of ``docs`` (doc_id, text), as unsigned 32-bit little-endian integers.
 
-    Ids are unsigned 32-bit little-endian integers in one binary value.  Null and blank texts have no
-    ids and decode to the empty text; repeated rows stay repeated; other columns are left out.
+    Null and blank texts have no ids; repeated rows stay repeated; other columns are left out.
     """
     vocabulary = _read(vocabulary_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(ids.astype("<u4").tobytes(), decode_ids(ids, vocabulary).decode())
-                    for ids in encode_column(batch.column("text"), vocabulary)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([r[0] for r in rows], pa.binary()),
-                pa.array([r[1] for r in rows], pa.string())], ["doc_id", "ids", "decoded"])
+            coded = [ids.astype("<u4").tobytes() for ids in encode_column(batch.column("text"), vocabulary)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(c) // 4 for c in coded], pa.int64()), pa.array(coded, pa.binary())],
+                ["doc_id", "n_tokens", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+
+
+def decode_documents(coded: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Texts of the ids of ``coded`` (doc_id, ids); a null is an empty text."""
+    vocabulary = _read(vocabulary_path)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [decode_ids(np.frombuffer(ids or b"", "<u4"), vocabulary).decode() for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")
+    return coded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
 
 
 def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:

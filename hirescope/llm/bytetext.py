@@ -171,3 +171,8 @@ def units(data: np.ndarray, offsets: np.ndarray):
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def slide_hash(prefix: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` bytes, from the prefix sums of ``hash_prefix``."""
+    return mix((prefix[size:] - prefix[:-size]) * _power_table(_INVERSE, len(prefix) - size))

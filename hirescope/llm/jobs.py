@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.llm import bpe, maintext, mixing, quality, tokenfiles
+from hirescope.llm import bpe, maintext, mixing, near_duplicates, quality, repeats, tokenfiles
 from hirescope.session import run_folder
 
 END_ID = 2
@@ -47,4 +47,14 @@ def run_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents so that their sources share the words by weight."""
-    return mixing.mix_by_source(read_table(spark, folder, "documents"))
+    return mixing.mix_by_source(read_table(spark, folder, "documents")).drop("row")
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents")).drop("row_id")
+
+
+def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    return repeats.repeat_digests(read_table(spark, folder, "documents"))

@@ -90,24 +90,24 @@ def mix_documents(docs: DataFrame, quotas: dict[str | None, float], seed: int =
     """How often each document is taken so that every source comes near its quota of words.
 
     ``docs`` has doc_id, size (words) and sources, the array of sources of which the document counts for
-    any one.  Returns these columns and ``repeats``, from 0 to 3.  Whole documents are taken, in the order
+    any one.  Adds ``repeats``, from 0 to 3, to all columns of ``docs``.  Whole documents are taken, in the order
     of a seeded hash, and one more document closes what gap is left.  The same rows and seed give the same
     mix, and repeated rows are taken alike.  The sums by set of sources go through the driver, at most
     ``MAX_PATTERNS`` of them.
     """
-    spark = docs.sparkSession
-    docs = materialize(docs.select(
-        "doc_id", "size", "sources",
-        F.to_json(F.sort_array(F.array_distinct("sources"))).alias("pattern"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 1).alias("place")), "mixing-sizes")
+    spark, columns = docs.sparkSession, docs.columns
+    every = docs.withColumns({
+        "pattern": F.to_json(F.sort_array(F.array_distinct("sources"))),
+        "place": F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 1)})
+    docs = materialize(every.select("doc_id", "size", "sources", "pattern", "place"), "mixing-sizes")
     sums = docs.groupBy("pattern").agg(F.sum("size").alias("size"), F.first("sources").alias("sources")).limit(MAX_PATTERNS + 1).collect()
     if len(sums) > MAX_PATTERNS:
         raise ValueError(f"documents belong to over {MAX_PATTERNS} different sets of sources")
     names = {name: i for i, name in enumerate(quotas)}
-    taken = route([([names[s] for s in set(r.sources) if s in names], r.size) for r in sums],
+    taken = route([([names[s] for s in set(r.sources) if s in names], r["size"]) for r in sums],
                   [round(q) for q in quotas.values()])
     plan = spark.createDataFrame(
-        [(r.pattern, t // r.size if r.size else 0, t % r.size if r.size else 0) for r, t in zip(sums, taken)],
+        [(r.pattern, t // r["size"] if r["size"] else 0, t % r["size"] if r["size"] else 0) for r, t in zip(sums, taken)],
         "pattern string, whole long, rest long")
     # The last repetition takes the documents up to some place in hash order.  That place lies in the first
     # of 65536 equal ranges whose running sum passes the rest, and only this range is looked at one by one.
@@ -130,8 +130,8 @@ def mix_documents(docs: DataFrame, quotas: dict[str | None, float], seed: int =
                .groupBy("pattern").agg(F.min(apart)["place"].alias("extra")))
     plan = plan.join(cut, "pattern", "left").join(closing, "pattern", "left")
     more = (F.col("rest") > 0) & ((F.col("place") <= F.col("cut")) | (F.col("place") == F.col("extra")))
-    return (docs.join(F.broadcast(plan), "pattern")
-            .select("doc_id", "size", "sources", (F.col("whole") + F.coalesce(more, F.lit(False)).cast("long")).alias("repeats")))
+    repeats = F.col("whole") + F.coalesce(more, F.lit(False)).cast("long")
+    return every.join(F.broadcast(materialize(plan, "mixing-plan")), "pattern").select(*columns, repeats.alias("repeats"))
 
 
 def mix_by_source(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
@@ -139,17 +139,23 @@ def mix_by_source(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed:
 
     Sources in order of their code points, null last, take the weights in turn.  A source's target is at
     most three times its size; the excess is shared again by weight.  ``taken`` is the number of words that
-    the mix takes from a document, repeats included; null and blank texts have none.
+    the mix takes from a document, repeats included; null and blank texts have none.  ``row`` holds the
+    whole row of ``docs``.
     """
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing-documents")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
     sums = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
     if len(sums) > MAX_PATTERNS:
         raise ValueError(f"documents have over {MAX_PATTERNS} sources")
     sums.sort(key=lambda r: (r.source is None, r.source or ""))
-    targets = share_quotas([r.size for r in sums], [weights[i % len(weights)] for i in range(len(sums))])
-    mixed = mix_documents(sized.select("doc_id", "size", F.array("source").alias("sources")),
-                          {r.source: t for r, t in zip(sums, targets)}, seed)
+    targets = share_quotas([r["size"] for r in sums], [weights[i % len(weights)] for i in range(len(sums))])
+    mixed = mix_documents(sized.withColumn("sources", F.array("source")), {r.source: t for r, t in zip(sums, targets)}, seed)
     table = docs.sparkSession.createDataFrame(
-        [(r.source, r.size, t) for r, t in zip(sums, targets)], "source string, source_size long, target double")
-    return (mixed.withColumn("own", F.col("sources")[0]).join(F.broadcast(table), F.col("own").eqNullSafe(F.col("source")))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats"))
+        [(r.source, r["size"], t) for r, t in zip(sums, targets)], "name string, source_size long, target double")
+    return (mixed.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats", "row"))
+
+
+def mixed_rows(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix_by_source`` takes it."""
+    mixed = mix_by_source(docs, weights, seed).where("repeats > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "repeats"))).select("row.*")

@@ -134,3 +134,18 @@ def judge_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> D
     schema = ", ".join(["doc_id long", *(f"{c} long" for c in STATISTICS), "quality_score double"])
     return (statistics.mapInArrow(score, schema).withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= least)))
+
+
+def drop_poor_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` would keep, with all their columns, without a shuffle."""
+    trees = train_judge(document_statistics(docs), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = text_statistics(batch.column(text_at))
+            words, repeated = found[:, STATISTICS.index("n_words")], found[:, STATISTICS.index("n_repeat_words")]
+            passed = (words >= 50) & (100 * repeated <= 50 * words)
+            yield batch.filter(pa.array(passed & (trees.score(ratios(found)) >= least)))
+
+    text_at = docs.columns.index("text")
+    return docs.mapInArrow(keep, docs.schema)
