@@ -179,7 +179,7 @@ def encode_column(column: pa.Array, vocabulary: str) -> Iterator[np.ndarray]:
     """The ids of every text of a column, in order; a null text has none."""
     _, table = _table(vocabulary)
     data, offsets = bytetext.text_bytes(column)
-    for first, last in bytetext.blocks(offsets, 1 << 25):
+    for first, last in bytetext.blocks(offsets, 8 << 20):
         part = data[offsets[first]:offsets[last]]
         start, end, hashes, row = bytetext.all_words(part, offsets[first:last + 1] - offsets[first])
         ids, count = table.ids_of(part, start, end, hashes)

@@ -23,8 +23,8 @@ from hirescope.llm.wordtable import spread
 from hirescope.session import materialize
 
 WINDOW, ANCHOR = 100, 60
-# Text bytes per range of anchor hashes, and symbols per suffix array.
-RANGE_BYTES, ARRAY_SYMBOLS = 24 << 20, 6_000
+# Text bytes whose fragments a task holds at a time, and symbols per suffix array.
+RANGE_BYTES, ARRAY_SYMBOLS = 8 << 20, 6_000
 FRAGMENT = np.dtype([("gram", "<u8"), ("content", "<u8"), ("doc_id", "<i8"), ("row_id", "<i8"), ("start", "<i4"), ("windows", "<i2"), ("ahead", "<i2")])
 SPANS = "row_id long, start int, windows int, ahead int, gram long"
 
@@ -85,30 +85,34 @@ def _spans(found: np.ndarray, gram: np.ndarray | None = None) -> pa.RecordBatch:
 
 
 def _collect_fragments(docs: DataFrame, ranges: int) -> DataFrame:
-    """Fragments of all documents, packed by range of anchor hashes; a task sends equal ones of a batch once.
+    """Fragments of all documents, packed by range of anchor hashes; equal ones of a few MB of text are sent once.
 
-    Later ones of a batch come out as spans in a row without range.
+    Later ones of them come out as spans in a row without range.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_id, row_id = batch.column("place").to_numpy(), batch.column("row_id").to_numpy()
             data, offsets = bytetext.text_bytes(batch.column("text"))
-            parts = []
-            for a, b in bytetext.blocks(offsets):
-                part, row = window_fragments(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                part["doc_id"], part["row_id"] = doc_id[a:b][row], row_id[a:b][row]
-                parts.append(part)
-            found, first, later = first_fragments(np.concatenate(parts) if parts else np.empty(0, FRAGMENT))
-            repeated = found[later]
-            if len(repeated):
-                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([repeated.tobytes()], pa.binary())], ["range", "fragments"])
-            found = found[first]
-            part = (found["gram"] >> np.uint64(32)).astype(np.int64) * ranges >> 32
-            found, part = found[np.argsort(part, kind="stable")], np.sort(part)
-            cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else part
-            packed = [b"".join(found[a:b][c].tobytes() for c in FRAGMENT.names) for a, b in zip(cut, np.r_[cut[1:], len(part)])]
-            yield pa.RecordBatch.from_arrays([pa.array(part[cut]), pa.array(packed, pa.binary())], ["range", "fragments"])
+            for first_row, last_row in bytetext.blocks(offsets, RANGE_BYTES):
+                yield from pack(data, offsets[first_row:last_row + 1], doc_id[first_row:last_row], row_id[first_row:last_row])
+
+    def pack(data: np.ndarray, offsets: np.ndarray, doc_id: np.ndarray, row_id: np.ndarray) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for a, b in bytetext.blocks(offsets):
+            part, row = window_fragments(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            part["doc_id"], part["row_id"] = doc_id[a:b][row], row_id[a:b][row]
+            parts.append(part)
+        found, first, later = first_fragments(np.concatenate(parts))
+        repeated = found[later]
+        if len(repeated):
+            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([repeated.tobytes()], pa.binary())], ["range", "fragments"])
+        found = found[first]
+        part = (found["gram"] >> np.uint64(32)).astype(np.int64) * ranges >> 32
+        found, part = found[np.argsort(part, kind="stable")], np.sort(part)
+        cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else part
+        packed = [b"".join(found[a:b][c].tobytes() for c in FRAGMENT.names) for a, b in zip(cut, np.r_[cut[1:], len(part)])]
+        yield pa.RecordBatch.from_arrays([pa.array(part[cut]), pa.array(packed, pa.binary())], ["range", "fragments"])
 
     return docs.select("place", "row_id", "text").mapInArrow(collect, "range long, fragments binary")
 
