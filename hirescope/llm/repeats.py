@@ -85,14 +85,14 @@ def _spans(found: np.ndarray, gram: np.ndarray | None = None) -> pa.RecordBatch:
 
 
 def _collect_fragments(docs: DataFrame, ranges: int) -> DataFrame:
-    """Fragments of all documents, packed by range of anchor hashes; equal ones of a few MB of text are sent once.
+    """Fragments of all documents, packed by range of their anchors' hashes.
 
-    Later ones of them come out as spans in a row without range.
+    Of equal fragments in a few MB of text only the first is compared further; later ones are repeats already.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_id, row_id = batch.column("place").to_numpy(), batch.column("row_id").to_numpy()
+            doc_id, row_id = _order_of(batch.column("doc_id")), batch.column("row_id").to_numpy()
             data, offsets = bytetext.text_bytes(batch.column("text"))
             for first_row, last_row in bytetext.blocks(offsets, RANGE_BYTES):
                 yield from pack(data, offsets[first_row:last_row + 1], doc_id[first_row:last_row], row_id[first_row:last_row])
@@ -104,17 +104,16 @@ def _collect_fragments(docs: DataFrame, ranges: int) -> DataFrame:
             part["doc_id"], part["row_id"] = doc_id[a:b][row], row_id[a:b][row]
             parts.append(part)
         found, first, later = first_fragments(np.concatenate(parts))
-        repeated = found[later]
-        if len(repeated):
-            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([repeated.tobytes()], pa.binary())], ["range", "fragments"])
-        found = found[first]
-        part = (found["gram"] >> np.uint64(32)).astype(np.int64) * ranges >> 32
-        found, part = found[np.argsort(part, kind="stable")], np.sort(part)
-        cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else part
-        packed = [b"".join(found[a:b][c].tobytes() for c in FRAGMENT.names) for a, b in zip(cut, np.r_[cut[1:], len(part)])]
-        yield pa.RecordBatch.from_arrays([pa.array(part[cut]), pa.array(packed, pa.binary())], ["range", "fragments"])
+        for some, settled in ((found[first], False), (found[later], True)):
+            # Anchors have low hashes, so these are scrambled once more to fill all ranges alike.
+            part = (bytetext.mix(some["gram"]) >> np.uint64(32)).astype(np.int64) * ranges >> 32
+            some, part = some[np.argsort(part, kind="stable")], np.sort(part)
+            cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else part
+            packed = [b"".join(some[a:b][c].tobytes() for c in FRAGMENT.names) for a, b in zip(cut, np.r_[cut[1:], len(part)])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[cut]), pa.array(np.full(len(cut), settled)), pa.array(packed, pa.binary())], ["range", "settled", "fragments"])
 
-    return docs.select("place", "row_id", "text").mapInArrow(collect, "range long, fragments binary")
+    return docs.select("doc_id", "row_id", "text").mapInArrow(collect, "range long, settled boolean, fragments binary")
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -128,18 +127,18 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 def _settle_range(table: pa.Table) -> pa.Table:
     """Repeats among the fragments of one range, and with their ``gram`` those that a suffix array must settle."""
-    found, first, later = first_fragments(np.concatenate([_unpack(p.as_py()) for p in table["fragments"]]))
+    parts: dict[bool, list[np.ndarray]] = {False: [], True: []}
+    for settled, packed in zip(table["settled"].to_pylist(), table["fragments"]):
+        parts[settled].append(_unpack(packed.as_py()))
+    repeated = [_spans(p) for p in parts[True]]
+    if not parts[False]:
+        return pa.Table.from_batches(repeated)
+    found, first, later = first_fragments(np.concatenate(parts[False]))
     open_ = found[first]
     open_ = open_[np.argsort(open_["gram"], kind="stable")]
     same = open_["gram"][1:] == open_["gram"][:-1]
     open_ = open_[np.r_[False, same] | np.r_[same, False]]
-    return pa.Table.from_batches([_spans(found[later]), _spans(open_, open_["gram"])])
-
-
-def _settled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed in batch.column("fragments"):
-            yield _spans(np.frombuffer(packed.as_py(), FRAGMENT))
+    return pa.Table.from_batches([*repeated, _spans(found[later]), _spans(open_, open_["gram"])])
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +154,7 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         raw = data.tobytes()
         texts = [raw[a:b] + raw[c:d] for a, b, c, d in zip(begin.tolist(), (begin + ahead).tolist(), behind.tolist(), (begin + windows - 1 + WINDOW).tolist())]
         yield pa.RecordBatch.from_arrays(
-            [flat.field("gram"), batch.column("place").take(pa.array(rows)), batch.column("row_id").take(pa.array(rows)),
+            [flat.field("gram"), pa.array(_order_of(batch.column("doc_id"))[rows]), batch.column("row_id").take(pa.array(rows)),
              flat.field("start"), flat.field("windows"), flat.field("ahead"), pa.array(texts, pa.binary())],
             ["gram", "place", "row_id", "start", "windows", "ahead", "around"])
 
@@ -221,26 +220,27 @@ def _settle_arrays(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches(out)
 
 
-def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """``place`` orders documents, those without id first; ``row_id`` tells rows with equal ids apart."""
-    return docs.withColumns({"place": F.coalesce("doc_id", F.lit(-(2**63)).cast("long")), "row_id": F.xxhash64("doc_id", "text")})
+def _order_of(doc_ids: pa.Array) -> np.ndarray:
+    """Places of documents in the order that "earlier" means; those without id come first."""
+    return doc_ids.fill_null(-(2**63)).to_numpy()
+
 
+def repeated_spans(rows: DataFrame) -> DataFrame:
+    """``(row_id, spans)``: start and number of repeated windows in every text that has some.
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(row_id, spans)``: start and number of repeated windows in every text that has some."""
-    rows = _with_row_ids(docs.select("doc_id", "text"))
+    ``rows`` has doc_id, row_id and text; ``row_id`` tells rows with equal ids apart.
+    """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = materialize(_collect_fragments(rows, size // RANGE_BYTES + 1), "repeat-fragments")
-    early = packed.where("range is null").select("fragments").mapInArrow(_settled_batches, SPANS)
-    settled = materialize(packed.where("range is not null").groupBy("range").applyInArrow(_settle_range, SPANS), "repeat-ranges")
-    listed = lambda df, *columns: df.groupBy("row_id").agg(F.collect_list(F.struct(*columns)).alias("open"))
+    fragments = _collect_fragments(rows, size // RANGE_BYTES + 1)
+    settled = materialize(fragments.groupBy("range").applyInArrow(_settle_range, SPANS), "repeat-ranges")
     unsettled = settled.where("gram is not null")
     arrays = unsettled.count() * (WINDOW - ANCHOR + 22) // (100 * ARRAY_SYMBOLS) + 1
-    around = (rows.join(listed(unsettled, "start", "windows", "ahead", "gram"), "row_id").select("place", "row_id", "text", "open")
+    listed = unsettled.groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "ahead", "gram")).alias("open"))
+    around = (rows.join(listed, "row_id").select("doc_id", "row_id", "text", "open")
               .mapInArrow(_cut_fragments, "gram long, place long, row_id long, start int, windows int, ahead int, around binary"))
     sorted_ = around.groupBy(F.pmod(F.xxhash64("gram"), F.lit(arrays)).alias("array")).applyInArrow(_settle_arrays, SPANS)
-    every = early.unionByName(settled.where("gram is null")).unionByName(sorted_)
-    return materialize(every.groupBy("row_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")), "repeat-spans")
+    every = settled.where("gram is null").unionByName(sorted_)
+    return every.groupBy("row_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
 
 def _kept_parts(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, int]]:
@@ -260,8 +260,8 @@ def _kept_parts(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, int]]:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = repeated_spans(docs)
-    return _with_row_ids(docs).join(spans, "row_id", "left")
+    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    return rows.join(repeated_spans(rows.select("doc_id", "text", "row_id")), "row_id", "left")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -295,5 +295,5 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(gone, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.string())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_spans(docs).select("doc_id", "text", "spans").mapInArrow(
+    return _with_spans(docs.select("doc_id", "text")).select("doc_id", "text", "spans").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
