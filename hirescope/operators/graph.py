@@ -44,6 +44,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components have not settled after {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
 
 

@@ -168,6 +168,8 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
                                                    F.count("*").alias("m"))
         pool = materialize(pool.join(alive.where((F.col("s") == 1) & (F.col("m") > 1)).select("band", "bucket"),
                                      ["band", "bucket"]), "near_dup_pool")
+    else:
+        raise RuntimeError(f"links are still unresolved after {max_rounds} rounds")
     long_target = (links.where(F.col("words") >= SHINGLE_WORDS)
                    .select("job_link", F.col("job_link").alias("dup_of")))
     targets = long_target if found is None else long_target.unionByName(found)

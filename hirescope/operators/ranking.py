@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.session import materialize
+
 
 def top_k(df: DataFrame, k: int, order) -> DataFrame:
     """The first ``k`` rows in ``order`` (planned as a distributed take-ordered)."""
@@ -30,11 +32,12 @@ def rank_small(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
 def with_position(df: DataFrame, order, name: str = "position") -> DataFrame:
     """Consecutive 1-based position of every row in ``order``, without one task.
 
-    A global sort range-partitions the rows; each range numbers its own rows,
-    and a per-range offset (one small row per range) is added.  No single task
+    A global sort range-partitions the rows, which are stored once with their
+    range, since a second sort may cut the ranges elsewhere.  Each range numbers
+    its own rows, and a per-range offset (one small row per range) is added.  No single task
     ever holds all rows, unlike a window without a partition.
     """
-    sorted_df = df.orderBy(*order).withColumn("_range", F.spark_partition_id())
+    sorted_df = materialize(df.orderBy(*order).withColumn("_range", F.spark_partition_id()), "positions")
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_n"))

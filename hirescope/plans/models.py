@@ -124,10 +124,15 @@ def topic_terms(model, terms: int = 10) -> DataFrame:
             .join(words, "idx").select("topic", "term", "weight"))
 
 
+def plain_phrase(text) -> F.Column:
+    """Lower-cased words with one space between them; marks other than ``+#./`` and those at a word's end go."""
+    kept = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}+#./ ]", " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(kept, r"[./]+(?=\s|$)", " "), r"\s+", " "))
+
+
 def summary_ngrams(texts: DataFrame, longest: int = 3) -> DataFrame:
     """``(job_link, phrase)``: distinct 1..``longest``-word phrases of each text, normalized."""
-    words = F.filter(F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}+#./ ]", " ")), r"\s+"),
-                     lambda w: w != "")
+    words = F.filter(F.split(plain_phrase("text"), " "), lambda w: w != "")
     grams = F.flatten(F.array(*[
         F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - n + 1, F.lit(1))),
                     (lambda n: lambda i: F.array_join(F.slice("w", i, n), " "))(n))
@@ -141,7 +146,7 @@ def skill_tagger(postings: DataFrame, skill_lists: DataFrame, summaries: DataFra
     """``(job_link, skill, confidence)``: predicted skills of postings without a list.
 
     A skill is a normalized token (trimmed, lower-cased).  A summary
-    mentions a skill when one of its 1-3 word phrases equals it (an
+    mentions a skill when one of its 1-3 word phrases equals it, both without marks (an
     equi-join, never a scan of every skill over every text).  On postings
     with a list, ``confidence`` is the share of mentions that are also
     listed; postings without a list get every mentioned skill whose
@@ -155,9 +160,9 @@ def skill_tagger(postings: DataFrame, skill_lists: DataFrame, summaries: DataFra
     has_list = listed.select("job_link").distinct()
     vocabulary = listed.groupBy("skill").agg(F.count("*").alias("lists")).where(F.col("lists") >= min_support)
     texts = (summaries.where(F.col("job_link").isNotNull() & F.col("job_summary").isNotNull())
-             .join(links, "job_link").groupBy("job_link").agg(F.max("job_summary").alias("text")))
-    mentions = (summary_ngrams(texts).join(vocabulary.select(F.col("skill").alias("phrase")), "phrase")
-                .select("job_link", F.col("phrase").alias("skill")))
+             .join(links, "job_link").select("job_link", F.col("job_summary").alias("text")))
+    mentions = (summary_ngrams(texts).join(vocabulary.select(plain_phrase("skill").alias("phrase"), "skill"), "phrase")
+                .select("job_link", "skill"))
     train = mentions.join(has_list, "job_link")
     rates = (train.join(listed.withColumn("hit", F.lit(1)), ["job_link", "skill"], "left")
              .groupBy("skill").agg(F.count("*").alias("support"), F.count("hit").alias("hits"))

@@ -26,3 +26,13 @@ def test_top_k_per_group_keeps_ties_in_order(spark):
     got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("item")], 2).orderBy("g", "rank").collect()
     assert [(r.g, r.rank, r.item) for r in got] == [
         (None, 1, "q"), (None, 2, "r"), ("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")]
+
+
+def test_positions_are_complete_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(400_000).select((F.col("id") * 7919 % 400_009).alias("k"), F.rand(3).alias("other"))
+        found = with_position(rows, ["k"]).agg(F.count("*"), F.min("position"), F.max("position"), F.countDistinct("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (400_000, 1, 400_000, 400_000)
