@@ -28,8 +28,8 @@ def build_wide_table(postings: DataFrame, skill_lists: DataFrame, summaries: Dat
 
     The joins are plain inner equi-joins in the order postings, skill lists,
     summaries; Spark plans them as shuffle (sort-merge) joins on ``job_link``
-    because all three inputs grow together, and adaptive execution splits a
-    skewed link.  Columns no query reads (such as ``job_summary``) are pruned
+    because all three inputs grow together.  All rows of a link meet in one
+    task.  Columns no query reads (such as ``job_summary``) are pruned
     from the scans by the optimizer.  ``within`` names extra columns present
     in all three inputs that must match as well (for example the archive a
     row came from).
