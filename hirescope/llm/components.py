@@ -11,17 +11,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (a, b); a component is named by its least node.
 
     Each round links a node's larger neighbours to its least one, then all of its smaller neighbours.  The
-    edges never grow in number, and the rounds grow with the logarithm of the nodes.  It ends when a round
-    changes nothing; only a count and a checksum return to the driver.
+    edges never grow in number, and the rounds grow with the logarithm of the nodes.  It ends when every node
+    is linked to one smaller node alone, which has none itself; only whether that holds returns to the driver.
     """
     ordered = lambda e: e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    edges, seen = materialize(ordered(edges), "component-edges"), None
+    edges = materialize(ordered(edges), "component-edges")
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        open_nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1")
+        if not open_nodes.agg(F.count("*")).first()[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        seen = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()

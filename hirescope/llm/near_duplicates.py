@@ -143,19 +143,24 @@ LINKS = "a long, b long"
 
 
 def _link_block(table: pa.Table) -> pa.Table:
-    """Links that connect all similar sets of one block of a family."""
+    """Link every set of one block of a family to the first set that a chain of similar ones leads to.
+
+    ``whole`` tells that the block is all of its family, so that these links are its components.
+    """
     sets = Sets(table["signature"].to_pylist(), table["shingles"].to_pylist())
-    key, rest, links = table["set_key"].to_numpy(), np.arange(table.num_rows), []
+    key, rest = table["set_key"].to_numpy(), np.arange(table.num_rows)
+    root = rest.copy()
     while len(rest):
-        reached, rest = [rest[0]], rest[1:]
+        first, reached, rest = rest[0], [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
             near = sets.linked(sets.signature[one], sets.sets[one], rest)
             if len(near):
-                links += [(key[one], key[i]) for i in near]
+                root[near] = first
                 reached += near.tolist()
                 rest = rest[~np.isin(rest, near)]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return pa.table({"a": key[linked], "b": key[root[linked]], "whole": table["blocks"].to_numpy()[linked] == 1})
 
 
 def _link_asked(table: pa.Table) -> pa.Table:
@@ -222,11 +227,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
     texts = docs.join(families.select("row_id"), "row_id").select("text")
     members = materialize(_load_sets(texts).join(members.drop("row_id"), "set_key"), "duplicate-members")
-    links = materialize(members.groupBy("family", "block").applyInArrow(_link_block, LINKS), "duplicate-links")
+    links = materialize(members.groupBy("family", "block").applyInArrow(_link_block, LINKS + ", whole boolean"), "duplicate-links")
+    roots = links.where("whole").select(F.col("a").alias("set_key"), F.col("b").alias("root"))
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        links = _link_large_families(large, links)
-    roots = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("root"))
+        found = connected_components(_link_large_families(large, links.where("not whole").select("a", "b")))
+        roots = roots.unionByName(found.select(F.col("node").alias("set_key"), F.col("component").alias("root")))
     ids = described.select("doc_id", "row_id", "n_shingles", "set_key").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     least = ids.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
