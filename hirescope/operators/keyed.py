@@ -1,62 +1,102 @@
-"""Keyed tables stored as Parquet, partitioned by a hash bucket of the key.
-
-Plain Parquet has no row-level update.  A keyed table is therefore split
-into ``buckets`` partitions by a hash of its key, and a merge rewrites only
-the buckets that hold a changed key, in one dynamic-partition overwrite (one
-job commit).  The rows to write are first stored as a working table, which
-cuts the lineage between the table being read and the same table being
-replaced.
+"""Tables with one current row per key, merged by appending.
+
+A merge never changes stored files.  It writes its rows to a new folder and then publishes the list of the
+table's folders under the next version number, with one rename.  A job that stops before the rename leaves
+the table as it was; a replayed merge only adds the same rows once more.  Readers take the newest version and
+pick each key's current row.
+
+Folders are merged in levels: once ``FAN_IN`` of one level lie next to each other, they become one folder of
+the next level.  So each row is rewritten a few times only, however many merges there are, and a small merge
+costs little whatever the table's size.  Replaced folders stay for readers of earlier versions.
+
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+FAN_IN = 8
+
 
-from hirescope.session import materialize
+def _versions(spark: SparkSession, path: str):
+    """File system of the table, its folder of versions, and their numbers."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return files, folder, [int(n) for n in names if n.isdigit()]
 
-DEFAULT_BUCKETS = 16
 
+def _folders(spark: SparkSession, path: str) -> tuple[int, list[list]]:
+    """Newest version number and its ``[folder, level]`` entries, oldest first; -1 and none for a new table."""
+    _, _, found = _versions(spark, path)
+    if not found:
+        return -1, []
+    text = spark.read.text(f"{path}/versions/{max(found):012d}").first()[0]
+    return max(found), json.loads(text)
 
-def bucket_of(key, buckets: int) -> F.Column:
-    cols = [F.col(k) for k in key]
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
+def _publish(spark: SparkSession, path: str, version: int, folders: list[list]) -> None:
+    """Make ``folders`` the table's content under a version number that must be new."""
+    files, folder, _ = _versions(spark, path)
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    draft, final = new_path(folder, f"draft-{uuid.uuid4().hex}"), new_path(folder, f"{version:012d}")
+    out = files.create(draft)
+    out.write(bytearray(json.dumps(folders).encode()))
+    out.close()
+    if files.exists(final) or not files.rename(draft, final):
+        raise RuntimeError(f"another job has written version {version} of {path}")
 
-def with_bucket_schema(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("bucket", IntegerType(), True)])
 
+def _stored(spark: SparkSession, path: str, schema: StructType, folders: list[list]) -> DataFrame:
+    stored = StructType([*schema.fields, StructField("merge", LongType())])
+    if not folders:
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(*[f"{path}/{name}" for name, _ in folders])
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
+
+def _current(rows: DataFrame, key: list[str], order: Column | None) -> DataFrame:
+    """The row of each key that is greatest by ``order``, or else the one merged last."""
+    order = F.col("merge") if order is None else order
+    newest = rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in key]).agg(F.max_by(F.struct(*rows.columns), order).alias("_row"))
+    return newest.select("_row.*")
+
+
+def ensure_table(spark: SparkSession, path: str) -> None:
     """Create an empty keyed table at ``path`` unless one is there."""
-    (spark.createDataFrame([], with_bucket_schema(schema)).write.mode("ignore")
-     .partitionBy("bucket").parquet(path))
+    if _folders(spark, path)[0] < 0:
+        _publish(spark, path, 0, [])
 
 
-def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of a keyed table, with its ``bucket`` column."""
-    return spark.read.schema(with_bucket_schema(schema)).parquet(path)
+def read_keyed(spark: SparkSession, path: str, schema: StructType, key: list[str], order: Column | None = None) -> DataFrame:
+    """The current row of every key."""
+    return _current(_stored(spark, path, schema, _folders(spark, path)[1]), key, order).drop("merge")
 
 
-def replace_rows(spark: SparkSession, path: str, schema: StructType, updates: DataFrame, key,
-                 buckets: int = DEFAULT_BUCKETS) -> int:
-    """Replace (or insert) the rows of ``updates`` by ``key``; return their number.
+def merge_rows(spark: SparkSession, path: str, schema: StructType, updates: DataFrame, key: list[str],
+               order: Column | None = None) -> None:
+    """Add ``updates``, at most one row per key, to the table in one commit.
 
-    ``updates`` must hold at most one row per key.  Replaying the same updates
-    rewrites the same rows, so a retried micro-batch leaves the table as it
-    was after the first attempt.
+    Without ``order`` they replace the stored rows of their keys.  With it, the greater row of a key stays,
+    whichever came first.  The stored rows are not read, but for folders that are due to be merged.
     """
+    version, folders = _folders(spark, path)
+    version += 1
+
+    def write(rows: DataFrame, level: int) -> list:
+        name = f"rows/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{path}/{name}")
+        return [name, level]
+
     columns = [f.name for f in schema.fields]
-    staged = materialize(updates.select(*columns).withColumn("bucket", bucket_of(key, buckets)), "merge_updates")
-    n = staged.count()
-    if n == 0:
-        return 0
-    stored = read_keyed(spark, path, schema)
-    touched = staged.select("bucket").distinct()  # at most ``buckets`` rows
-    kept = (stored.join(F.broadcast(touched), "bucket")
-            .join(staged.select(*key), list(key), "left_anti"))
-    merged = materialize(kept.select(*columns, "bucket").unionByName(staged), "merge_rows")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return n
+    folders.append(write(updates.select(*columns, F.lit(version).cast("long").alias("merge")), 0))
+    while len(folders) >= FAN_IN and len({level for _, level in folders[-FAN_IN:]}) == 1:
+        due = folders[-FAN_IN:]
+        merged = _current(_stored(spark, path, schema, due), key, order)
+        folders[-FAN_IN:] = [write(merged, due[0][1] + 1)]
+    _publish(spark, path, version, folders)

@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions import parse_instant
-from hirescope.operators.keyed import bucket_of, ensure_table, read_keyed, replace_rows
+from hirescope.operators.keyed import merge_rows, read_keyed
 from hirescope.schema import POSTING_COLUMNS, POSTINGS_SCHEMA
 
-DEFAULT_BUCKETS = 16
-
 
 def version_order() -> Column:
     """Struct whose ordering is the version order of posting rows."""
@@ -56,32 +54,19 @@ def rescrape_changes(postings: DataFrame) -> DataFrame:
                           changed.alias("changed_columns"))
 
 
-def write_postings_table(postings: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store the newest version of each posting as a keyed (bucketed) table."""
-    (latest_versions(postings).withColumn("bucket", bucket_of(["job_link"], buckets))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path))
-
-
 def read_postings_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, POSTINGS_SCHEMA).select(*POSTING_COLUMNS)
+    """The newest version of every posting merged into the table so far."""
+    return read_keyed(spark, path, POSTINGS_SCHEMA, ["job_link"], version_order())
 
 
-def upsert_postings(spark: SparkSession, path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Merge a batch of posting rows into the stored table by ``job_link``.
+def upsert_postings(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merge a batch of posting rows into the table at ``path`` by ``job_link``, in one commit.
 
-    A batch row replaces the stored row of its link only when it is a greater
-    version; new links are inserted; NULL links are skipped.  Only buckets
-    holding a changed link are rewritten, in one commit.  A batch that
-    changes nothing writes nothing, so merging the same batch twice is a
-    no-op.  Returns the number of changed links.
+    A batch row becomes the current one of its link only when it is a greater version than the stored row;
+    new links are inserted; NULL links are skipped.  Merging the same batch twice changes nothing.  A table
+    that does not exist yet is created.
     """
-    ensure_table(spark, path, POSTINGS_SCHEMA)
-    stored = read_keyed(spark, path, POSTINGS_SCHEMA)
-    current = stored.select("job_link", version_order().alias("_old"))
-    changed = (latest_versions(batch).join(current, "job_link", "left")
-               .where(F.col("_old").isNull() | (version_order() > F.col("_old")))
-               .select(*POSTING_COLUMNS))
-    return replace_rows(spark, path, POSTINGS_SCHEMA, changed, ["job_link"], buckets)
+    merge_rows(spark, path, POSTINGS_SCHEMA, latest_versions(batch), ["job_link"], version_order())
 
 
 def _desc_order_sql() -> str:
