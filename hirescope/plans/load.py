@@ -36,5 +36,5 @@ def archive_to_serving_table(spark: SparkSession, exports: DataFrame, work: str,
     landing = f"{work}/landing"
     ingest_archives(spark, exports, landing, f"{work}/_ingest_report")
     wide = build_wide_table(*load_raw_tables(spark, landing, exports))
-    write_wide_table(wide, f"{work}/wide", files)
+    write_wide_table(wide, f"{work}/wide", files, table)
     return register_wide_table(spark, table, f"{work}/wide")

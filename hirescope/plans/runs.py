@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
 from hirescope.plans import (
-    dashboard, duplicates, estimates, load, models, profiles, quality, searches, skill_graph, titles, weighted,
+    dashboard, demand, duplicates, estimates, load, models, profiles, quality, searches, skill_graph, titles, weighted,
 )
 from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.session import run_folder
 from hirescope.sources import archives, catalog, csvfiles, inference
 from hirescope.sources.tables import (
-    read_exports, read_job_tables, read_postings, read_searches, read_skill_lists, read_summaries,
+    read_exports, read_job_tables, read_postings, read_searches, read_skill_lists, read_summaries, read_table,
 )
 
 
@@ -256,11 +256,8 @@ def run_infer_posting_schema(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name in csvfiles.KINDS:
         files = csvfiles.files_of_kind(landed, name)
-        groups = csvfiles.header_groups(files)
-        header = groups[0][0] if groups else []
         table = csvfiles.load_kind(spark, landed, name)
-        present = [c for c in header if c in table.columns] or table.columns
-        parts.append(inference.infer_column_types(table.select(*present), name))
+        parts.append(inference.infer_column_types(table, name, csvfiles.header_positions(files, table.columns)))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -315,6 +312,14 @@ def run_duplicate_summary_clusters(spark: SparkSession, folder: str) -> DataFram
     return duplicates.duplicate_summary_clusters(read_summaries(spark, folder))
 
 
+def run_skill_trend_by_week(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
+    return demand.skill_trend_by_week(read_table(spark, folder, "weekly_adverts"), title)
+
+
+def run_company_skill_overlap(spark: SparkSession, folder: str, a: str | None = None, b: str | None = None) -> DataFrame:
+    return demand.company_skill_overlap(*read_job_tables(spark, folder), a, b)
+
+
 def run_title_normalizer(spark: SparkSession, folder: str) -> DataFrame:
     return titles.title_normalizer(read_postings(spark, folder))
 

@@ -22,9 +22,11 @@ from hirescope.operators.tokens import row_weight
 
 from hirescope.functions import normalize_skill, skill_tokens
 
-# Seniority and level words dropped from titles (matched as whole words).
+# Seniority and level words dropped from the start of titles and behind separators (matched as whole words).
 SENIORITY_WORDS = ["senior", "sr", "junior", "jr", "lead", "principal", "staff", "entry level",
                    "mid level", "trainee", "intern"]
+# Roles that start with such a word but need it.
+WHOLE_ROLES = ["staff nurse", "staff accountant", "lead generation", "principal investigator"]
 # Work-mode, shift and urgency words dropped from titles.
 MODE_WORDS = ["remote", "hybrid", "onsite", "on site", "urgent", "night shift", "day shift",
               "full time", "part time", "100%"]
@@ -37,17 +39,20 @@ def _words(words) -> str:
 
 
 def clean_title(title) -> F.Column:
-    """Title without seniority, mode words, tags and suffixes; case kept."""
+    """Title without seniority, mode words, tags and level suffixes; case kept.
+
+    What follows a comma, dash, bar or slash goes only if it consists of such words, since it may belong to
+    the role, as in "Vice President, Finance".
+    """
     t = F.col(title) if isinstance(title, str) else title
     t = F.regexp_replace(t, r"(?U)\s+", " ")
     t = F.regexp_replace(t, r"[–—]", "-")
     t = F.regexp_replace(t, r"\([^)]*\)|\[[^\]]*\]", " ")
-    t = F.regexp_replace(t, r"\s+[-|/]\s+.*$", "")
-    t = F.regexp_replace(t, r",.*$", "")
+    t = F.regexp_replace(t, rf"(?i)(\s+[-|/]|,)\s*(({_words(MODE_WORDS + SENIORITY_WORDS + LEVEL_SUFFIXES)})\.?(\s+|$))+$", "")
     t = F.regexp_replace(t, r"[\"“”]", "")
     t = F.regexp_replace(t, r"[_-]", " ")
     t = F.regexp_replace(t, rf"(?i)(^|\s)({_words(MODE_WORDS)})(?=\s|$)", " ")
-    t = F.regexp_replace(t, rf"(?i)(^|\s)({_words(SENIORITY_WORDS)})\.?(?=\s|$)", " ")
+    t = F.regexp_replace(t, rf"(?i)^\s*((?!({_words(WHOLE_ROLES)})\b)({_words(SENIORITY_WORDS)})\.?\s+)+(?=\S)", "")
     t = F.regexp_replace(t, rf"(?i)\s+({_words(LEVEL_SUFFIXES)})\s*$", "")
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 

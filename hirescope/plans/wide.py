@@ -42,10 +42,13 @@ def build_wide_table(postings: DataFrame, skill_lists: DataFrame, summaries: Dat
     return wide.select(*[F.col(c).cast("string").alias(c) for c in WIDE_COLUMNS])
 
 
-def write_wide_table(wide: DataFrame, path: str, files: int = DEFAULT_OUTPUT_FILES) -> None:
+def write_wide_table(wide: DataFrame, path: str, files: int = DEFAULT_OUTPUT_FILES, table: str | None = None) -> None:
     """Write the wide table as Parquet, replacing whatever ``path`` held.
 
     ``files`` fixes the number of output files (round-robin repartition), which
     keeps them evenly sized; pick it so each file is a few hundred MB.
+    ``table`` names the table registered over ``path``, if there is one: its readers see the new files at once.
     """
     wide.repartition(files).write.mode("overwrite").parquet(path)
+    if table and wide.sparkSession.catalog.tableExists(table):
+        wide.sparkSession.catalog.refreshTable(table)

@@ -13,16 +13,21 @@ def register_wide_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     The schema is declared (16 nullable strings), not inferred.  Registration
     checks the files' own columns first and fails when a declared column is
     missing, since Parquet would otherwise read it as NULL.  Registering again
-    replaces the definition (the files are never touched), and the table's
-    cached file listing is refreshed so a rewrite is seen at once.
+    points the table to ``path`` without dropping it, so it can be read at any
+    time, and refreshes its cached file listing.  Files are never touched.
     """
     found = set(spark.read.option("pathGlobFilter", "*.parquet").parquet(path).columns)
     missing = [c for c in WIDE_COLUMNS if c not in found]
     if missing:
         raise ValueError(f"wide-table files at {path} lack columns: {', '.join(missing)}")
-    if spark.catalog.tableExists(name):
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
-    spark.catalog.createTable(name, path=path, source="parquet", schema=WIDE_SCHEMA, pathGlobFilter="*.parquet")
+    known = [c.name for c in spark.catalog.listColumns(name)] if spark.catalog.tableExists(name) else []
+    if known == WIDE_COLUMNS:
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        if known:
+            spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": name})
+        spark.catalog.createTable(name, path=path, source="parquet", schema=WIDE_SCHEMA, pathGlobFilter="*.parquet")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -33,9 +33,13 @@ def _reads_as(v: F.Column) -> dict:
     }
 
 
-def infer_column_types(df: DataFrame, file_name: str) -> DataFrame:
-    """``(file_name, column_name, ordinal, inferred_type)`` for the columns of ``df``."""
+def infer_column_types(df: DataFrame, file_name: str, ordinals: dict[str, int] | None = None) -> DataFrame:
+    """``(file_name, column_name, ordinal, inferred_type)`` for the columns of ``df``.
+
+    ``ordinals`` gives their positions in the files' headers, where these differ from those in ``df``.
+    """
     columns = df.columns
+    ordinals = ordinals or {c: i + 1 for i, c in enumerate(columns)}
     long = df.select(*[F.col(c).cast("string") for c in columns]).unpivot(
         [], columns, "column_name", "value")
     checks = _reads_as(F.col("value"))
@@ -45,7 +49,7 @@ def infer_column_types(df: DataFrame, file_name: str) -> DataFrame:
           for t in CANDIDATES])
     chosen = reduce(lambda acc, t: acc.when(F.col(t), F.lit(t)), CANDIDATES[1:],
                     F.when(F.col(CANDIDATES[0]), F.lit(CANDIDATES[0]))).otherwise(F.lit("string"))
-    ordinals = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i + 1))])
+    places = F.create_map(*[F.lit(x) for c in columns for x in (c, ordinals[c])])
     return agg.select(F.lit(file_name).alias("file_name"), "column_name",
-                      ordinals[F.col("column_name")].cast("int").alias("ordinal"),
+                      places[F.col("column_name")].cast("int").alias("ordinal"),
                       F.when(F.col("_n") == 0, F.lit("string")).otherwise(chosen).alias("inferred_type"))

@@ -11,7 +11,7 @@ import pytest
 
 from hirescope.session import get_session
 
-TABLES = ["job_postings", "job_skill_lists", "job_summaries", "raw_exports", "title_searches"]
+TABLES = ["job_postings", "job_skill_lists", "job_summaries", "raw_exports", "title_searches", "weekly_adverts"]
 
 
 def data_dir(name: str) -> str:

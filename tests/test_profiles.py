@@ -2,6 +2,7 @@
 
 import pytest
 
+from hirescope.plans import demand
 from hirescope.plans import profiles as p
 from hirescope.plans import runs as r
 from tests.conftest import assert_same_rows, data_dir, duck_rows
@@ -23,6 +24,8 @@ CASES = [
     (r.run_posting_days, p.POSTING_DAYS_SQL),
     (r.run_skill_tokens, p.SKILL_TOKENS_SQL),
     (r.run_raw_skill_vocabulary, p.RAW_SKILL_VOCABULARY_SQL),
+    (r.run_skill_trend_by_week, demand.SKILL_TREND_BY_WEEK_SQL),
+    (r.run_company_skill_overlap, demand.COMPANY_SKILL_OVERLAP_SQL),
 ]
 
 

@@ -14,9 +14,10 @@ import zipfile
 import pytest
 
 from hirescope.plans import load, runs
-from hirescope.plans.wide import build_wide_table
+from hirescope.plans.wide import build_wide_table, write_wide_table
 from hirescope.schema import POSTING_COLUMNS, SKILL_LIST_COLUMNS, SUMMARY_COLUMNS, WIDE_COLUMNS
 from hirescope.schema import POSTINGS_SCHEMA, SKILL_LISTS_SCHEMA, SUMMARIES_SCHEMA
+from hirescope.sources import csvfiles
 from hirescope.sources.archives import discover_raw_files, ingest_archives, is_safe_member, landed_files
 from hirescope.sources.catalog import register_wide_table
 from hirescope.sources.csvfiles import load_kind
@@ -160,10 +161,12 @@ def test_register_refreshes_and_checks_columns(spark):
     wide.write.mode("overwrite").parquet(path)
     table = register_wide_table(spark, "serving_refresh", path)
     n = table.count()
-    wide.limit(5).write.mode("overwrite").parquet(path)
-    spark.catalog.refreshTable("serving_refresh")
+    write_wide_table(wide.limit(5), path, 2, table="serving_refresh")
     assert spark.table("serving_refresh").count() == 5 and n > 5
     assert register_wide_table(spark, "serving_refresh", path).count() == 5
+    moved = tempfile.mkdtemp(prefix="run-") + "/it's moved"
+    write_wide_table(wide.limit(3), moved, 1)
+    assert register_wide_table(spark, "serving_refresh", moved).count() == 3
     bad = tempfile.mkdtemp(prefix="run-") + "/bad"
     wide.drop("job_summary").write.parquet(bad)
     with pytest.raises(ValueError):
@@ -179,6 +182,17 @@ def test_infer_posting_schema(spark):
     assert len([k for k in got if k[0] == "job_postings.csv"]) == 14
 
 
+def test_header_positions_over_differing_headers(spark):
+    # Made-up headers: one with an extra first column, one that lacks a column.
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, header in (("a.csv", "extra,job_link,company"), ("b.csv", "zero,one,job_link,job_title")):
+        with open(os.path.join(folder, name), "w") as handle:
+            handle.write(header + "\n")
+    files = spark.createDataFrame([(f"file://{folder}/a.csv",), (f"file://{folder}/b.csv",)], "path string")
+    got = csvfiles.header_positions(files, ["job_link", "company", "job_title", "job_type"])
+    assert got == {"job_link": 2, "company": 3, "job_title": 4, "job_type": 8}
+
+
 def test_infer_types_on_made_rows(spark):
     from hirescope.sources.inference import infer_column_types
     df = spark.createDataFrame(

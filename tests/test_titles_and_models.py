@@ -27,6 +27,15 @@ def test_title_variants_share_a_canonical_title(spark):
     assert got["Sales Associate"] == "Sales Associate" and None not in got
 
 
+def test_titles_that_name_a_role_stay_whole(spark):
+    # Made-up titles in which a level word or a part behind a separator belongs to the role.
+    whole = ["Chief of Staff", "Team Lead", "Sales / Marketing Manager", "Vice President, Finance", "Staff Nurse",
+             "Lead Generation Specialist"]
+    rows = spark.createDataFrame([(t,) for t in whole + ["Data Engineer, Senior", "Team Lead - Remote"]], "job_title string")
+    got = {r.job_title: r.clean for r in rows.select("job_title", titles.clean_title("job_title").alias("clean")).collect()}
+    assert got == {t: t for t in whole} | {"Data Engineer, Senior": "Data Engineer", "Team Lead - Remote": "Team Lead"}
+
+
 def test_title_clusters_follow_skills(spark):
     # Two made-up roles with disjoint skills.
     rows = []
