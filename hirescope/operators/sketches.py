@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.session import materialize
+
 DEFAULT_LG_K = 14
 
 
@@ -56,8 +58,9 @@ def frequent_items(df: DataFrame, column: str, k: int = 2000, weight: str | None
     ``weight``, a row counts as that many occurrences of its item.
     """
     cols = [column] + ([weight] if weight else [])
-    parts = df.select(*cols).where(F.col(column).isNotNull()).mapInPandas(
-        _misra_gries(k, column, weight), "item string, n long")
+    # Stored once, since the totals, the cut and the items are all taken from it.
+    parts = materialize(df.select(*cols).where(F.col(column).isNotNull()).mapInPandas(
+        _misra_gries(k, column, weight), "item string, n long"), "frequent-items")
     totals = parts.where(F.col("item").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
     merged = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("n").alias("n"))
     # Subtracting the (k+1)-th largest merged counter keeps the error bound.

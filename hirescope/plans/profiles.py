@@ -180,15 +180,15 @@ def skill_token_rows(skill_lists: DataFrame) -> DataFrame:
 def raw_skill_vocabulary(skill_lists: DataFrame) -> DataFrame:
     """``(skill, occurrences, lists)`` over all raw skill lists.
 
-    ``lists`` counts list rows holding the token: each row's tokens are made
-    distinct before counting, so no row identity is needed.
+    ``lists`` counts list rows holding the token.  Each row gives all of its
+    tokens and, marked apart, its distinct ones, so no row identity is needed
+    and the work grows with the length of the list.
     """
-    ordered = F.array_sort(skill_tokens("job_skills"))
-    flagged = F.transform(ordered, lambda t, i: F.struct(
-        t.alias("skill"), ((i == 0) | (ordered[i - 1] != t)).alias("first")))
-    tokens = skill_lists.select(F.explode(flagged).alias("t")).select("t.skill", "t.first")
-    return tokens.groupBy("skill").agg(F.count("*").alias("occurrences"),
-                                       F.count(F.when(F.col("first"), 1)).alias("lists"))
+    lists = skill_lists.select(skill_tokens("job_skills").alias("all"))
+    mark = lambda tokens, once: F.transform(tokens, lambda t: F.struct(t.alias("skill"), F.lit(once).alias("once")))
+    tokens = lists.select(F.inline(F.concat(mark(F.col("all"), False), mark(F.array_distinct("all"), True))))
+    return tokens.groupBy("skill").agg(F.count(F.when(~F.col("once"), 1)).alias("occurrences"),
+                                       F.count(F.when(F.col("once"), 1)).alias("lists"))
 
 
 _T = like_contains(DEFAULT_TITLE)

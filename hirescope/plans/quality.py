@@ -47,10 +47,13 @@ def join_coverage_report(postings: DataFrame, skill_lists: DataFrame, summaries:
 
 
 def duplicate_link_report(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame) -> DataFrame:
-    """``(table_name, job_link, row_count, distinct_rows)`` for repeated links."""
+    """``(table_name, job_link, row_count, distinct_rows)`` for repeated links.
+
+    Rows are told apart by a digest, so advert texts are not shuffled.
+    """
     out = []
     for name, df in zip(TABLE_NAMES, [postings, skill_lists, summaries]):
-        whole = F.struct(*[F.col(c) for c in df.columns])
+        whole = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
         out.append(df.where(F.col("job_link").isNotNull()).groupBy("job_link")
                    .agg(F.count("*").alias("row_count"), F.count_distinct(whole).alias("distinct_rows"))
                    .where(F.col("row_count") >= 2)
@@ -66,8 +69,8 @@ def orphan_links(postings: DataFrame, skill_lists: DataFrame, summaries: DataFra
     known = postings.select("job_link").where(F.col("job_link").isNotNull()).distinct()
     out = []
     for name, df in [("job_skill_lists", skill_lists), ("job_summaries", summaries)]:
-        orphans = df.select("job_link").join(known, "job_link", "left_anti")
-        out.append(orphans.groupBy("job_link").agg(F.count("*").alias("rows"))
+        counts = df.groupBy("job_link").agg(F.count("*").alias("rows"))
+        out.append(counts.join(known, "job_link", "left_anti")
                    .select(F.lit(name).alias("table_name"), "job_link", "rows"))
     return reduce(DataFrame.unionByName, out)
 
@@ -102,13 +105,15 @@ def wide_table_profile(wide: DataFrame, cells: DataFrame | None = None) -> DataF
 
     The table is unpivoted to ``(column_name, value)`` and counted per value
     first, so each column's distinct values are found by a partial aggregate.
+    Values of 64 or more characters are counted by their digest, which has 64.
     ``cells`` may supply weighted ``(column_name, value, w)`` cells directly
     (see :func:`hirescope.plans.weighted.wide_column_values`).
     """
     if cells is None:
         cells = (wide.select(*[F.col(c).cast("string") for c in WIDE_COLUMNS])
                  .unpivot([], WIDE_COLUMNS, "column_name", "value").withColumn("w", F.lit(1)))
-    per_value = cells.groupBy("column_name", "value").agg(F.sum("w").alias("n"))
+    value = F.when(F.char_length("value") < 64, F.col("value")).otherwise(F.sha2("value", 256))
+    per_value = cells.groupBy("column_name", value.alias("value")).agg(F.sum("w").alias("n"))
     return per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).cast("long").alias("empty_count"),

@@ -50,6 +50,13 @@ def test_title_counts_sum_to_search(spark):
     assert_same_rows(summed.collect(), direct.collect())
 
 
+def test_vocabulary_of_a_long_list(spark):
+    # A made-up list of 20,000 tokens, each of them twice.
+    rows = spark.createDataFrame([("a", ",".join(f"s{i % 10_000}" for i in range(20_000)))], "job_link string, job_skills string")
+    got = p.raw_skill_vocabulary(rows)
+    assert got.count() == got.where("occurrences = 2 and lists = 1").count() == 10_000
+
+
 def test_vocabulary_on_made_rows(spark):
     lists = spark.createDataFrame(
         [("a", "SQL,SQL, SQL,"), ("b", "SQL"), ("b", "SQL"), ("c", None), (None, ",")], "job_link string, job_skills string")
