@@ -119,6 +119,12 @@ ASIDE_NAMES = set("ad ads advert advertisement advertising banner sponsor sponso
 _NAME = re.compile(r"[a-z]+")
 
 
+@lru_cache(maxsize=4096)
+def _names_aside(value: str) -> bool:
+    """Whether a class, id or role has one of ``ASIDE_NAMES``; most values recur on many pages."""
+    return not ASIDE_NAMES.isdisjoint(_NAME.findall(value.lower()))
+
+
 class _Blocks(HTMLParser):
     """Collects [text parts, link characters, article state, marked as aside] for every block of a page."""
 
@@ -131,6 +137,10 @@ class _Blocks(HTMLParser):
         self.text: list[str] = []
         self.linked: list[str] = []
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed, so none are counted."""
+        return j
+
     def cut(self) -> None:
         if self.text:
             words = "".join(self.text).split()
@@ -152,8 +162,8 @@ class _Blocks(HTMLParser):
             self.links = 0
             if tag in VOID or tag == "p":
                 return
-            names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in _NAME.findall(value.lower())}
-            aside = tag in ASIDE or tag == "header" and not self.article or tag not in ("html", "body", *ARTICLE) and bool(names & ASIDE_NAMES)
+            aside = tag in ASIDE or tag == "header" and not self.article or tag not in ("html", "body", *ARTICLE) and any(
+                _names_aside(value) for key, value in attrs if key in ("class", "id", "role") and value)
             self.open.append((tag, tag in ARTICLE, aside))
             self.article += tag in ARTICLE
             self.aside += aside
@@ -185,13 +195,18 @@ class _Blocks(HTMLParser):
                 self.linked.append(data)
 
 
-def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
-    """Texts of a page's blocks and their features, as in ``LABELLED_BLOCKS`` without the label."""
+def page_blocks(html: str) -> list[list]:
+    """The blocks of a page: text, words, linked words, whether inside the article, whether marked as aside."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.cut()
-    blocks = parser.blocks
+    return parser.blocks
+
+
+def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
+    """Texts of a page's blocks and their features, as in ``LABELLED_BLOCKS`` without the label."""
+    blocks = page_blocks(html)
     if not blocks:
         return [], np.empty((0, 8))
     own = np.array([(n, min(linked / n, 1.0)) for _, n, linked, _, _ in blocks])

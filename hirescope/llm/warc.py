@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hirescope.llm.maintext import text_blocks
+from hirescope.llm.maintext import page_blocks
 
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 SCHEMA = "record_id string, record_type string, refers_to string, target_uri string, payload_digest string, n_bytes long, record binary"
@@ -80,7 +80,7 @@ def derive(record: bytes) -> list[tuple]:
     status, http, body = split_headers(block)
     refers_to, uri = source.get("warc-record-id", ""), source.get("warc-target-uri", "")
     payload = source.get("warc-payload-digest") or digest(body)
-    text = "\n".join(text_blocks(page_of(http, body))[0]).encode()
+    text = "\n".join(block[0] for block in page_blocks(page_of(http, body))).encode()
     fields = [("source-block-digest", source.get("warc-block-digest") or digest(block)), ("source-payload-digest", payload),
               ("source-status", status), *((f"source-header-{k.lower()}", v) for k, v in http), ("text-digest", digest(text))]
     rows = []
