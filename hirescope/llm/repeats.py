@@ -5,7 +5,8 @@ windows have equal anchors at equal places.  Windows of one anchor are neighbour
 Anchors that occur once need no more work, and of equal fragments all but the first are repeats.  Where an
 anchor stands in different fragments, their texts go into a suffix array, and windows that are neighbours in
 it and equal are repeats of the earliest one.  Only these fragments are sorted, each with its anchor as a
-single symbol, and tasks hold a bounded number of anchors.
+single symbol.  An anchor with more fragments than one suffix array holds is crowded: tasks compare what they
+have of it in parts, and the windows still new are then dealt by a hash of their own, so that equal ones meet.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from hirescope.llm import bytetext
@@ -25,8 +27,12 @@ from hirescope.session import materialize
 WINDOW, ANCHOR = 100, 60
 # Text bytes whose fragments a task holds at a time, and symbols per suffix array.
 RANGE_BYTES, ARRAY_SYMBOLS = 8 << 20, 6_000
+# Fragments of crowded anchors that a task compares at a time, and bytes of a window beside its anchor.
+CROWD, BESIDE = 20_000, WINDOW - ANCHOR
 FRAGMENT = np.dtype([("gram", "<u8"), ("content", "<u8"), ("doc_id", "<i8"), ("row_id", "<i8"), ("start", "<i4"), ("windows", "<i2"), ("ahead", "<i2")])
-SPANS = "row_id long, start int, windows int, ahead int, gram long"
+SPANS = "row_id long, start int, windows int, ahead int, gram long, crowded boolean"
+AROUND = "key long, gram long, place long, row_id long, start int, windows int, ahead int, around binary"
+COLUMNS = [c.split()[0] for c in AROUND.split(", ")]
 
 
 def window_fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +82,13 @@ def first_fragments(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return found, first, later
 
 
-def _spans(found: np.ndarray, gram: np.ndarray | None = None) -> pa.RecordBatch:
+def _spans(found: np.ndarray, gram: np.ndarray | None = None, crowded: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows of ``SPANS``; without ``gram``, windows that are repeats for certain."""
     grams = pa.nulls(len(found), pa.int64()) if gram is None else pa.array(gram.view(np.int64))
+    crowds = pa.nulls(len(found), pa.bool_()) if crowded is None else pa.array(crowded)
     return pa.RecordBatch.from_arrays(
         [pa.array(found["row_id"]), pa.array(found["start"]), pa.array(found["windows"].astype(np.int32)),
-         pa.array(found["ahead"].astype(np.int32)), grams], ["row_id", "start", "windows", "ahead", "gram"])
+         pa.array(found["ahead"].astype(np.int32)), grams, crowds], ["row_id", "start", "windows", "ahead", "gram", "crowded"])
 
 
 def _collect_fragments(docs: DataFrame, ranges: int) -> DataFrame:
@@ -138,11 +145,14 @@ def _settle_range(table: pa.Table) -> pa.Table:
     open_ = open_[np.argsort(open_["gram"], kind="stable")]
     same = open_["gram"][1:] == open_["gram"][:-1]
     open_ = open_[np.r_[False, same] | np.r_[same, False]]
-    return pa.Table.from_batches([*repeated, _spans(found[later]), _spans(open_, open_["gram"])])
+    _, anchor = np.unique(open_["gram"], return_inverse=True)
+    crowded = np.bincount(anchor, open_["windows"] + BESIDE + 1.0)[anchor] > ARRAY_SYMBOLS
+    return pa.Table.from_batches([*repeated, _spans(found[later]), _spans(open_, open_["gram"], crowded)])
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around the anchor of every open fragment."""
+    """The bytes around the anchor of every open fragment; those of crowded anchors are compared and cut into windows."""
+    crowd: list[pa.Table] = []
     for batch in batches:
         data, offsets = bytetext.text_bytes(batch.column("text"))
         lists = batch.column("open")
@@ -153,10 +163,67 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         behind = begin + ahead + ANCHOR
         raw = data.tobytes()
         texts = [raw[a:b] + raw[c:d] for a, b, c, d in zip(begin.tolist(), (begin + ahead).tolist(), behind.tolist(), (begin + windows - 1 + WINDOW).tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [flat.field("gram"), pa.array(_order_of(batch.column("doc_id"))[rows]), batch.column("row_id").take(pa.array(rows)),
-             flat.field("start"), flat.field("windows"), flat.field("ahead"), pa.array(texts, pa.binary())],
-            ["gram", "place", "row_id", "start", "windows", "ahead", "around"])
+        found = pa.table(
+            [flat.field("gram"), flat.field("gram"), pa.array(_order_of(batch.column("doc_id"))[rows]), batch.column("row_id").take(pa.array(rows)),
+             flat.field("start"), flat.field("windows"), flat.field("ahead"), pa.array(texts, pa.binary())], COLUMNS)
+        crowded = flat.field("crowded")
+        yield from found.filter(pc.invert(crowded)).to_batches()
+        crowd.append(found.filter(crowded))
+        if sum(t.num_rows for t in crowd) >= CROWD:
+            yield from _part_crowd(pa.concat_tables(crowd))
+            crowd = []
+    if crowd:
+        yield from _part_crowd(pa.concat_tables(crowd))
+
+
+def _in_order(rows: pa.Table) -> pa.Table:
+    """Fragments by key and place, each once: a repeated row brings its fragments again."""
+    key, place, row_id, start = (rows[c].to_numpy() for c in ("key", "place", "row_id", "start"))
+    order = np.lexsort((start, row_id, place, key))
+    again = np.zeros(len(order), bool)
+    again[1:] = (key[order][1:] == key[order][:-1]) & (row_id[order][1:] == row_id[order][:-1]) & (start[order][1:] == start[order][:-1])
+    return rows.take(pa.array(order[~again]))
+
+
+def _part_crowd(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Windows of some fragments that none of the others has earlier, and the repeats without their bytes."""
+    for first in range(0, rows.num_rows, 2 * CROWD):
+        some = _in_order(rows.slice(first, 2 * CROWD))
+        size = np.cumsum(some["windows"].to_numpy() + BESIDE + 1)
+        parts = some.set_column(0, "key", pa.array(size // max(ARRAY_SYMBOLS - 2 * BESIDE - 2, 1)))
+        repeated = find_repeats(parts)
+        single = _in_order(_single_windows(some, ~repeated))
+        again = find_repeats(single)
+        for found in (_repeated_runs(some, repeated), _repeated_runs(single, again)):
+            row_id, n = pa.array(found["row_id"]), len(found)
+            yield pa.RecordBatch.from_arrays(
+                [row_id, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), row_id, pa.array(found["start"]),
+                 pa.array(found["windows"].astype(np.int32)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], COLUMNS)
+        yield from single.filter(pa.array(~again)).combine_chunks().to_batches(max_chunksize=50_000)
+
+
+def _single_windows(rows: pa.Table, chosen: np.ndarray) -> pa.Table:
+    """The chosen windows as fragments of their own, with a hash of their bytes as key."""
+    around = rows["around"].cast(pa.large_binary()).combine_chunks()
+    if isinstance(around, pa.ChunkedArray):
+        around = pa.concat_arrays(around.chunks) if around.num_chunks else pa.array([], pa.large_binary())
+    windows = rows["windows"].to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(windows)), windows)[chosen]
+    inner = spread(np.zeros(len(windows), np.int64), windows)[chosen]
+    if not len(owner):
+        return rows.slice(0, 0)
+    offsets = np.frombuffer(around.buffers()[1], np.int64)[around.offset:]
+    data = np.frombuffer(around.buffers()[2], np.uint8)
+    texts = np.lib.stride_tricks.sliding_window_view(data, BESIDE)[offsets[owner] + inner]
+    gram, ahead = rows["gram"].to_numpy()[owner], rows["ahead"].to_numpy()[owner] - inner.astype(np.int32)
+    key = bytetext.mix(gram.view(np.uint64) + ahead.astype(np.uint64))
+    for part in texts.view(np.uint64).T:
+        key = bytetext.mix(key * np.uint64(0x9E3779B97F4A7C15) + part)
+    ends = np.arange(0, len(owner) * BESIDE + 1, BESIDE, dtype=np.int32)
+    return pa.table(
+        [pa.array(key.view(np.int64)), pa.array(gram), pa.array(rows["place"].to_numpy()[owner]), pa.array(rows["row_id"].to_numpy()[owner]),
+         pa.array(rows["start"].to_numpy()[owner] + inner.astype(np.int32)), pa.array(np.ones(len(owner), np.int32)), pa.array(ahead),
+         pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(texts)])], COLUMNS)
 
 
 def repeated_windows(gram: np.ndarray, windows: np.ndarray, ahead: np.ndarray, around: list[bytes]) -> np.ndarray:
@@ -191,33 +258,65 @@ def repeated_windows(gram: np.ndarray, windows: np.ndarray, ahead: np.ndarray, a
     return out
 
 
+def find_repeats(rows: pa.Table) -> np.ndarray:
+    """Whether each window of ``rows``, in order of key and place, repeats an earlier one with the same key.
+
+    A suffix array holds a few keys.  Only single windows have keys that are too many for one: they are taken
+    in parts, each with the windows that were new in the parts before it.
+    """
+    key, gram, windows, ahead = (rows[c].to_numpy() for c in ("key", "gram", "windows", "ahead"))
+    out, begin = np.zeros(windows.sum(), bool), np.cumsum(windows, dtype=np.int64) - windows
+    same = key[1:] == key[:-1]
+    rest = np.flatnonzero(np.r_[False, same] | np.r_[same, False]) if len(key) else np.empty(0, np.int64)
+    around = rows["around"].take(pa.array(rest)).to_pylist()
+    ends = np.flatnonzero(np.r_[key[rest][1:] != key[rest][:-1], True]) + 1
+    size = np.r_[0, np.cumsum(windows[rest] + BESIDE + 1)]
+
+    def compare(some: np.ndarray) -> np.ndarray:
+        at = rest[some]
+        repeated = repeated_windows(gram[at], windows[at], ahead[at], [around[i] for i in some.tolist()])
+        out[spread(begin[at], windows[at].astype(np.int64))] = repeated
+        return repeated
+
+    a = 0
+    while a < len(rest):
+        fit = np.searchsorted(size, size[a] + ARRAY_SYMBOLS, "right") - 1
+        k = np.searchsorted(ends, fit, "right") - 1
+        if k >= 0 and ends[k] > a:
+            compare(np.arange(a, ends[k]))
+            a = ends[k]
+            continue
+        end, new = ends[np.searchsorted(ends, a, "right")], np.empty(0, np.int64)
+        while a < end:
+            b = min(end, a + max(ARRAY_SYMBOLS // (BESIDE + 2) - len(new), 1))
+            some = np.r_[new, np.arange(a, b)]
+            new, a = some[~compare(some)], b
+    return out
+
+
+def _repeated_runs(rows: pa.Table, repeated: np.ndarray) -> np.ndarray:
+    """The repeated windows of some fragments, neighbours as one."""
+    row_id, start, windows = (rows[c].to_numpy() for c in ("row_id", "start", "windows"))
+    owner = np.repeat(np.arange(len(windows)), windows)
+    inner = spread(np.zeros(len(windows), np.int64), windows.astype(np.int64))
+    joined = repeated[1:] & repeated[:-1] & (owner[1:] == owner[:-1])
+    first, last = repeated.copy(), repeated.copy()
+    first[1:] &= ~joined
+    last[:-1] &= ~joined
+    first, last = np.flatnonzero(first), np.flatnonzero(last)
+    found = np.zeros(len(first), FRAGMENT)
+    found["row_id"], found["start"], found["windows"] = row_id[owner[first]], start[owner[first]] + inner[first], last - first + 1
+    return found
+
+
 def _settle_arrays(table: pa.Table) -> pa.Table:
-    """Repeated windows of a range's open fragments, by one suffix array for every few anchors."""
-    gram, doc_id, row_id, start = (table[c].to_numpy() for c in ("gram", "place", "row_id", "start"))
-    order = np.lexsort((start, row_id, doc_id, gram))
-    # A repeated row brings its fragments again.
-    again = (gram[order][1:] == gram[order][:-1]) & (row_id[order][1:] == row_id[order][:-1]) & (start[order][1:] == start[order][:-1])
-    order = order[~np.r_[False, again]]
-    gram, row_id, start = gram[order], row_id[order], start[order]
-    windows, ahead = table["windows"].to_numpy()[order], table["ahead"].to_numpy()[order]
-    around = table["around"].to_pylist()
-    around = [around[i] for i in order]
-    ends = np.flatnonzero(np.r_[gram[1:] != gram[:-1], True]) + 1
-    size = np.cumsum(windows + WINDOW - ANCHOR + 1)
-    out, a = [], 0
-    while a < len(gram):
-        fit = ends[(ends > a) & (size[ends - 1] - (size[a - 1] if a else 0) <= ARRAY_SYMBOLS)]
-        b = fit[-1] if len(fit) else ends[ends > a][0]
-        repeated = repeated_windows(gram[a:b], windows[a:b], ahead[a:b], around[a:b])
-        owner = np.repeat(np.arange(a, b), windows[a:b])
-        inner = spread(np.zeros(b - a, np.int64), windows[a:b].astype(np.int64))
-        joined = repeated[1:] & repeated[:-1] & (owner[1:] == owner[:-1])
-        first, last = np.flatnonzero(repeated & ~np.r_[False, joined]), np.flatnonzero(repeated & ~np.r_[joined, False])
-        found = np.zeros(len(first), FRAGMENT)
-        found["row_id"], found["start"], found["windows"] = row_id[owner[first]], start[owner[first]] + inner[first], last - first + 1
-        out.append(_spans(found))
-        a = b
-    return pa.Table.from_batches(out)
+    """Repeated windows among the open fragments of some keys, with those already found."""
+    known = table.filter(pc.is_null(table["around"]))
+    done = np.zeros(known.num_rows, FRAGMENT)
+    for c in ("row_id", "start", "windows"):
+        done[c] = known[c].to_numpy()
+    rows = _in_order(table.filter(pc.is_valid(table["around"])))
+    return pa.Table.from_batches([_spans(done), _spans(_repeated_runs(rows, find_repeats(rows)))])
 
 
 def _order_of(doc_ids: pa.Array) -> np.ndarray:
@@ -234,11 +333,11 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     fragments = _collect_fragments(rows, size // RANGE_BYTES + 1)
     settled = materialize(fragments.groupBy("range").applyInArrow(_settle_range, SPANS), "repeat-ranges")
     unsettled = settled.where("gram is not null")
-    arrays = unsettled.count() * (WINDOW - ANCHOR + 22) // (100 * ARRAY_SYMBOLS) + 1
-    listed = unsettled.groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "ahead", "gram")).alias("open"))
-    around = (rows.join(listed, "row_id").select("doc_id", "row_id", "text", "open")
-              .mapInArrow(_cut_fragments, "gram long, place long, row_id long, start int, windows int, ahead int, around binary"))
-    sorted_ = around.groupBy(F.pmod(F.xxhash64("gram"), F.lit(arrays)).alias("array")).applyInArrow(_settle_arrays, SPANS)
+    pieces = unsettled.agg(F.sum(F.when(F.col("crowded"), F.col("windows")).otherwise(1))).first()[0] or 0
+    arrays = pieces * (BESIDE + 22) // (100 * ARRAY_SYMBOLS) + 1
+    listed = unsettled.groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "ahead", "gram", "crowded")).alias("open"))
+    around = rows.join(listed, "row_id").select("doc_id", "row_id", "text", "open").mapInArrow(_cut_fragments, AROUND)
+    sorted_ = around.groupBy(F.pmod(F.xxhash64("key"), F.lit(arrays)).alias("array")).applyInArrow(_settle_arrays, SPANS)
     every = settled.where("gram is null").unionByName(sorted_)
     return every.groupBy("row_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
