@@ -57,3 +57,12 @@ def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).collect() == []
     got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
     assert got == {(None, 4, False), (None, None, True), (4, 4, True)}
+
+
+def test_repeated_rows_beside_a_near_copy(spark):
+    # Made-up texts: two rows with equal shingles, three times each, and a near copy of them.
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join(words[:-1] + ["other"])
+    rows = [(5, text), (6, text.upper())] * 3 + [(4, near)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(4, 4)] + [(5, 4)] * 3 + [(6, 4)] * 3
