@@ -67,6 +67,10 @@ LABELLED_BLOCKS = """
 5 0.0 45 0.0 50 0.0 0 0 1
 20 0.0 80 0.0 30 0.0 0 0 1
 200 0.2 12 0.0 6 0.5 0 0 1
+40 0.0 0 0.0 45 0.0 0 0 1
+70 0.0 0 0.0 0 0.0 0 0 1
+250 0.0 0 0.0 3 1.0 0 0 1
+30 0.0 1 1.0 40 0.0 0 0 1
 150 0.0 40 0.0 30 0.0 -1 1 0
 70 0.0 9 0.0 90 0.0 -1 1 0
 20 0.0 1 1.0 15 0.0 -1 1 0
@@ -116,23 +120,34 @@ ASIDE_NAMES = set("ad ads advert advertisement advertising banner sponsor sponso
                   "consent notice gdpr popup modal overlay newsletter subscribe signup login comment comments disqus respond "
                   "reply replies share sharing social related recommended menu nav navbar navigation breadcrumb breadcrumbs "
                   "footer masthead pagination pager toolbar widget complementary contentinfo search copyright".split())
+# Before or behind such a word, these tell how a page is laid out: "has-sidebar", "share-enabled".
+LAYOUT_BEFORE, LAYOUT_BEHIND = {"has", "no", "with", "without", "layout"}, {"enabled", "disabled", "layout"}
 _NAME = re.compile(r"[a-z]+")
 
 
 @lru_cache(maxsize=4096)
 def _names_aside(value: str) -> bool:
-    """Whether a class, id or role has one of ``ASIDE_NAMES``; most values recur on many pages."""
-    return not ASIDE_NAMES.isdisjoint(_NAME.findall(value.lower()))
+    """Whether a class, id or role has one of ``ASIDE_NAMES`` that is no layout's; most values recur on many pages."""
+    for name in value.lower().split():
+        words = _NAME.findall(name)
+        if any(word in ASIDE_NAMES and LAYOUT_BEFORE.isdisjoint(words[:i]) and LAYOUT_BEHIND.isdisjoint(words[i + 1:])
+               for i, word in enumerate(words)):
+            return True
+    return False
 
 
 class _Blocks(HTMLParser):
-    """Collects [text parts, link characters, article state, marked as aside] for every block of a page."""
+    """Collects [text, words, linked words, inside an article, marked as aside, article marked from outside] for every block.
+
+    The aside mark starts afresh in <main> and <article>, as a wrapper's name may mean a part beside them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, bool, bool]] = []
-        self.article = self.aside = self.links = 0
+        # Open elements, each with the three marks as they were before it.
+        self.open: list[tuple[str, int, int, int]] = []
+        self.article = self.aside = self.around = self.links = 0
         self.hidden = ""
         self.text: list[str] = []
         self.linked: list[str] = []
@@ -145,7 +160,7 @@ class _Blocks(HTMLParser):
         if self.text:
             words = "".join(self.text).split()
             if words:
-                self.blocks.append([" ".join(words), len(words), len(" ".join(self.linked).split()), self.article > 0, self.aside > 0])
+                self.blocks.append([" ".join(words), len(words), len(" ".join(self.linked).split()), self.article > 0, self.aside > 0, self.around > 0])
             self.text, self.linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -164,8 +179,11 @@ class _Blocks(HTMLParser):
                 return
             aside = tag in ASIDE or tag == "header" and not self.article or tag not in ("html", "body", *ARTICLE) and any(
                 _names_aside(value) for key, value in attrs if key in ("class", "id", "role") and value)
-            self.open.append((tag, tag in ARTICLE, aside))
-            self.article += tag in ARTICLE
+            self.open.append((tag, self.article, self.aside, self.around))
+            if tag in ARTICLE:
+                self.article += 1
+                self.around = self.around + self.aside if tag == "article" else 0
+                self.aside = 0
             self.aside += aside
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -180,11 +198,9 @@ class _Blocks(HTMLParser):
             self.links = 0
         elif tag not in INLINE:
             self.cut()
-            if any(tag == name for name, _, _ in self.open):
+            if any(tag == name for name, *_ in self.open):
                 while True:
-                    name, article, aside = self.open.pop()
-                    self.article -= article
-                    self.aside -= aside
+                    name, self.article, self.aside, self.around = self.open.pop()
                     if name == tag:
                         break
 
@@ -196,12 +212,17 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str) -> list[list]:
-    """The blocks of a page: text, words, linked words, whether inside the article, whether marked as aside."""
+    """The blocks of a page: text, words, linked words, whether inside the article, whether marked as aside.
+
+    Marks around an article count only beside an article without any: so comments and teasers stay aside, but
+    not the only article of a page.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.cut()
-    return parser.blocks
+    free = any(article and not aside and not around for *_, article, aside, around in parser.blocks)
+    return [[*block, aside or around and free] for *block, aside, around in parser.blocks]
 
 
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -109,6 +110,27 @@ def test_main_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "share-enabled", "content sidebar"])
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_main_text_in_named_wrappers(name, tag):
+    # A made-up page whose wrapper is named after parts beside the article.
+    body = "word " * 40 + "end."
+    page = f"<div class='{name}'><nav><a>Home</a></nav><{tag}><h1>Title</h1><p>{body}</p><div class=share>{body}</div></{tag}></div>"
+    assert maintext.main_text(page) == "Title " + body
+
+
+def test_main_text_leaves_out_articles_of_comments():
+    # Made-up pages, like the next ones.
+    body = "word " * 40 + "end."
+    page = f"<div class='layout has-sidebar'><article>{body}</article></div><div id=comments><article>{body}</article></div>"
+    assert maintext.main_text(page) == body
+
+
+def test_main_text_in_layout_without_article():
+    body = "word " * 40 + "end."
+    assert maintext.main_text(f"<div class='layout has-sidebar'><div>{body}</div><div class=sidebar>{body}</div></div>") == body
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 50), None if i % 9 == 0 else f"s{i * i % 7}") for i in range(3000)] + [(7, None, "s0")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("clash"))
