@@ -3,23 +3,27 @@
 * ``job_level_classifier``: logistic regression on hashed TF-IDF of title and
   summary words, trained on postings whose level is known, predicting the
   level of postings where it is missing.
-* ``skill_embeddings``: Word2Vec over skill lists, so skills listed together
-  get nearby vectors.
+* ``skill_embeddings``: random projection of how often skills are listed
+  together, so skills of the same lists get nearby vectors.
 * ``summary_topics``: LDA topics of advert summaries, with each posting's
   topic mixture.
 * ``skill_tagger``: skills for postings without a list, learned from how
   often a skill named in a summary is also listed for that posting.
 
-Training and scoring are distributed Spark ML jobs; features use hashing or
-bounded vocabularies, so model size does not grow with the data.
+Training and scoring are distributed Spark jobs; features are hashed, so no
+word is left out and model size does not grow with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +34,18 @@ from hirescope.operators.versions import latest_versions
 LEVELS = ["Associate", "Mid senior"]
 
 
+def link_texts(summaries: DataFrame) -> DataFrame:
+    """``(job_link, text)``: all distinct summaries of each link, in order of their text."""
+    return (summaries.where(F.col("job_link").isNotNull() & F.col("job_summary").isNotNull())
+            .groupBy("job_link").agg(F.array_join(F.sort_array(F.collect_set("job_summary")), " ").alias("text")))
+
+
 def posting_texts(postings: DataFrame, summaries: DataFrame) -> DataFrame:
-    """``(job_link, job_title, job_level, text)``: newest posting version with one summary."""
+    """``(job_link, job_title, job_level, text)``: newest posting version with its summaries."""
     latest = latest_versions(postings).select("job_link", "job_title", "job_level")
-    text = (summaries.where(F.col("job_link").isNotNull() & F.col("job_summary").isNotNull())
-            .groupBy("job_link").agg(F.max("job_summary").alias("job_summary")))
-    return latest.join(text, "job_link", "left").select(
+    return latest.join(link_texts(summaries), "job_link", "left").select(
         "job_link", "job_title", "job_level",
-        F.concat_ws(" ", F.coalesce("job_title", F.lit("")), F.coalesce("job_summary", F.lit(""))).alias("text"))
+        F.concat_ws(" ", F.coalesce("job_title", F.lit("")), F.coalesce("text", F.lit(""))).alias("text"))
 
 
 def level_pipeline(num_features: int = 1 << 16) -> Pipeline:
@@ -73,55 +81,85 @@ def job_level_classifier(postings: DataFrame, summaries: DataFrame) -> DataFrame
                          F.when(known, F.col("job_level")).otherwise(predicted).alias("filled_level"))
 
 
-def skill_embeddings(skill_lists: DataFrame, size: int = 32, min_count: int = 2, seed: int = 5) -> DataFrame:
-    """``(skill, vector)``: a learned vector per raw skill token.
+def skill_embeddings(skill_lists: DataFrame, size: int = 32, seed: int = 5) -> DataFrame:
+    """``(skill, vector)``: a vector of length 1 for every raw skill token.
 
-    Each list is one sentence of raw tokens (empty tokens dropped); the
-    window spans whole lists, so any two skills listed together are context
-    for each other.
+    Every skill has a random direction of ``size`` signs, taken from its hash.  A
+    skill's vector is the sum of the directions of all skills in its lists, itself
+    included, so it stands for the counts of how often they are listed together.
+    A list is summed once, whatever its length.
     """
-    sentences = (skill_lists.where(F.col("job_skills").isNotNull())
-                 .select(F.filter(skill_tokens("job_skills"), lambda t: t != "").alias("skills"))
-                 .where(F.size("skills") > 1))
-    model = Word2Vec(inputCol="skills", outputCol="v", vectorSize=size, minCount=min_count, windowSize=20,
-                     maxIter=5, seed=seed, numPartitions=4).fit(sentences)
-    return model.getVectors().select(F.col("word").alias("skill"), vector_to_array("vector").alias("vector"))
-
-
-def summary_topics(summaries: DataFrame, k: int = 8, vocab: int = 2000, seed: int = 3, max_iter: int = 10):
+    tokens = F.array_distinct(F.filter(skill_tokens("job_skills"), lambda t: t != ""))
+    hashes = F.transform("skills", lambda t: F.array(*[F.xxhash64(t, F.lit(seed + k)) for k in range(-(-size // 64))]))
+    lists = (skill_lists.where(F.col("job_skills").isNotNull()).select(tokens.alias("skills"))
+             .where(F.size("skills") > 0).select("skills", F.flatten(hashes).alias("hashes")))
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            skills = batch.column("skills")
+            length = np.diff(skills.offsets.to_numpy())
+            names = skills.flatten().dictionary_encode()
+            bits = np.unpackbits(batch.column("hashes").flatten().to_numpy().view(np.uint8).reshape(len(names), -1), axis=1)
+            total = np.add.reduceat(bits[:, :size] * 2.0 - 1, np.cumsum(length) - length)
+            name, of = names.indices.to_numpy(), np.repeat(np.arange(len(length)), length)
+            order = np.argsort(name, kind="stable")
+            first = np.flatnonzero(np.r_[True, np.diff(name[order]) != 0])
+            vectors = np.add.reduceat(total[of[order]], first)
+            ends = np.arange(0, vectors.size + 1, size, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [names.dictionary.take(pa.array(name[order][first])), pa.ListArray.from_arrays(ends, pa.array(vectors.reshape(-1)))], ["skill", "part"])
+
+    sums = (lists.mapInArrow(project, "skill string, part array<double>").groupBy("skill")
+            .agg(F.array(*[F.sum(F.col("part")[i]) for i in range(size)]).alias("sums")))
+    norm = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda a, x: a + x * x))
+    return sums.withColumn("norm", norm).select(
+        "skill", F.transform("sums", lambda x: F.when(F.col("norm") > 0, x / F.col("norm")).otherwise(0.0)).alias("vector"))
+
+
+def summary_topics(summaries: DataFrame, k: int = 8, num_features: int = 1 << 18, seed: int = 3, max_iter: int = 10):
     """``(job_link, topic, topic_weight, mixture)``: each posting's topic mixture.
 
     ``topic`` is the posting's strongest topic.  The topics themselves are
     returned by :func:`topic_terms` from the same fitted model.
     """
-    model, docs = fit_topics(summaries, k, vocab, seed, max_iter)
+    model, docs = fit_topics(summaries, k, num_features, seed, max_iter)
     mixed = model.transform(docs).select("job_link", vector_to_array("topicDistribution").alias("mixture"))
     best = F.array_max(F.transform("mixture", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     return mixed.select("job_link", best["i"].cast("int").alias("topic"), best["w"].alias("topic_weight"),
                         "mixture")
 
 
-def fit_topics(summaries: DataFrame, k: int = 8, vocab: int = 2000, seed: int = 3, max_iter: int = 10):
-    docs = (summaries.where(F.col("job_link").isNotNull() & F.col("job_summary").isNotNull())
-            .groupBy("job_link").agg(F.max("job_summary").alias("text")))
-    model = Pipeline(stages=[
+def fit_topics(summaries: DataFrame, k: int = 8, num_features: int = 1 << 18, seed: int = 3, max_iter: int = 10):
+    """The fitted pipeline and its texts.
+
+    Every word counts.  LDA gives each hashed feature some weight beforehand, which would outweigh the words
+    of a small corpus, so there are about eight features a word and ``num_features`` at most.
+    """
+    docs = link_texts(summaries)
+    split = PipelineModel([
         RegexTokenizer(inputCol="text", outputCol="raw", pattern=r"[^\p{L}]+", toLowercase=True, minTokenLength=3),
         StopWordsRemover(inputCol="raw", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=3.0),
+    ])
+    words = split.transform(docs).select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    model = Pipeline(stages=[
+        *split.stages,
+        HashingTF(inputCol="words", outputCol="features", numFeatures=min(num_features, 1 << (8 * words).bit_length())),
         LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features"),
     ]).fit(docs)
     return model, docs
 
 
-def topic_terms(model, terms: int = 10) -> DataFrame:
-    """``(topic, term, weight)``: the leading words of each fitted topic."""
-    vocabulary = model.stages[2].vocabulary
-    described = model.stages[3].describeTopics(terms)
-    spark = described.sparkSession
-    words = spark.createDataFrame([(i, w) for i, w in enumerate(vocabulary)], "idx int, term string")
-    return (described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("p", "z"))
+def topic_terms(model, docs: DataFrame, terms: int = 10) -> DataFrame:
+    """``(topic, term, weight)``: the leading words of each fitted topic; of words with one hash, the most frequent."""
+    place = F.udf(lambda v: int(v.indices[0]), "int")
+    words = PipelineModel(model.stages[:2]).transform(docs).select(F.explode("words").alias("term")).groupBy("term").count()
+    placed = model.stages[2].transform(words.withColumn("words", F.array("term"))).select(place("features").alias("idx"), "term", "count")
+    named = placed.groupBy("idx").agg(F.max_by("term", F.struct("count", "term")).alias("term"))
+    return (model.stages[3].describeTopics(terms).select("topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("z"))
             .select("topic", F.col("z.termIndices").alias("idx"), F.col("z.termWeights").alias("weight"))
-            .join(words, "idx").select("topic", "term", "weight"))
+            .join(named, "idx").select("topic", "term", "weight"))
 
 
 def plain_phrase(text) -> F.Column:
@@ -130,13 +168,13 @@ def plain_phrase(text) -> F.Column:
     return F.trim(F.regexp_replace(F.regexp_replace(kept, r"[./]+(?=\s|$)", " "), r"\s+", " "))
 
 
-def summary_ngrams(texts: DataFrame, longest: int = 3) -> DataFrame:
-    """``(job_link, phrase)``: distinct 1..``longest``-word phrases of each text, normalized."""
+def summary_ngrams(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``(job_link, phrase)``: distinct phrases of each text with one of ``lengths`` in words, normalized."""
     words = F.filter(F.split(plain_phrase("text"), " "), lambda w: w != "")
     grams = F.flatten(F.array(*[
         F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - n + 1, F.lit(1))),
                     (lambda n: lambda i: F.array_join(F.slice("w", i, n), " "))(n))
-        for n in range(1, longest + 1)]))
+        for n in lengths]))
     return (texts.select("job_link", words.alias("w")).where(F.size("w") > 0)
             .select("job_link", F.explode(F.array_distinct(grams)).alias("phrase")).dropDuplicates())
 
@@ -146,7 +184,7 @@ def skill_tagger(postings: DataFrame, skill_lists: DataFrame, summaries: DataFra
     """``(job_link, skill, confidence)``: predicted skills of postings without a list.
 
     A skill is a normalized token (trimmed, lower-cased).  A summary
-    mentions a skill when one of its 1-3 word phrases equals it, both without marks (an
+    mentions a skill when one of its phrases equals it, both without marks (an
     equi-join, never a scan of every skill over every text).  On postings
     with a list, ``confidence`` is the share of mentions that are also
     listed; postings without a list get every mentioned skill whose
@@ -161,7 +199,9 @@ def skill_tagger(postings: DataFrame, skill_lists: DataFrame, summaries: DataFra
     vocabulary = listed.groupBy("skill").agg(F.count("*").alias("lists")).where(F.col("lists") >= min_support)
     texts = (summaries.where(F.col("job_link").isNotNull() & F.col("job_summary").isNotNull())
              .join(links, "job_link").select("job_link", F.col("job_summary").alias("text")))
-    mentions = (summary_ngrams(texts).join(vocabulary.select(plain_phrase("skill").alias("phrase"), "skill"), "phrase")
+    phrases = vocabulary.select(plain_phrase("skill").alias("phrase"), "skill").where(F.col("phrase") != "")
+    lengths = sorted(r.n for r in phrases.select(F.size(F.split("phrase", " ")).alias("n")).distinct().collect())
+    mentions = (summary_ngrams(texts, lengths or [1]).join(phrases, "phrase")
                 .select("job_link", "skill"))
     train = mentions.join(has_list, "job_link")
     rates = (train.join(listed.withColumn("hit", F.lit(1)), ["job_link", "skill"], "left")

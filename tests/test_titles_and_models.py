@@ -101,3 +101,29 @@ def test_skill_tagger_learns_mentions(spark):
     summaries = spark.createDataFrame(texts, "job_link string, job_summary string")
     got = {(r.job_link, r.skill) for r in models.skill_tagger(postings, lists, summaries).collect()}
     assert got == {("p10", "python")}
+
+
+def test_skill_tagger_finds_long_skills(spark):
+    # Postings, lists and summaries made up for this test.
+    skill = "design of large data systems"
+    postings = spark.createDataFrame([(f"p{i}",) for i in range(8)], "job_link string")
+    lists = spark.createDataFrame([(f"p{i}", skill) for i in range(7)], "job_link string, job_skills string")
+    summaries = spark.createDataFrame([(f"p{i}", f"You know {skill}.") for i in range(8)], "job_link string, job_summary string")
+    assert [(r.job_link, r.skill) for r in models.skill_tagger(postings, lists, summaries).collect()] == [("p7", skill)]
+
+
+def test_every_skill_has_a_vector(spark):
+    # Made-up lists: one longer than 40 skills, one with a single skill.
+    lists = spark.createDataFrame([(",".join(f"s{i}" for i in range(50)),), ("alone",), (None,), (",",)], "job_skills string")
+    vectors = {r.skill: r.vector for r in models.skill_embeddings(lists).collect()}
+    assert set(vectors) == {f"s{i}" for i in range(50)} | {"alone"} and any(vectors["alone"])
+    assert sum(a * b for a, b in zip(vectors["s0"], vectors["s49"])) > 0.99
+
+
+def test_all_texts_of_a_link_and_rare_words_count(spark):
+    # Made-up summaries; "zymurgy" stands in one of them only.
+    summaries = spark.createDataFrame([("a", "zymurgy zymurgy zymurgy"), ("a", "brewing"), ("a", "brewing"), ("b", "nursing")], "job_link string, job_summary string")
+    assert {r.job_link: r.text for r in models.link_texts(summaries).collect()} == {"a": "brewing zymurgy zymurgy zymurgy", "b": "nursing"}
+    model, docs = models.fit_topics(summaries, k=2, max_iter=2)
+    terms = {r.term for r in models.topic_terms(model, docs, 1 << 18).collect()}
+    assert terms == {"zymurgy", "brewing", "nursing"}
