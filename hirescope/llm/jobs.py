@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirescope.llm import bpe, maintext, mixing, near_duplicates, quality, repeats, tokenfiles
+from hirescope.llm import bpe, languages, maintext, mixing, near_duplicates, quality, repeats, tokenfiles
 from hirescope.session import run_folder
 
 END_ID = 2
@@ -58,3 +58,11 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of the rest."""
     return repeats.repeat_digests(read_table(spark, folder, "documents"))
+
+
+def run_language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; a checksum of the id holds out the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = languages.identify_languages(docs, languages.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
