@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirescope.llm import bpe, languages, maintext, mixing, near_duplicates, quality, repeats, tokenfiles
+from hirescope.llm import bpe, languages, lexical, maintext, mixing, near_duplicates, quality, repeats, tokenfiles
 from hirescope.session import run_folder
 
 END_ID = 2
@@ -66,3 +66,8 @@ def run_language_identification(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = languages.identify_languages(docs, languages.learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents closest in words to each benchmark item."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
