@@ -97,16 +97,15 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     column of something else.
     """
     docs = docs.where("lang is not null").select("text", "lang")
-    counts = docs.mapInArrow(_count_runs, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    names = sorted(r.lang for r in counts.where("bucket = -1").select("lang").limit(MOST_LANGUAGES + 1).collect())
-    if len(names) > MOST_LANGUAGES:
+    if docs.select("lang").distinct().limit(MOST_LANGUAGES + 1).count() > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} different languages")
+    counts = docs.mapInArrow(_count_runs, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    names = sorted(set(counts["lang"].to_pylist()))
     seen = np.full((len(names), 1 << BUCKET_BITS), SMOOTHING)
     texts = np.ones(len(names))
     if names:
-        table = counts.toArrow()
-        place = pc.index_in(table["lang"], value_set=pa.array(names)).to_numpy()
-        bucket, n = table["bucket"].to_numpy(), table["n"].to_numpy()
+        place = pc.index_in(counts["lang"], value_set=pa.array(names)).to_numpy()
+        bucket, n = counts["bucket"].to_numpy(), counts["n"].to_numpy()
         texts[place[bucket < 0]] = n[bucket < 0]
         seen[place[bucket >= 0], bucket[bucket >= 0]] += n[bucket >= 0]
     return LanguageModel(names, np.log(seen / seen.sum(1, keepdims=True)), np.log(texts / texts.sum()))
