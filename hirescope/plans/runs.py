@@ -21,7 +21,7 @@ from hirescope.operators import versions
 from hirescope.plans import (
     dashboard, demand, duplicates, estimates, load, models, profiles, quality, searches, skill_graph, titles, weighted,
 )
-from hirescope.plans.wide import build_wide_table, write_wide_table
+from hirescope.plans.wide import build_skewed_wide_table, build_wide_table, write_wide_table
 from hirescope.session import run_folder
 from hirescope.sources import archives, catalog, csvfiles, inference
 from hirescope.sources.tables import (
@@ -36,9 +36,8 @@ def wide_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_build_wide_table(spark: SparkSession, folder: str, files: int = 20) -> DataFrame:
     """Write the wide table as Parquet and return it as read back."""
-    path = run_folder(spark, "wide_table")
-    write_wide_table(wide_from_tables(spark, folder), path, files)
-    return spark.read.parquet(path)
+    wide = build_skewed_wide_table(*read_job_tables(spark, folder))
+    return spark.read.parquet(write_wide_table(wide, run_folder(spark, "wide_table"), files))
 
 
 def run_top_skills(spark: SparkSession, folder: str, title: str = dashboard.DEFAULT_TITLE) -> DataFrame:
@@ -234,8 +233,8 @@ def run_discover_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
-    work, exports = _landed(spark, folder)
-    return csvfiles.load_kind(spark, archives.landed_files(spark, f"{work}/landing", exports), file_name)
+    work, _ = _landed(spark, folder)
+    return csvfiles.load_kind(spark, f"{work}/landing", file_name)
 
 
 def run_load_postings_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,20 +250,19 @@ def run_load_summaries_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_infer_posting_schema(spark: SparkSession, folder: str) -> DataFrame:
-    work, exports = _landed(spark, folder)
-    landed = archives.landed_files(spark, f"{work}/landing", exports)
+    landing = f"{_landed(spark, folder)[0]}/landing"
     parts = []
     for name in csvfiles.KINDS:
-        files = csvfiles.files_of_kind(landed, name)
-        table = csvfiles.load_kind(spark, landed, name)
-        parts.append(inference.infer_column_types(table, name, csvfiles.header_positions(files, table.columns)))
+        table = csvfiles.load_kind(spark, landing, name)
+        positions = csvfiles.header_positions(csvfiles.files_named(spark, landing, name), table.columns)
+        parts.append(inference.infer_column_types(table, name, positions))
     return reduce(DataFrame.unionByName, parts)
 
 
 def run_publish_serving_table(spark: SparkSession, folder: str, table: str = load.SERVING_TABLE) -> DataFrame:
     """Write the wide table of ``folder`` and register it under ``table``."""
     path = f"{run_folder(spark, 'serving')}/wide"
-    write_wide_table(wide_from_tables(spark, folder), path)
+    write_wide_table(build_skewed_wide_table(*read_job_tables(spark, folder)), path)
     return catalog.register_wide_table(spark, table, path)
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions import processing_day
+from hirescope.operators.skew import ROWS_PER_TASK, grid_join, hot_keys, with_slot
 from hirescope.plans.sql import WIDE_TABLE_SQL
 from hirescope.schema import WIDE_COLUMNS
+from hirescope.sources.catalog import publish_version
 
 DEFAULT_OUTPUT_FILES = 20
 
@@ -42,13 +44,32 @@ def build_wide_table(postings: DataFrame, skill_lists: DataFrame, summaries: Dat
     return wide.select(*[F.col(c).cast("string").alias(c) for c in WIDE_COLUMNS])
 
 
-def write_wide_table(wide: DataFrame, path: str, files: int = DEFAULT_OUTPUT_FILES, table: str | None = None) -> None:
-    """Write the wide table as Parquet, replacing whatever ``path`` held.
+def build_skewed_wide_table(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame,
+                            within=(), rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows of :func:`build_wide_table`, also where one ``job_link`` holds a large share of all rows.
 
-    ``files`` fixes the number of output files (round-robin repartition), which
-    keeps them evenly sized; pick it so each file is a few hundred MB.
-    ``table`` names the table registered over ``path``, if there is one: its readers see the new files at once.
+    Rows are first counted by link.  Unless a link has more than ``rows_per_task`` rows in a table, the plain joins
+    follow.  Otherwise the rows of such links are dealt to a grid of tasks in both joins.
     """
-    wide.repartition(files).write.mode("overwrite").parquet(path)
-    if table and wide.sparkSession.catalog.tableExists(table):
-        wide.sparkSession.catalog.refreshTable(table)
+    keys = ["job_link", *within]
+    hot = hot_keys([postings, skill_lists, summaries], keys, rows_per_task)
+    if hot is None:
+        return build_wide_table(postings, skill_lists, summaries, within)
+    rows = F.col("rows")
+    base = with_slot(postings.drop("is_being_worked").withColumn("last_processed_day", processing_day("last_processed_time")), "_posting")
+    wide = grid_join(base, with_slot(skill_lists.select(*keys, "job_skills"), "_list"), keys,
+                     hot.select(*keys, rows[0].alias("left_rows"), rows[1].alias("right_rows")),
+                     F.col("_posting"), F.col("_list"), rows_per_task)
+    wide = grid_join(wide, with_slot(summaries.select(*keys, "job_summary"), "_summary"), keys,
+                     hot.select(*keys, (rows[0] * rows[1]).alias("left_rows"), rows[2].alias("right_rows")),
+                     F.xxhash64("_posting", "_list"), F.col("_summary"), rows_per_task)
+    return wide.select(*[F.col(c).cast("string").alias(c) for c in WIDE_COLUMNS])
+
+
+def write_wide_table(wide: DataFrame, path: str, files: int = DEFAULT_OUTPUT_FILES) -> str:
+    """Write the wide table as the new current version under ``path`` and return that version's folder.
+
+    ``files`` fixes the number of output files (round-robin repartition), which keeps them evenly sized; pick it so
+    each file is a few hundred MB.  Tables registered over ``path`` show the new rows once they are complete.
+    """
+    return publish_version(wide.repartition(files), path)

@@ -13,13 +13,15 @@ twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from hirescope.plans.wide import build_wide_table
 from hirescope.schema import WIDE_SCHEMA, WIDE_COLUMNS
-from hirescope.sources.archives import FOLDER_PREFIX, ingest_archives, landed_files
+from hirescope.sources.archives import FOLDER_PREFIX, ingest_archives
 from hirescope.sources.csvfiles import load_kind
 from hirescope.streaming.jobs import _run, read_arrivals
 
@@ -39,11 +41,10 @@ def load_batch(spark: SparkSession, exports: DataFrame, work: str, batch_id: int
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{work}/loaded")
     done = ledger.where(F.col("batch") != batch_id).select("path")
     fresh = exports.join(done, "path", "left_anti")
-    landing = f"{work}/landing"
+    landing = f"{work}/landing/{uuid.uuid4().hex}"
     ingest_archives(spark, fresh, landing, f"{work}/_reports/batch={batch_id}")
-    landed = landed_files(spark, landing, fresh)
     postings, skills, summaries = (
-        load_kind(spark, landed, name, with_file=True).withColumn("_archive", _archive_of_file()).drop("_file")
+        load_kind(spark, landing, name, with_file=True).withColumn("_archive", _archive_of_file()).drop("_file")
         for name in ("job_postings.csv", "job_skills.csv", "job_summary.csv"))
     wide = build_wide_table(postings, skills, summaries, within=["_archive"])
     wide.write.mode("overwrite").parquet(f"{work}/wide/batch={batch_id}")

@@ -97,7 +97,7 @@ def test_csv_loaders_match_python(spark, folder, file_name, columns, multiline):
     work = tempfile.mkdtemp(prefix="run-")
     exports = read_exports(spark, data_dir(folder))
     ingest_archives(spark, exports, f"{work}/landing", f"{work}/_report")
-    got = load_kind(spark, landed_files(spark, f"{work}/landing", exports), file_name)
+    got = load_kind(spark, f"{work}/landing", file_name)
     assert got.columns == columns
     assert_same_rows(got.collect(), python_table(archives, file_name, columns, multiline))
 
@@ -133,9 +133,9 @@ def test_made_up_archives(spark):
     landed = landed_files(spark, f"{work}/landing", exports)
     assert sorted((r.archive, r.member) for r in landed.collect()) == [
         ("in/a.zip", "job_skills.csv"), ("in/a.zip", "nested/job_summary.csv"), ("in/b.zip", "job_skills.csv")]
-    skills = sorted(load_kind(spark, landed, "job_skills.csv").collect(), key=lambda r: r.job_link)
+    skills = sorted(load_kind(spark, f"{work}/landing", "job_skills.csv").collect(), key=lambda r: r.job_link)
     assert [tuple(r) for r in skills] == [("j1", 'SQL, "Go"\nRust'), ("j2", None), ("j3", None)]
-    summaries = [tuple(r) for r in load_kind(spark, landed, "job_summary.csv").collect()]
+    summaries = [tuple(r) for r in load_kind(spark, f"{work}/landing", "job_summary.csv").collect()]
     assert summaries == [("j1", "line one\r\nline two \\")]
 
 
@@ -161,7 +161,7 @@ def test_register_refreshes_and_checks_columns(spark):
     wide.write.mode("overwrite").parquet(path)
     table = register_wide_table(spark, "serving_refresh", path)
     n = table.count()
-    write_wide_table(wide.limit(5), path, 2, table="serving_refresh")
+    write_wide_table(wide.limit(5), path, 2)
     assert spark.table("serving_refresh").count() == 5 and n > 5
     assert register_wide_table(spark, "serving_refresh", path).count() == 5
     moved = tempfile.mkdtemp(prefix="run-") + "/it's moved"
@@ -188,7 +188,7 @@ def test_header_positions_over_differing_headers(spark):
     for name, header in (("a.csv", "extra,job_link,company"), ("b.csv", "zero,one,job_link,job_title")):
         with open(os.path.join(folder, name), "w") as handle:
             handle.write(header + "\n")
-    files = spark.createDataFrame([(f"file://{folder}/a.csv",), (f"file://{folder}/b.csv",)], "path string")
+    files = spark.createDataFrame([(f"file://{folder}/{n}.csv",) * 2 for n in "ab"], "path string, file string")
     got = csvfiles.header_positions(files, ["job_link", "company", "job_title", "job_type"])
     assert got == {"job_link": 2, "company": 3, "job_title": 4, "job_type": 8}
 
