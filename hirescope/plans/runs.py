@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import versions
 from hirescope.plans import (
-    dashboard, demand, duplicates, estimates, load, models, profiles, quality, searches, skill_graph, titles, weighted,
+    dashboard, demand, duplicates, estimates, load, models, profiles, quality, recommend, searches, skill_graph, titles, weighted,
 )
 from hirescope.plans.wide import build_skewed_wide_table, build_wide_table, write_wide_table
 from hirescope.session import run_folder
@@ -340,3 +340,7 @@ def run_summary_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_skill_tagger(spark: SparkSession, folder: str) -> DataFrame:
     return models.skill_tagger(*read_job_tables(spark, folder))
+
+
+def run_similar_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.similar_postings(*read_job_tables(spark, folder))
