@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.operators import versions
+from hirescope.operators import history, versions
 from hirescope.plans import (
     dashboard, demand, duplicates, estimates, load, models, profiles, quality, recommend, searches, skill_graph, titles, weighted,
 )
@@ -344,3 +344,7 @@ def run_skill_tagger(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_similar_postings(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.similar_postings(*read_job_tables(spark, folder))
+
+
+def run_posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.posting_history(read_postings(spark, folder))
