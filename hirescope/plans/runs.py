@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import history, versions
 from hirescope.plans import (
-    dashboard, demand, duplicates, estimates, load, models, profiles, quality, recommend, searches, skill_graph, titles, weighted,
+    dashboard, demand, duplicates, estimates, load, models, profiles, quality, recommend, searches, skill_graph, suggestions, titles, weighted,
 )
 from hirescope.plans.wide import build_skewed_wide_table, build_wide_table, write_wide_table
-from hirescope.session import run_folder
+from hirescope.session import materialize, run_folder
 from hirescope.sources import archives, catalog, csvfiles, inference
 from hirescope.sources.tables import (
     read_exports, read_job_tables, read_postings, read_searches, read_skill_lists, read_summaries, read_table,
@@ -348,3 +348,8 @@ def run_similar_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_posting_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.posting_history(read_postings(spark, folder))
+
+
+def run_search_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    titled = materialize(weighted.company_title_counts(*read_job_tables(spark, folder)), "title-counts")
+    return suggestions.search_suggestions(read_searches(spark, folder), titled)
