@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import history, versions
 from hirescope.plans import (
-    dashboard, demand, duplicates, estimates, load, models, profiles, quality, recommend, searches, skill_graph, suggestions, titles, weighted,
+    dashboard, demand, duplicates, estimates, level_audit, load, models, profiles, quality, recommend, searches, skill_graph, suggestions, titles, weighted,
 )
 from hirescope.plans.wide import build_skewed_wide_table, build_wide_table, write_wide_table
 from hirescope.session import materialize, run_folder
@@ -353,3 +353,7 @@ def run_posting_history(spark: SparkSession, folder: str) -> DataFrame:
 def run_search_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     titled = materialize(weighted.company_title_counts(*read_job_tables(spark, folder)), "title-counts")
     return suggestions.search_suggestions(read_searches(spark, folder), titled)
+
+
+def run_job_level_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return level_audit.job_level_audit(read_table(spark, folder, "weekly_adverts"))
