@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 ORDERS, REACH = 24, 30
+ROWS_PER_TASK = 200_000
 
 
 def _neighbours(numbers: pa.ListArray, k: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,12 +49,14 @@ def _neighbours(numbers: pa.ListArray, k: int, reach: int) -> tuple[np.ndarray,
 def similar_sets(sets: DataFrame, k: int = 10, orders: int = ORDERS, reach: int = REACH) -> DataFrame:
     """Up to ``k`` other sets that share an item with each of ``sets`` (name, items), most similar first.
 
-    ``items`` must be distinct arrays of distinct strings, and ``name`` a distinct string.  Returns name and
+    ``items`` must be distinct arrays of distinct strings, and ``name`` a distinct integer.  Returns name and
     similar, an array of (likeness, name).  Likeness is the number of shared items by the number of all.
     """
+    # Few bytes make much work here, so tasks are sized by their rows.
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, sets.count() * orders // ROWS_PER_TASK)
     numbers = F.array_sort(F.transform("items", lambda item: F.xxhash64(item, "order")))
     ordered = (sets.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders)))).select("order", numbers.alias("numbers"), "name")
-               .repartitionByRange("order", "numbers").sortWithinPartitions("order", "numbers"))
+               .repartitionByRange(tasks, "order", "numbers").sortWithinPartitions("order", "numbers"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -68,7 +71,7 @@ def similar_sets(sets: DataFrame, k: int = 10, orders: int = ORDERS, reach: int
             at, other, likeness = _neighbours(pa.ListArray.from_arrays(numbers.offsets, numbers.values), k, reach)
             yield pa.RecordBatch.from_arrays([name.take(pa.array(at)), name.take(pa.array(other)), pa.array(likeness)], ["name", "other", "likeness"])
 
-    pairs = ordered.mapInArrow(compare, "name string, other string, likeness double").where("name != other")
+    pairs = ordered.mapInArrow(compare, "name long, other long, likeness double").where("name != other")
     # A set has k neighbours from each order, or twice that where batches meet.
     found = pairs.groupBy("name").agg(F.collect_set(F.struct((-F.col("likeness")).alias("apart"), "other")).alias("found"))
     nearest = F.slice(F.array_sort("found"), 1, k)

@@ -30,7 +30,7 @@ def similar_postings(postings: DataFrame, skill_lists: DataFrame, summaries: Dat
     exactly the same skills are compared as one set, of which each other link needs to see ``k`` + 1 at most.
     """
     links = materialize(link_skills(postings, skill_lists, summaries).where(F.size("skills") > 0), "link-skills")
-    sets = materialize(links.groupBy("skills").agg(F.min("job_link").alias("name")), "skill-sets")
+    sets = materialize(links.select("skills").distinct().withColumn("name", F.monotonically_increasing_id()), "skill-sets")
     members = (top_k_per_group(links, ["skills"], ["job_link"], k + 1).groupBy("skills")
                .agg(F.array_sort(F.collect_list("job_link")).alias("members")).join(sets, "skills").select("name", "members"))
     members = materialize(members, "skill-set-members")
