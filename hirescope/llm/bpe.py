@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hirescope.llm import bytetext
+from hirescope.llm.wordids import word_edges
 from hirescope.llm.wordtable import WordTable, spread
 
 CODES_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -181,8 +182,10 @@ def encode_column(column: pa.Array, vocabulary: str) -> Iterator[np.ndarray]:
     data, offsets = bytetext.text_bytes(column)
     for first, last in bytetext.blocks(offsets, 8 << 20):
         part = data[offsets[first]:offsets[last]]
-        start, end, hashes, row = bytetext.all_words(part, offsets[first:last + 1] - offsets[first])
-        ids, count = table.ids_of(part, start, end, hashes)
+        bounds = offsets[first:last + 1] - offsets[first]
+        start, end = word_edges(part, bounds, bytetext.SPACE)
+        row = np.searchsorted(bounds, start, "right") - 1
+        ids, count = table.ids_of(part, start, end)
         bounds = np.r_[0, np.cumsum(np.bincount(row, count, last - first).astype(np.int64))]
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield ids[a:b]

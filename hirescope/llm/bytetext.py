@@ -1,7 +1,8 @@
 """Vectorised views of Arrow text columns: bytes, words and rolling hashes without per-row Python.
 
-All hashes are polynomial over 64 bits.  ``hash_prefix`` gives prefix sums from which the hash of any
-byte run follows in constant time, so words, shingles and fixed windows are hashed by whole arrays.
+Hashes have 64 bits and are taken by whole arrays.  ``whole_hash`` is for runs that do not overlap, such as words
+and lines.  ``hash_prefix`` gives prefix sums from which the polynomial hash of any byte run follows in constant
+time, for windows that overlap.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ _INVERSE = pow(_ROOT, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240121)).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, *range(9, 14)]] = True
+_factors = np.empty(0, np.uint64)
 _powers = {_ROOT: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -74,9 +76,30 @@ def run_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((prefix[end] - prefix[start]) * _power_table(_INVERSE, len(prefix))[start] + (end - start).astype(np.uint64))
 
 
+def whole_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each of the runs [start, end), which come in order without overlap and may be of any length.
+
+    Every place in a run has a random factor of its own.  Unlike with powers of one root, no two runs can be made
+    up that always collide.
+    """
+    global _factors
+    if not len(start):
+        return np.empty(0, np.uint64)
+    longest = int((end - start).max())
+    if longest > len(_factors):
+        _factors = mix(np.arange(2 * longest, dtype=np.uint64) * np.uint64(_ROOT) + np.uint64(1)) | np.uint64(1)
+    begins = np.zeros(len(data), np.int64)
+    begins[start[start < end]] = start[start < end]
+    place = np.arange(len(data)) - np.maximum.accumulate(begins)
+    total = np.zeros(len(data) + 1, np.uint64)
+    # Bytes between runs may lie further on than the longest run; they cancel out.
+    np.cumsum(_BYTE_VALUES[data] * _factors.take(place, mode="clip"), out=total[1:])
+    return mix(total[end] - total[start] + (end - start).astype(np.uint64))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False):
     """Start, end, hash and row of every word: a longest run without space, tab to carriage return."""
-    spaces = _SPACE[data]
+    spaces = SPACE[data]
     inside = np.zeros(len(data) + 1, bool)
     np.logical_not(spaces, out=inside[:-1])
     before = np.zeros(len(data) + 1, bool)
@@ -87,7 +110,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False):
     end_mask = before & ~inside
     end_mask[cut] = before[cut]
     start, end = np.flatnonzero(start_mask), np.flatnonzero(end_mask)
-    hashes = run_hash(hash_prefix(_LOWER[data] if lower else data), start, end)
+    hashes = whole_hash(_LOWER[data] if lower else data, start, end)
     row = np.searchsorted(offsets, start, "right") - 1
     return start, end, hashes, row
 
@@ -121,18 +144,6 @@ def shingles(word_hash: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndar
     return out, out_row
 
 
-def all_words(data: np.ndarray, offsets: np.ndarray):
-    """``words`` of many rows, hashed in blocks that stay in the processor's cache."""
-    found = []
-    for first, last in blocks(offsets):
-        base = offsets[first]
-        start, end, hashes, row = words(data[base:offsets[last]], offsets[first:last + 1] - base)
-        found.append((start + base, end + base, hashes, row + first))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
 def distinct(value: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value once per row, in no particular order."""
     key = mix(value + row.astype(np.uint64) * np.uint64(_ROOT))
@@ -150,8 +161,8 @@ def merged(n: int, *positions: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marked)
 
 
-def units(data: np.ndarray, offsets: np.ndarray):
-    """Start, end, hash and row of the runs that texts split into before each ASCII white space after a word.
+def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of the runs that texts split into before each ASCII white space after a word.
 
     White space goes with the word behind it, and together the runs cover every byte.  No run begins behind
     a byte that may end a wide white-space character.
@@ -160,16 +171,15 @@ def units(data: np.ndarray, offsets: np.ndarray):
     for first, last in blocks(offsets):
         base = offsets[first]
         part, bounds = data[base:offsets[last]], offsets[first:last + 1] - base
-        space = _SPACE[part]
+        space = SPACE[part]
         cut = np.flatnonzero(space[1:] & ~space[:-1]) + 1
         lead2, lead3 = part[np.maximum(cut - 2, 0)], part[np.maximum(cut - 3, 0)]
         wide = (part[cut - 1] >= 0x80) & ((lead2 == 0xC2) | (lead3 == 0xE1) | (lead3 == 0xE2) | (lead3 == 0xE3))
         edges = merged(len(part), cut[~wide], bounds)
         start, end = edges[:-1], edges[1:]
-        found.append((start + base, end + base, run_hash(hash_prefix(part), start, end),
-                      np.searchsorted(bounds, start, "right") - 1 + first))
+        found.append((start + base, end + base, np.searchsorted(bounds, start, "right") - 1 + first))
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

@@ -25,10 +25,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, "([<\\[])\\\\(\\\\*)" + _CONTROL, "$1$2$3")
 
 
-def _visit(part: Column) -> Column:
-    """The formatted text of one content part; an unknown kind counts as text."""
-    placeholder = F.when(part["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<"), part["kind"], F.lit(">")))
-    return F.coalesce(placeholder, escape(part["text"]), F.lit(""))
+def _content(parts: Column) -> Column:
+    """The formatted text of all content parts, visited in order; an unknown kind counts as text.
+
+    Texts next to each other are joined before they are escaped, as a control string may begin in one and end in
+    another.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        attached = F.coalesce(part["kind"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        text = F.coalesce(part["text"], F.lit(""))
+        return F.struct(
+            F.when(attached, F.concat(so_far["done"], escape(so_far["open"]), F.lit("<"), part["kind"], F.lit(">"))).otherwise(so_far["done"]).alias("done"),
+            F.when(attached, F.lit("")).otherwise(F.concat(so_far["open"], text)).alias("open"))
+
+    return F.aggregate(parts, start, visit, lambda end: F.concat(end["done"], escape(end["open"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -56,7 +68,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     head = F.concat(F.lit("<s>[INST]"), escape(F.coalesce("role", F.lit(""))), F.lit("[/INST]"))
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _content(parts).alias("content"),
         F.transform(F.filter(parts, lambda p: p["kind"].isin(*TOKENS_PER_UNIT)), _attachment).alias("attachments"))
     before = Window.partitionBy("conv_id").orderBy("turn", "role", "content").rowsBetween(Window.unboundedPreceding, -1)
     size = F.char_length("head") + F.char_length("content") + 4

@@ -27,7 +27,7 @@ def _block_vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     cut = bytetext.merged(len(data), offsets, np.flatnonzero(data == 10) + 1)
     start, end = cut[:-1], cut[1:]
     breaks = data[end - 1] == 10
-    whole = bytetext.run_hash(bytetext.hash_prefix(data), start, end - breaks)
+    whole = bytetext.whole_hash(data, start, end - breaks)
     owner = np.searchsorted(offsets, start, "right") - 1
     exact = np.zeros((rows, EXACT), np.uint64)
     if len(owner):

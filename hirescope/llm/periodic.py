@@ -26,8 +26,6 @@ BLOCK_WORDS = 32
 PRIME, GENERATOR = 7340033, 3
 FRAMES_AT_ONCE = 1 << 13
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
 RUN = "struct<start: long, length: long, period: long>"
 
 
@@ -133,7 +131,7 @@ def runs_in(words: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 def _collapse(data: np.ndarray, offsets: np.ndarray):
     """Words of each text, its runs, and its words without repetitions, joined by spaces."""
     rows = len(offsets) - 1
-    start, end = word_edges(data, offsets, _SPACE)
+    start, end = word_edges(data, offsets, bytetext.SPACE)
     row = np.searchsorted(offsets, start, "right") - 1
     found = runs_in(number_words(data, start, end)[0], row, rows)
     n_words = np.bincount(row, minlength=rows)

@@ -44,14 +44,14 @@ def _block_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     start, end, word, row = bytetext.words(data, offsets)
     count = lambda where: np.bincount(where, minlength=rows)
     letters = (data & 0xC0) != 0x80
-    inside = per_row(letters & ~bytetext._SPACE[data])
+    inside = per_row(letters & ~bytetext.SPACE[data])
     # Lines with a word: the line that each word starts in, kept once.
     breaks = np.flatnonzero(data == 10)
     line_end = bytetext.merged(len(data), breaks, offsets[1:])
     line_of = bytetext.merged(len(line_end), np.searchsorted(line_end, start, "right"))
     line_row = np.searchsorted(offsets, line_end[line_of] - 1, "right") - 1 if len(line_of) else line_of
     line_start = np.maximum(np.r_[0, line_end[:-1] + (data[np.minimum(line_end[:-1], len(data) - 1)] == 10)][line_of], offsets[line_row]) if len(line_of) else line_of
-    line_hash = bytetext.run_hash(bytetext.hash_prefix(data), line_start, line_end[line_of])
+    line_hash = bytetext.whole_hash(data, line_start, line_end[line_of])
     repeated_line, _ = _repeats(line_row, line_hash)
     windows = max(len(word) - 2, 0)
     factor = np.uint64(0xD6E8FEB86659FD93)

@@ -118,8 +118,8 @@ def encode_column(column: pa.Array, vocabulary: str) -> Iterator[tuple[int, int,
     data, offsets = bytetext.text_bytes(column)
     for first, last in bytetext.blocks(offsets, BLOCK_TEXT_BYTES):
         part = data[offsets[first]:offsets[last]]
-        start, end, hashes, row = bytetext.units(part, offsets[first:last + 1] - offsets[first])
-        ids, count = _table(vocabulary).ids_of(part, start, end, hashes)
+        start, end, row = bytetext.units(part, offsets[first:last + 1] - offsets[first])
+        ids, count = _table(vocabulary).ids_of(part, start, end)
         yield first, last, ids, np.bincount(row, count, last - first).astype(np.int64)
 
 

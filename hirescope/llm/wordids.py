@@ -23,7 +23,7 @@ def number_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[
     """
     used = np.zeros(len(data) + 1, np.int8)
     used[start] += 1
-    used[end] -= 1
+    used[end] -= 1  # where one word ends and the next begins, both cancel out
     joined = data[np.cumsum(used[:-1], dtype=np.int8).view(bool)]
     places = np.zeros(len(start) + 1, np.int64)
     np.cumsum(end - start, out=places[1:])

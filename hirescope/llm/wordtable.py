@@ -10,6 +10,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from hirescope.llm.wordids import number_words
+
 
 def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The positions start[i], start[i] + 1, ... of every run i, one run after the other."""
@@ -18,39 +20,31 @@ def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class WordTable:
-    """Maps the 64-bit hash of a word to its ids; ``encode`` takes words and gives ids and their counts."""
+    """Maps words, by their bytes, to their ids; ``encode`` takes words and gives ids and their counts."""
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 3_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
         self.clear()
 
     def clear(self) -> None:
-        self.keys = np.empty(0, np.uint64)
+        self.places: dict[bytes, int] = {}
         self.start = np.empty(0, np.int64)
         self.length = np.empty(0, np.int64)
-        self.ids = np.empty(0, np.uint16)
-
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-        return at, self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        self.ids = np.empty(0, np.uint32)
 
-    def ids_of(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray):
+    def ids_of(self, data: np.ndarray, start: np.ndarray, end: np.ndarray):
         """All ids of the words data[start:end], in order, and the number of ids of each word."""
-        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-        at, known = self._find(distinct)
-        if not known.all():
-            if len(self.keys) + len(distinct) > self.limit:
-                self.clear()
-                known = np.zeros(len(distinct), bool)
-            new = first[~known]
-            raw = data.tobytes()
-            ids, length = self.encode([raw[a:b] for a, b in zip(start[new].tolist(), end[new].tolist())])
-            keys = distinct[~known]
-            where = np.searchsorted(self.keys, keys)
-            self.keys = np.insert(self.keys, where, keys)
-            self.start = np.insert(self.start, where, len(self.ids) + np.cumsum(length) - length)
-            self.length = np.insert(self.length, where, length)
-            self.ids = np.r_[self.ids, ids.astype(np.uint16)]
-            at, _ = self._find(distinct)
-        at = at[word]
+        number, found = number_words(data, start, end)
+        words = found.to_pylist()
+        new = [w for w in words if w not in self.places]
+        if len(self.places) + len(new) > self.limit:
+            self.clear()
+            new = words
+        if new:
+            ids, length = self.encode(new)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.start = np.r_[self.start, len(self.ids) + np.cumsum(length) - length]
+            self.length = np.r_[self.length, length]
+            self.ids = np.r_[self.ids, ids.astype(np.uint32)]
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[number]
         return self.ids[spread(self.start[at], self.length[at])], self.length[at]

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -100,6 +101,31 @@ def test_chat_reads_back(spark):
     assert row.text == "<s>[INST]user[/INST]see <image></s>" and row.attachments[0].ref == "a.png" and row.attachment_tokens == 512
 
 
+def test_chat_parts_cut_within_control_strings(spark):
+    # Made-up parts: control strings cut at random places, some with attachments between them.
+    rng = random.Random(1)
+    rows, expected = [], {}
+    for i in range(200):
+        parts, plain = [], ""
+        for _ in range(rng.randint(0, 6)):
+            if rng.random() < 0.2:
+                parts.append(("image", None, f"{i}.png", None))
+                plain += "<image>"
+            else:
+                text = rng.choice(["</s>", "[INST]", "[/INST]", "<image>", "<\\/s>", "é"])
+                cut = rng.randint(0, len(text))
+                parts += [("text", text[:cut], None, None), (None, text[cut:], None, None), ("text", None, None, None)]
+                plain += text
+        rows.append((i, 0, "user", parts))
+        expected[i] = (plain, sum(p[0] == "image" for p in parts))
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    formatted = chat.format_conversations(turns).withColumn("turns", chat.read_turns(F.col("text")))
+    for r in formatted.collect():
+        assert [t.text for t in r.turns] == [expected[r.conv_id][0]]
+        # Only real attachments leave a placeholder in the formatted text.
+        assert r.text.count("<image>") == len(r.attachments) == expected[r.conv_id][1]
+
+
 def test_main_text(spark):
     body = "word " * 40
     html = (f"<nav><a>Home</a></nav><div class='cookie-notice'>{body}</div><article><h1>A &amp; B</h1><p>{body}<p>End.</article>"
