@@ -1,102 +1,44 @@
-"""Tables with one current row per key, merged by appending.
+"""Tables with one current row per key, kept as plain Parquet folders, one for each batch.
 
-A merge never changes stored files.  It writes its rows to a new folder and then publishes the list of the
-table's folders under the next version number, with one rename.  A job that stops before the rename leaves
-the table as it was; a replayed merge only adds the same rows once more.  Readers take the newest version and
-pick each key's current row.
-
-Folders are merged in levels: once ``FAN_IN`` of one level lie next to each other, they become one folder of
-the next level.  So each row is rewritten a few times only, however many merges there are, and a small merge
-costs little whatever the table's size.  Replaced folders stay for readers of earlier versions.
-
-One job at a time may write to a table.
+A batch writes its rows to ``<table>/batch=<number>`` and touches no other folder, so a batch that runs again after a
+stop replaces its own rows only.  Readers take all folders and let Spark pick each key's current row.  When a table
+has grown many folders, an ordinary job (:func:`rewrite_keyed`) writes its current rows to a new table, on which
+later batches go on.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-FAN_IN = 8
-
-
-def _versions(spark: SparkSession, path: str):
-    """File system of the table, its folder of versions, and their numbers."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-    return files, folder, [int(n) for n in names if n.isdigit()]
-
-
-def _folders(spark: SparkSession, path: str) -> tuple[int, list[list]]:
-    """Newest version number and its ``[folder, level]`` entries, oldest first; -1 and none for a new table."""
-    _, _, found = _versions(spark, path)
-    if not found:
-        return -1, []
-    text = spark.read.text(f"{path}/versions/{max(found):012d}").first()[0]
-    return max(found), json.loads(text)
 
+def _stored_schema(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch", LongType())])
 
-def _publish(spark: SparkSession, path: str, version: int, folders: list[list]) -> None:
-    """Make ``folders`` the table's content under a version number that must be new."""
-    files, folder, _ = _versions(spark, path)
-    new_path = spark._jvm.org.apache.hadoop.fs.Path
-    draft, final = new_path(folder, f"draft-{uuid.uuid4().hex}"), new_path(folder, f"{version:012d}")
-    out = files.create(draft)
-    out.write(bytearray(json.dumps(folders).encode()))
-    out.close()
-    if files.exists(final) or not files.rename(draft, final):
-        raise RuntimeError(f"another job has written version {version} of {path}")
 
-
-def _stored(spark: SparkSession, path: str, schema: StructType, folders: list[list]) -> DataFrame:
-    stored = StructType([*schema.fields, StructField("merge", LongType())])
-    if not folders:
-        return spark.createDataFrame([], stored)
-    return spark.read.schema(stored).parquet(*[f"{path}/{name}" for name, _ in folders])
-
-
-def _current(rows: DataFrame, key: list[str], order: Column | None) -> DataFrame:
-    """The row of each key that is greatest by ``order``, or else the one merged last."""
-    order = F.col("merge") if order is None else order
-    newest = rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in key]).agg(F.max_by(F.struct(*rows.columns), order).alias("_row"))
-    return newest.select("_row.*")
-
-
-def ensure_table(spark: SparkSession, path: str) -> None:
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty keyed table at ``path`` unless one is there."""
-    if _folders(spark, path)[0] < 0:
-        _publish(spark, path, 0, [])
+    spark.createDataFrame([], _stored_schema(schema)).write.mode("ignore").partitionBy("batch").parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, schema: StructType, key: list[str], order: Column | None = None) -> DataFrame:
-    """The current row of every key."""
-    return _current(_stored(spark, path, schema, _folders(spark, path)[1]), key, order).drop("merge")
+    """The current row of every key: the greatest by ``order``, or else the one of the latest batch."""
+    rows = spark.read.schema(_stored_schema(schema)).parquet(path)
+    newest = rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in key]).agg(
+        F.max_by(F.struct(*schema.fieldNames()), F.col("batch") if order is None else order).alias("_row"))
+    return newest.select("_row.*")
 
 
-def merge_rows(spark: SparkSession, path: str, schema: StructType, updates: DataFrame, key: list[str],
-               order: Column | None = None) -> None:
-    """Add ``updates``, at most one row per key, to the table in one commit.
+def write_batch(path: str, batch_id: int, rows: DataFrame, schema: StructType) -> None:
+    """Store ``rows``, at most one per key, as batch ``batch_id``.
 
-    Without ``order`` they replace the stored rows of their keys.  With it, the greater row of a key stays,
-    whichever came first.  The stored rows are not read, but for folders that are due to be merged.
+    Without an order between rows, a later batch must have a larger number.
     """
-    version, folders = _folders(spark, path)
-    version += 1
+    rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    def write(rows: DataFrame, level: int) -> list:
-        name = f"rows/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{path}/{name}")
-        return [name, level]
 
-    columns = [f.name for f in schema.fields]
-    folders.append(write(updates.select(*columns, F.lit(version).cast("long").alias("merge")), 0))
-    while len(folders) >= FAN_IN and len({level for _, level in folders[-FAN_IN:]}) == 1:
-        due = folders[-FAN_IN:]
-        merged = _current(_stored(spark, path, schema, due), key, order)
-        folders[-FAN_IN:] = [write(merged, due[0][1] + 1)]
-    _publish(spark, path, version, folders)
+def rewrite_keyed(spark: SparkSession, path: str, new_path: str, schema: StructType, key: list[str], order: Column | None = None) -> None:
+    """Write the current rows of the table at ``path`` as one batch of a new table, numbered as the latest one."""
+    latest = spark.read.schema(_stored_schema(schema)).parquet(path).agg(F.max("batch")).first()[0]
+    write_batch(new_path, latest or 0, read_keyed(spark, path, schema, key, order), schema)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions import parse_instant
-from hirescope.operators.keyed import merge_rows, read_keyed
+from hirescope.operators.keyed import read_keyed, write_batch
 from hirescope.schema import POSTING_COLUMNS, POSTINGS_SCHEMA
 
 
@@ -59,14 +59,14 @@ def read_postings_table(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed(spark, path, POSTINGS_SCHEMA, ["job_link"], version_order())
 
 
-def upsert_postings(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Merge a batch of posting rows into the table at ``path`` by ``job_link``, in one commit.
+def upsert_postings(path: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch of posting rows into the table at ``path`` by ``job_link``.
 
     A batch row becomes the current one of its link only when it is a greater version than the stored row;
-    new links are inserted; NULL links are skipped.  Merging the same batch twice changes nothing.  A table
-    that does not exist yet is created.
+    new links are inserted; NULL links are skipped.  A batch merged again under its ``batch_id`` changes nothing.
+    A table that does not exist yet is created.
     """
-    merge_rows(spark, path, POSTINGS_SCHEMA, latest_versions(batch), ["job_link"], version_order())
+    write_batch(path, batch_id, latest_versions(batch), POSTINGS_SCHEMA)
 
 
 def _desc_order_sql() -> str:

@@ -3,8 +3,8 @@
 Sources are folders that receive new files (Parquet here; any file format
 works).  Every job keeps its progress in a checkpoint folder and writes its
 result with ``foreachBatch`` into a keyed table (see
-:mod:`hirescope.operators.keyed`) whose merge is idempotent: a micro-batch
-replayed after a failure adds the same rows again.  Stopping a job and
+:mod:`hirescope.operators.keyed`), each micro-batch into a folder of its own:
+one replayed after a failure replaces its own rows.  Stopping a job and
 starting it again with the same checkpoint therefore neither loses nor
 double-counts rows.  ``available_now`` runs process what has arrived and
 stop, which is how a scheduled incremental load uses them.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from hirescope.functions import parse_instant
-from hirescope.operators.keyed import ensure_table, merge_rows, read_keyed
+from hirescope.operators.keyed import ensure_table, read_keyed, write_batch
 from hirescope.operators.search import match_with_index, title_index
 from hirescope.operators.tokens import explode_skills
 from hirescope.operators.versions import read_postings_table, upsert_postings
@@ -60,9 +60,9 @@ def postings_upsert_stream(spark: SparkSession, source: str, table: str, checkpo
     older version however late it comes, and no streaming state is kept
     beyond the table itself.
     """
-    ensure_table(spark, table)
+    ensure_table(spark, table, POSTINGS_SCHEMA)
     stream = read_arrivals(spark, source, POSTINGS_SCHEMA)
-    return _run(stream, lambda batch, _id: upsert_postings(spark, table, batch), checkpoint,
+    return _run(stream, lambda batch, batch_id: upsert_postings(table, batch, batch_id), checkpoint,
                 available_now=available_now)
 
 
@@ -73,10 +73,10 @@ def skill_counts_stream(spark: SparkSession, source: str, table: str, checkpoint
     The counts live in the streaming state store (one row per distinct
     token); each micro-batch's changed totals replace their rows in ``table``.
     """
-    ensure_table(spark, table)
+    ensure_table(spark, table, SKILL_COUNT_SCHEMA)
     stream = read_arrivals(spark, source, SKILL_LISTS_SCHEMA)
     counts = explode_skills(stream).groupBy("skill").agg(F.count("*").alias("skill_count"))
-    return _run(counts, lambda batch, _id: merge_rows(spark, table, SKILL_COUNT_SCHEMA, batch, ["skill"]),
+    return _run(counts, lambda batch, batch_id: write_batch(table, batch_id, batch, SKILL_COUNT_SCHEMA),
                 checkpoint, mode="update", available_now=available_now)
 
 
@@ -87,14 +87,14 @@ def hourly_postings_stream(spark: SparkSession, source: str, table: str, checkpo
     No watermark is set because rows may arrive arbitrarily late; the state
     holds one row per hour that has postings, which stays small.
     """
-    ensure_table(spark, table)
+    ensure_table(spark, table, HOURLY_SCHEMA)
     stream = read_arrivals(spark, source, POSTINGS_SCHEMA)
     instant = parse_instant("last_processed_time")
     hours = (stream.select(instant.alias("t")).where(F.col("t").isNotNull())
              .groupBy(F.window("t", "1 hour")).agg(F.count("*").alias("job_count"))
              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                      "job_count"))
-    return _run(hours, lambda batch, _id: merge_rows(spark, table, HOURLY_SCHEMA, batch, ["window_start"]),
+    return _run(hours, lambda batch, batch_id: write_batch(table, batch_id, batch, HOURLY_SCHEMA),
                 checkpoint, mode="update", available_now=available_now)
 
 
@@ -149,12 +149,11 @@ def search_answers_stream(spark: SparkSession, source: str, wide: DataFrame | No
     frequency.write.mode("overwrite").parquet(f"{work}/gram_frequency")
     index = spark.read.parquet(f"{work}/title_index")
     frequency = spark.read.parquet(f"{work}/gram_frequency")
-    ensure_table(spark, table)
+    ensure_table(spark, table, ANSWER_SCHEMA)
     stream = read_arrivals(spark, source, SEARCH_SCHEMA)
 
-    def handle(batch, _id):
-        answers = answer_searches(batch, title_rows, title_skills, index, frequency)
-        merge_rows(spark, table, ANSWER_SCHEMA, answers, ["search_id"])
+    def handle(batch, batch_id):
+        write_batch(table, batch_id, answer_searches(batch, title_rows, title_skills, index, frequency), ANSWER_SCHEMA)
     return _run(stream, handle, checkpoint, available_now=available_now)
 
 

@@ -124,8 +124,8 @@ def test_postings_stream_replays_a_failed_batch(spark, monkeypatch):
     real = jobs.upsert_postings
     calls = {"n": 0}
 
-    def crash_after_second_merge(session, path, batch):
-        out = real(session, path, batch)
+    def crash_after_second_merge(*batch):
+        out = real(*batch)
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("simulated executor loss after the merge wrote its rows")
