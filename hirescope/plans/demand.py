@@ -47,10 +47,12 @@ def company_skill_overlap(postings: DataFrame, skill_lists: DataFrame, summaries
     """``(skill, company_a, company_b, share_a, share_b)`` of skills that both companies ask for.
 
     A share is the part of a company's links, among those with a skill list and a summary, whose list holds
-    the skill.  Unless given, ``a`` and ``b`` are the two companies with most postings.
+    the skill.  One not given is the company with most postings besides the other.
     """
     if a is None or b is None:
-        a, b = (largest_companies(postings, skill_lists, summaries) + [None, None])[:2]
+        others = [c for c in largest_companies(postings, skill_lists, summaries, 3) if c not in (a, b)] + [None, None]
+        a = others.pop(0) if a is None else a
+        b = others.pop(0) if b is None else b
     links = (postings.where(F.col("company").isin(a, b)).select("job_link", "company").distinct()
              .join(summaries.select("job_link"), "job_link", "left_semi"))
     lists = links.join(skill_lists.select("job_link", "job_skills"), "job_link")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions import normalize_skill, skill_tokens
 from hirescope.operators.versions import latest_versions
+from hirescope.session import materialize
 
 LEVELS = ["Associate", "Mid senior"]
 
@@ -52,7 +53,7 @@ def level_pipeline(num_features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.1),
     ])
 
@@ -134,12 +135,12 @@ def summary_topics(summaries: DataFrame, k: int = 8, num_features: int = 1 << 18
 def fit_topics(summaries: DataFrame, k: int = 8, num_features: int = 1 << 18, seed: int = 3, max_iter: int = 10):
     """The fitted pipeline and its texts.
 
-    Every word counts.  LDA gives each hashed feature some weight beforehand, which would outweigh the words
+    Every word counts but for English stop words.  LDA gives each hashed feature some weight beforehand, which would outweigh the words
     of a small corpus, so there are about eight features a word and ``num_features`` at most.
     """
     docs = link_texts(summaries)
     split = PipelineModel([
-        RegexTokenizer(inputCol="text", outputCol="raw", pattern=r"[^\p{L}]+", toLowercase=True, minTokenLength=3),
+        RegexTokenizer(inputCol="text", outputCol="raw", pattern=r"[^\p{L}]+", toLowercase=True),
         StopWordsRemover(inputCol="raw", outputCol="words"),
     ])
     words = split.transform(docs).select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
@@ -168,27 +169,28 @@ def plain_phrase(text) -> F.Column:
     return F.trim(F.regexp_replace(F.regexp_replace(kept, r"[./]+(?=\s|$)", " "), r"\s+", " "))
 
 
-def summary_ngrams(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``(job_link, phrase)``: distinct phrases of each text with one of ``lengths`` in words, normalized."""
-    words = F.filter(F.split(plain_phrase("text"), " "), lambda w: w != "")
-    grams = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - n + 1, F.lit(1))),
-                    (lambda n: lambda i: F.array_join(F.slice("w", i, n), " "))(n))
-        for n in lengths]))
-    return (texts.select("job_link", words.alias("w")).where(F.size("w") > 0)
-            .select("job_link", F.explode(F.array_distinct(grams)).alias("phrase")).dropDuplicates())
+def mentioned_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(job_link, phrase)``: every one of ``phrases`` (phrase) that stands in a text of a link as whole words.
+
+    A phrase is looked for only in the texts that hold its longest word.
+    """
+    plain = texts.select("job_link", plain_phrase("text").alias("text"))
+    words = plain.select("job_link", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).distinct()
+    longest = F.array_max(F.transform(F.split("phrase", " "), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
+    likely = words.join(phrases.select("phrase", longest.alias("word")), "word").groupBy("job_link").agg(F.collect_set("phrase").alias("phrases"))
+    spaced = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
+    found = F.filter("phrases", lambda p: F.contains(spaced(F.col("text")), spaced(p)))
+    return plain.join(likely, "job_link").select("job_link", F.explode(found).alias("phrase")).distinct()
 
 
 def skill_tagger(postings: DataFrame, skill_lists: DataFrame, summaries: DataFrame,
-                 min_support: int = 5, min_precision: float = 0.5) -> DataFrame:
+                 min_precision: float = 0.5, prior_mentions: float = 2.0) -> DataFrame:
     """``(job_link, skill, confidence)``: predicted skills of postings without a list.
 
-    A skill is a normalized token (trimmed, lower-cased).  A summary
-    mentions a skill when one of its phrases equals it, both without marks (an
-    equi-join, never a scan of every skill over every text).  On postings
-    with a list, ``confidence`` is the share of mentions that are also
-    listed; postings without a list get every mentioned skill whose
-    confidence and support pass the thresholds.
+    A skill is a normalized token (trimmed, lower-cased).  A summary mentions a skill when it holds the skill's
+    words, both without marks.  On postings with a list, ``confidence`` is the share of mentions that are also
+    listed; postings without a list get every mentioned skill whose confidence reaches ``min_precision``.  A
+    skill with few mentions leans on the share among all skills, which counts as ``prior_mentions`` mentions.
     """
     links = postings.where(F.col("job_link").isNotNull()).select("job_link").distinct()
     listed = (skill_lists.where(F.col("job_link").isNotNull() & F.col("job_skills").isNotNull())
@@ -196,18 +198,14 @@ def skill_tagger(postings: DataFrame, skill_lists: DataFrame, summaries: DataFra
               .select("job_link", normalize_skill("s").alias("skill")).where(F.col("skill") != "")
               .dropDuplicates())
     has_list = listed.select("job_link").distinct()
-    vocabulary = listed.groupBy("skill").agg(F.count("*").alias("lists")).where(F.col("lists") >= min_support)
     texts = (summaries.where(F.col("job_link").isNotNull() & F.col("job_summary").isNotNull())
              .join(links, "job_link").select("job_link", F.col("job_summary").alias("text")))
-    phrases = vocabulary.select(plain_phrase("skill").alias("phrase"), "skill").where(F.col("phrase") != "")
-    lengths = sorted(r.n for r in phrases.select(F.size(F.split("phrase", " ")).alias("n")).distinct().collect())
-    mentions = (summary_ngrams(texts, lengths or [1]).join(phrases, "phrase")
-                .select("job_link", "skill"))
-    train = mentions.join(has_list, "job_link")
-    rates = (train.join(listed.withColumn("hit", F.lit(1)), ["job_link", "skill"], "left")
-             .groupBy("skill").agg(F.count("*").alias("support"), F.count("hit").alias("hits"))
-             .where(F.col("support") >= min_support)
-             .select("skill", (F.col("hits") / F.col("support")).alias("confidence"))
+    phrases = listed.select("skill").distinct().select(plain_phrase("skill").alias("phrase"), "skill").where(F.col("phrase") != "")
+    mentions = materialize(mentioned_phrases(texts, phrases.select("phrase").distinct()).join(phrases, "phrase").select("job_link", "skill"), "mentions")
+    known = mentions.join(has_list, "job_link").join(listed.withColumn("hit", F.lit(1)), ["job_link", "skill"], "left")
+    rates = known.groupBy("skill").agg(F.count("*").alias("support"), F.count("hit").alias("hits"))
+    overall = rates.agg((F.sum("hits") / F.sum("support")).alias("share"))
+    rates = (rates.crossJoin(F.broadcast(overall))  # a single row
+             .select("skill", ((F.col("hits") + F.col("share") * prior_mentions) / (F.col("support") + prior_mentions)).alias("confidence"))
              .where(F.col("confidence") >= min_precision))
-    unlisted = mentions.join(has_list, "job_link", "left_anti")
-    return unlisted.join(rates, "skill").select("job_link", "skill", "confidence")
+    return mentions.join(has_list, "job_link", "left_anti").join(rates, "skill").select("job_link", "skill", "confidence")

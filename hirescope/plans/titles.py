@@ -12,12 +12,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators.ranking import with_position
 from hirescope.operators.tokens import row_weight
 
 from hirescope.functions import normalize_skill, skill_tokens
@@ -83,39 +81,28 @@ def title_normalizer(postings: DataFrame) -> DataFrame:
                     "postings"))
 
 
-def title_clusters(wide: DataFrame, k: int | None = None, seed: int = 11, min_postings: int = 1) -> DataFrame:
+def title_clusters(wide: DataFrame, k: int = 50, seed: int = 11, num_features: int = 1 << 12) -> DataFrame:
     """``(job_title, cluster, cluster_label, postings)``: titles grouped by requested skills.
 
-    Each title is a TF-IDF vector of the normalized skills its postings list,
-    assembled from per-(title, skill) counts so a title's row holds one entry
-    per distinct skill however many postings it has; k-means groups the
-    vectors.  ``wide`` may carry a row weight ``w`` (rows standing for
-    several wide rows, see :mod:`hirescope.plans.weighted`).  ``k`` defaults
-    to the number of canonical titles with at least five postings (between 2
-    and 200).  A cluster is labelled by the canonical title with most
-    postings in it.
+    Each title is a TF-IDF vector of the normalized skills its postings list, hashed to ``num_features`` places.  It is
+    assembled from per-(title, skill) counts, taken by their logarithm, so a title's row stays small however many
+    postings it has; k-means groups the vectors.  ``wide`` may carry a row weight ``w`` (rows standing for several
+    wide rows, see :mod:`hirescope.plans.weighted`).  ``k`` is the greatest number of clusters; choose it by the
+    number of roles wanted.  A cluster is labelled by the canonical title with most postings in it.
     """
     rows = wide.where(F.col("job_title").isNotNull() & F.col("job_skills").isNotNull())
     rows = rows.select("job_title", "job_skills", row_weight(rows).alias("w"))
     pairs = (rows.select("job_title", "w", F.explode(skill_tokens("job_skills")).alias("s"))
              .select("job_title", "w", normalize_skill("s").alias("skill")).where(F.col("skill") != "")
              .groupBy("job_title", "skill").agg(F.sum("w").alias("n")))
-    # Term ids: consecutive positions of the distinct skills, numbered without one task.
-    terms = with_position(pairs.select("skill").distinct(), [F.col("skill")], "term")
-    size = terms.count() + 1
-    to_vector = F.udf(lambda ids, counts: SparseVector(size, sorted(zip(ids, map(float, counts)))), VectorUDT())
-    # One row per title holding its distinct skills (bounded by the vocabulary, not by postings).
-    bags = (pairs.join(terms, "skill")
-            .groupBy("job_title").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("t"))
-            .select("job_title", to_vector(F.col("t.term"), F.col("t.n")).alias("tf")))
-    counts = (rows.groupBy("job_title").agg(F.sum("w").cast("long").alias("postings"))
-              .where(F.col("postings") >= min_postings))
+    # A skill stands in the bag once more for every doubling of its count.
+    copies = F.array_repeat("skill", (F.floor(F.log2("n")) + 1).cast("int"))
+    bags = pairs.groupBy("job_title").agg(F.flatten(F.collect_list(copies)).alias("skills"))
+    counts = rows.groupBy("job_title").agg(F.sum("w").cast("long").alias("postings"))
     names = title_normalizer(rows.select("job_title", "w")).select("job_title", "canonical_title")
     data = bags.join(counts, "job_title").join(names, "job_title")
-    if k is None:
-        roles = names.join(counts, "job_title").groupBy("canonical_title").agg(F.sum("postings").alias("n"))
-        k = max(2, min(200, roles.where(F.col("n") >= 5).count()))
     model = Pipeline(stages=[
+        HashingTF(inputCol="skills", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hirescope.plans import models, runs, titles
+from hirescope.plans import demand, models, runs, titles
 from hirescope.schema import POSTINGS_SCHEMA
 from hirescope.sources.tables import read_job_tables
 from tests.conftest import data_dir
@@ -127,3 +127,23 @@ def test_all_texts_of_a_link_and_rare_words_count(spark):
     model, docs = models.fit_topics(summaries, k=2, max_iter=2)
     terms = {r.term for r in models.topic_terms(model, docs, 1 << 18).collect()}
     assert terms == {"zymurgy", "brewing", "nursing"}
+
+
+def test_rare_skills_and_short_words_count(spark):
+    # Made-up rows: a skill of a single list, and two-letter words.
+    postings = spark.createDataFrame([("a",), ("b",)], "job_link string")
+    lists = spark.createDataFrame([("a", "Zymurgy")], "job_link string, job_skills string")
+    summaries = spark.createDataFrame([("a", "zymurgy hr hr"), ("b", "Zymurgy, hr!")], "job_link string, job_summary string")
+    assert [tuple(r)[:2] for r in models.skill_tagger(postings, lists, summaries).collect()] == [("b", "zymurgy")]
+    model, docs = models.fit_topics(summaries, k=2, max_iter=2)
+    assert {r.term for r in models.topic_terms(model, docs, 1 << 14).collect()} == {"zymurgy", "hr"}
+
+
+def test_one_given_company_is_kept(spark):
+    # Made-up companies; the given one is not among the largest.
+    rows = [(f"{c}{i}", c) for c, n in (("big", 3), ("mid", 2), ("small", 1)) for i in range(n)]
+    postings = spark.createDataFrame(rows, "job_link string, company string")
+    lists = postings.select("job_link", F.lit("sql").alias("job_skills"))
+    texts = postings.select("job_link", F.lit("text").alias("job_summary"))
+    pair = lambda **given: tuple(demand.company_skill_overlap(postings, lists, texts, **given).first())[1:3]
+    assert pair() == ("big", "mid") and pair(a="small") == ("small", "big") and pair(b="big") == ("mid", "big")
