@@ -74,6 +74,10 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty((0, len(STATISTICS)), np.int64)
 
 
+# Labels to learn from, before those of documents that fail the fixed rules go: a few hundred KB when broadcast.
+DRAWN_LABELS = 80_000
+
+
 def ratios(statistics: np.ndarray) -> np.ndarray:
     """The features of the trees: statistics relative to the length of the text."""
     s = dict(zip(STATISTICS, statistics.T.astype(float)))
@@ -137,8 +141,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> D
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` would keep, with all their columns, without a shuffle."""
-    trees = train_judge(document_statistics(docs), labels)
+    """The rows of ``docs`` that pass the fixed rules and the trees, with all their columns, without a shuffle.
+
+    For training, only documents with one of the ``DRAWN_LABELS`` labels of least hash are measured.
+    """
+    drawn = (labels.where("quality is not null").select("doc_id").distinct()
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(DRAWN_LABELS))
+    trees = train_judge(document_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")), labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
