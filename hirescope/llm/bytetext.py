@@ -42,10 +42,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and the offsets of its rows; a null is an empty text."""
+    """The UTF-8 bytes of a string column, or those of a binary one, and the offsets of its rows; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    if column.type != pa.large_binary():
+        column = column.cast(pa.large_string())
+    column = column.fill_null("")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     if not len(column):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)

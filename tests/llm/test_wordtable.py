@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from hirescope.llm import bpe, bytetext, fingerprints, tokenfiles
+from hirescope.llm import bpe, bytetext, fingerprints, tokenfiles, wordtable
 from hirescope.llm.wordtable import WordTable
 
 
@@ -52,3 +52,13 @@ def test_such_words_have_different_hashes_and_fingerprints():
     data, offsets = bytetext.text_bytes(pa.array([f"x {one} ", other, f"{one}\nx", None, ""]))
     _, _, hashes, row = bytetext.words(data, offsets)
     assert row.tolist() == [0, 0, 1, 2, 2] and len(set(hashes.tolist())) == 3 and hashes[1] == hashes[3]
+
+
+def test_words_with_one_hash_are_told_apart(monkeypatch):
+    # All words of one length get the same hash here.
+    monkeypatch.setattr(wordtable, "whole_hash", lambda data, start, end: (end - start).astype(np.uint64))
+    table = WordTable(lambda words: (np.array([w[0] for w in words]), np.ones(len(words), int)))
+    data = np.frombuffer(b"a b cc dd a c cc", np.uint8)
+    start, end = np.array([0, 2, 4, 7, 10, 12, 14]), np.array([1, 3, 6, 9, 11, 13, 16])
+    for _ in range(2):
+        assert bytes(table.ids_of(data, start, end)[0].tolist()) == b"abcdacc"
