@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import history, versions
 from hirescope.plans import (
-    dashboard, demand, duplicates, estimates, level_audit, load, models, profiles, quality, recommend, searches, skill_graph, suggestions, titles, weighted,
+    dashboard, demand, duplicates, estimates, level_audit, load, models, pay, profiles, quality, recommend, rules, searches,
+    skill_graph, suggestions, titles, weighted,
 )
 from hirescope.plans.wide import build_skewed_wide_table, build_wide_table, write_wide_table
 from hirescope.session import materialize, run_folder
@@ -357,3 +358,23 @@ def run_search_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_job_level_audit(spark: SparkSession, folder: str) -> DataFrame:
     return level_audit.job_level_audit(read_table(spark, folder, "weekly_adverts"))
+
+
+def run_skill_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.skill_rules(rules.wide_link_skills(*read_job_tables(spark, folder)))
+
+
+def run_pay_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    return pay.pay_by_position(read_table(spark, folder, "advert_sightings"))
+
+
+def run_pay_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return pay.pay_estimates(read_table(spark, folder, "advert_sightings"))
+
+
+def run_skill_pay_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return pay.skill_pay_effect(read_table(spark, folder, "advert_sightings"))
+
+
+def run_advert_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return pay.advert_survival(read_table(spark, folder, "advert_sightings"))

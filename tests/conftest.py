@@ -11,7 +11,7 @@ import pytest
 
 from hirescope.session import get_session
 
-TABLES = ["job_postings", "job_skill_lists", "job_summaries", "raw_exports", "title_searches", "weekly_adverts"]
+TABLES = ["job_postings", "job_skill_lists", "job_summaries", "raw_exports", "title_searches", "weekly_adverts", "advert_sightings"]
 
 
 def data_dir(name: str) -> str:
