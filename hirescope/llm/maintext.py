@@ -24,9 +24,6 @@ LABELLED_BLOCKS = """
 6 1.0 0 0.0 12 0.0 -1 1 0
 4 1.0 3 1.0 5 1.0 0 1 0
 1 1.0 1 1.0 1 1.0 -1 1 0
-2 1.0 1 1.0 1 1.0 0 0 0
-3 1.0 2 1.0 4 0.8 0 0 0
-5 0.9 6 1.0 9 0.0 0 0 0
 12 0.0 1 1.0 9 0.0 -1 1 0
 9 0.0 1 1.0 11 0.0 0 1 0
 30 0.1 12 0.0 40 0.0 -1 1 0
@@ -39,9 +36,6 @@ LABELLED_BLOCKS = """
 6 0.0 40 0.0 3 0.5 -1 0 0
 40 0.2 10 0.6 12 0.3 -1 0 0
 90 0.0 15 0.1 10 0.0 -1 0 0
-8 0.0 2 1.0 3 1.0 0 0 0
-4 0.5 30 0.0 5 0.7 0 0 0
-6 0.0 4 0.8 0 0.0 0 0 0
 5 0.0 70 0.0 0 0.0 0 1 0
 7 0.9 7 0.9 6 1.0 1 0 0
 5 1.0 50 0.0 6 1.0 1 0 0
@@ -58,19 +52,6 @@ LABELLED_BLOCKS = """
 30 0.0 0 0.0 0 0.0 1 0 1
 3 0.0 80 0.0 14 0.2 1 0 1
 300 0.0 9 0.0 14 0.0 1 0 1
-50 0.0 8 0.0 60 0.0 0 0 1
-75 0.1 50 0.0 80 0.0 0 0 1
-35 0.0 70 0.0 12 0.0 0 0 1
-120 0.0 6 1.0 40 0.0 0 0 1
-9 0.0 5 1.0 90 0.0 0 0 1
-12 0.0 60 0.0 55 0.0 0 0 1
-5 0.0 45 0.0 50 0.0 0 0 1
-20 0.0 80 0.0 30 0.0 0 0 1
-200 0.2 12 0.0 6 0.5 0 0 1
-40 0.0 0 0.0 45 0.0 0 0 1
-70 0.0 0 0.0 0 0.0 0 0 1
-250 0.0 0 0.0 3 1.0 0 0 1
-30 0.0 1 1.0 40 0.0 0 0 1
 150 0.0 40 0.0 30 0.0 -1 1 0
 70 0.0 9 0.0 90 0.0 -1 1 0
 20 0.0 1 1.0 15 0.0 -1 1 0
@@ -109,6 +90,33 @@ LABELLED_BLOCKS = """
 8 0.0 2 1.0 3 1.0 1 0 1
 5 0.0 30 0.5 0 0.0 1 0 1
 """
+# Whole made-up pages.  Each line lists a page's blocks in order by their numbers of words: * behind one whose words are
+# all links, ~ where half are, and + before main text.  They are learned twice: with marks and without any.
+LABELLED_PAGES = """
+1* 1* 1* 1* 7 +9 +55 +80 +30 +62 14
+2* 1* 3* +6 +45 +20 +90 +12 +70 5* 6* 7* 9
+1* 2* 2* 11 8 +12 +140 +60 +4 +95 +33 3* 4* 10
+5 3* 3* +8 +25 +110 +40 8~ 12
+1* 1* 2* 13 +5 +18 +75 +1 +48 +22 11
+4 9 +7 +36 +52 +28 6
++10 +64 +31 +85 2* 2* 15
+1* 1* 5 +14 +100 +9 +120 +3 +44 1* 1* 1* 8
+2* 2* 12~ 10 +11 +27 +66 +15 +50 +17 16
+3* 1* 9 +8 +200 7
+1* 1* 1* 6 +3 +42 +38 +6 +29 +58 4* 9* 5
++250 12* 14*
++120
++22
+1* 1* +9 +140 +85
+2* 2* 8 +11 +47 +30
++14 +60
++7 +36 +240
+6 2* 4* 2* +13 +34 +21 +71 +10 +24 +19 13
+1* 10 +6 +16 +88 +2 +35 9 4
+1* 2* 8 +7 +30 +9 +6 +11 +4 +8 +41 +5 +7 +12 +66 12
+3* 3* +12 +8 +5 +10 +9 +3 +14 +26 +7 +9 +18 2* 6
+2* 1* 1* 9 +10 +2 +15 +6 +1 +9 +13 +8 +90 +4 +11 +37 10
+"""
 HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "button"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr img".split())
@@ -145,8 +153,8 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        # Open elements, each with the three marks as they were before it.
-        self.open: list[tuple[str, int, int, int]] = []
+        # Open elements, each with the three marks and the link state as they were before it.
+        self.open: list[tuple[str, int, int, int, int]] = []
         self.article = self.aside = self.around = self.links = 0
         self.hidden = ""
         self.text: list[str] = []
@@ -169,17 +177,16 @@ class _Blocks(HTMLParser):
         if tag in HIDDEN:
             self.hidden = tag
         elif tag == "a":
-            self.links = 1
+            self.links = int(any(key == "href" for key, _ in attrs))
         elif tag == "br":
             self.text.append(" ")
         elif tag not in INLINE:
             self.cut()
-            self.links = 0
             if tag in VOID or tag == "p":
                 return
             aside = tag in ASIDE or tag == "header" and not self.article or tag not in ("html", "body", *ARTICLE) and any(
                 _names_aside(value) for key, value in attrs if key in ("class", "id", "role") and value)
-            self.open.append((tag, self.article, self.aside, self.around))
+            self.open.append((tag, self.article, self.aside, self.around, self.links))
             if tag in ARTICLE:
                 self.article += 1
                 self.around = self.around + self.aside if tag == "article" else 0
@@ -200,7 +207,7 @@ class _Blocks(HTMLParser):
             self.cut()
             if any(tag == name for name, *_ in self.open):
                 while True:
-                    name, self.article, self.aside, self.around = self.open.pop()
+                    name, self.article, self.aside, self.around, self.links = self.open.pop()
                     if name == tag:
                         break
 
@@ -225,23 +232,34 @@ def page_blocks(html: str) -> list[list]:
     return [[*block, aside or around and free] for *block, aside, around in parser.blocks]
 
 
+def with_neighbours(own: np.ndarray) -> np.ndarray:
+    """Words and link density of every block of a page, followed by those of the block before and the block behind."""
+    padded = np.pad(own, ((1, 1), (0, 0)))
+    return np.column_stack([own, padded[:-2], padded[2:]])
+
+
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """Texts of a page's blocks and their features, as in ``LABELLED_BLOCKS`` without the label."""
     blocks = page_blocks(html)
     if not blocks:
         return [], np.empty((0, 8))
     own = np.array([(n, min(linked / n, 1.0)) for _, n, linked, _, _ in blocks])
-    padded = np.pad(own, ((1, 1), (0, 0)))
     inside = np.array([b[3] for b in blocks])
     place = np.where(inside, 1, -1 if inside.any() else 0)
-    return [b[0] for b in blocks], np.column_stack([own, padded[:-2], padded[2:], place, [b[4] for b in blocks]])
+    return [b[0] for b in blocks], np.column_stack([with_neighbours(own), place, [b[4] for b in blocks]])
 
 
 @lru_cache(maxsize=1)
 def block_tree() -> boosting.Trees:
-    """The decision tree: a single one, grown on the labelled table until its blocks are told apart."""
-    table = np.array([line.split() for line in LABELLED_BLOCKS.strip().splitlines()], float)
-    return boosting.fit(table[:, :-1], table[:, -1], [0] * 8, trees=1, depth=7, rate=1.0, penalty=0.01, least=0.1)
+    """The decision tree: a single one, grown on the labelled blocks until they are told apart."""
+    table = [np.array([line.split() for line in LABELLED_BLOCKS.strip().splitlines()], float)]
+    for page in LABELLED_PAGES.strip().splitlines():
+        blocks = [(float(b.strip("+*~")), 1.0 if "*" in b else 0.5 if "~" in b else 0.0) for b in page.split()]
+        main = np.array(["+" in b for b in page.split()], float)
+        for place, aside in ((2 * main - 1, 1 - main), (2 * main - 1, 0 * main), (0 * main, 0 * main)):
+            table.append(np.column_stack([with_neighbours(np.array(blocks)), place, aside, main]))
+    table = np.concatenate(table)
+    return boosting.fit(table[:, :-1], table[:, -1], [0] * 8, trees=1, depth=9, rate=1.0, penalty=0.01, least=0.1)
 
 
 def main_text(html: str | None) -> str:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirescope.llm import boosting, bpe, chat, fingerprints, maintext, mixing, quality, tokenfiles, warc
+from hirescope.llm.jobs import read_table
+from tests.conftest import data_dir
 
 ODD = ["", None, " \n\t", "one", "Hello WORLD's isn't 12345", "a<|endoftext|>b", "aaaa aaaaaaa", "ΑΣ İstanbul é é", "日本語 テスト",
        "x  y  z\x85 q\n", "word " * 3000, "word " * 3000]
@@ -157,6 +160,34 @@ def test_main_text_in_layout_without_article():
     assert maintext.main_text(f"<div class='layout has-sidebar'><div>{body}</div><div class=sidebar>{body}</div></div>") == body
 
 
+def test_main_text_by_words_and_links_alone():
+    # Made-up pages without any name or landmark tag.
+    text = lambda n: " ".join(f"w{i}" for i in range(n))
+    article = [f"<h2>{text(7)}</h2>", *(f"<p>{text(n)}</p>" for n in (72, 35, 3, 51, 11, 94))]
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>{text(i)}</a></li>" for i in (1, 2, 1, 3)) + "</ul>"
+    more = f"<a href=/next><div>{text(6)}</div><div>{text(25)}</div></a>"
+    want = " ".join(text(n) for n in (7, 72, 35, 3, 51, 11, 94))
+    for before, behind in ((menu, f"<div>{text(12)}</div>"), (menu + f"<div>{text(8)}</div>", more), ("", more + menu), (menu, more + f"<div>{text(9)}</div>")):
+        assert maintext.main_text(f"<div>{before}</div><div>{''.join(article)}</div><div>{behind}</div>") == want
+    assert maintext.main_text(f"<p>{text(150)}") == text(150)
+
+
+def test_main_text_with_links_left_open():
+    body = "word " * 40 + "end."
+    assert maintext.main_text(f"<article><a name=top><p>{body}</p><div><a href=/x>{'more ' * 5}</div><p>{body}</p></article>").endswith(body)
+
+
+def test_main_text_of_stored_pages_without_marks(spark):
+    """With all names and landmark tags taken out, nearly the same words are found."""
+    shared = found = wanted = 0
+    for row in read_table(spark, data_dir("sf0.01"), "pages").select("html").collect():
+        plain = re.sub(r"<(/?)(?:nav|article|main|footer|aside|header|form)\b[^>]*>", r"<\1div>", row.html or "")
+        plain = re.sub(r"""\s(?:class|id|role)=(?:"[^"]*"|'[^']*'|[^\s>]+)""", "", plain)
+        want, got = (Counter(maintext.main_text(html).split()) for html in (row.html, plain))
+        shared, found, wanted = shared + (want & got).total(), found + got.total(), wanted + want.total()
+    assert shared >= 0.99 * found and shared >= 0.99 * wanted
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 50), None if i % 9 == 0 else f"s{i * i % 7}") for i in range(3000)] + [(7, None, "s0")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("clash"))
