@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hirescope.operators.tokens import row_weight
 
 from hirescope.functions import normalize_skill, skill_tokens
+from hirescope.session import materialize
 
 # Seniority and level words dropped from the start of titles and behind separators (matched as whole words).
 SENIORITY_WORDS = ["senior", "sr", "junior", "jr", "lead", "principal", "staff", "entry level",
@@ -91,7 +92,8 @@ def title_clusters(wide: DataFrame, k: int = 50, seed: int = 11, num_features: i
     number of roles wanted.  A cluster is labelled by the canonical title with most postings in it.
     """
     rows = wide.where(F.col("job_title").isNotNull() & F.col("job_skills").isNotNull())
-    rows = rows.select("job_title", "job_skills", row_weight(rows).alias("w"))
+    # Stored, like the vectors below, since every step of the learning reads them again.
+    rows = materialize(rows.select("job_title", "job_skills", row_weight(rows).alias("w")), "title-skills")
     pairs = (rows.select("job_title", "w", F.explode(skill_tokens("job_skills")).alias("s"))
              .select("job_title", "w", normalize_skill("s").alias("skill")).where(F.col("skill") != "")
              .groupBy("job_title", "skill").agg(F.sum("w").alias("n")))
@@ -100,7 +102,7 @@ def title_clusters(wide: DataFrame, k: int = 50, seed: int = 11, num_features: i
     bags = pairs.groupBy("job_title").agg(F.flatten(F.collect_list(copies)).alias("skills"))
     counts = rows.groupBy("job_title").agg(F.sum("w").cast("long").alias("postings"))
     names = title_normalizer(rows.select("job_title", "w")).select("job_title", "canonical_title")
-    data = bags.join(counts, "job_title").join(names, "job_title")
+    data = materialize(bags.join(counts, "job_title").join(names, "job_title"), "title-bags")
     model = Pipeline(stages=[
         HashingTF(inputCol="skills", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="tfidf"),

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hirescope.plans import demand, models, runs, titles
+from hirescope.plans import demand, models, runs, titles, weighted
 from hirescope.schema import POSTINGS_SCHEMA
 from hirescope.sources.tables import read_job_tables
 from tests.conftest import data_dir
@@ -48,6 +48,13 @@ def test_title_clusters_follow_skills(spark):
     assert got["Nurse"] == got["Registered Nurse"] != got["Data Engineer"]
 
 
+def test_link_weights_stay_off_the_driver(spark):
+    # Small tables, which Spark would send whole to every task if the joins left it the choice.
+    rows = weighted.skill_rows(*read_job_tables(spark, data_dir("sf0.01")), by=["job_title"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_level_classifier_holds_out(spark):
     p, s, m = read_job_tables(spark, data_dir("sf0.01"))
     texts = models.posting_texts(p, m)
