@@ -1,28 +1,28 @@
-"""Near-duplicate advert texts: MinHash LSH with exact verification.
+"""Near-duplicate advert texts: MinHash buckets, leaders and exact verification.
 
 Each link's texts become a set of word 5-shingles (words are maximal runs of
-non-white-space, lower-cased), stored as 64-bit hashes.  A MinHash signature
-of ``bands * rows`` values is cut into bands; links whose band values agree
+non-white-space, lower-cased), stored as sorted 32-bit hashes.  A MinHash signature
+of ``BANDS * ROWS`` values is cut into bands; links whose band values agree
 share a bucket.  With 20 bands of 5 rows, a pair with Jaccard similarity 0.9
 shares a bucket with probability above 0.99999998.
 
-Candidates are never formed as all pairs of a bucket.  Instead each bucket
-is resolved in pivot rounds: the least link still in the bucket's candidate
-pool is the pivot, every other member is compared with it exactly
-(shingle-set Jaccard via joins), members with similarity >= ``accept`` take it
-as a duplicate target, and members with similarity >= ``tight`` leave the
-candidate pool.  Because Jaccard distance is a metric, a member that fails
-the pivot (similarity < ``accept``) has similarity below
-``1 - (tight - accept)`` with every member removed alongside the pivot
-(similarity >= ``tight``): with 0.7 and 0.8, no link at >= 0.9 is ever
-skipped, and each member ends with the least such link or a smaller one.  Work per round is linear in the bucket's size, so a template
-copied across a third of all postings costs one comparison per copy.
+Candidates are never formed as all pairs of a bucket.  First every link is
+compared with the least link of each of its buckets, and the least one with
+similarity >= ``tight`` becomes its leader; a link without any leads itself.
+Then it is compared with the leaders of the other links in its buckets, as far as
+they are smaller than the least near copy found so far.  Jaccard distance is a metric, so where two links
+have a similarity of 0.9, the leader of one (``tight`` = 0.8) has at least 0.7
+(``accept``) with the other: no such link is ever skipped, and each link ends with the
+least one or a smaller near copy.  A family of copies has few leaders however many
+links it has, so the work grows with the number of links, in a fixed number of steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,8 @@ ROWS = 5
 ACCEPT = 0.7
 TIGHT = 0.8
 WORD_GAP = r"(?U)\s+"
+# Shingles hashed at a time, to bound a task's memory.
+BLOCK = 1 << 20
 
 
 def link_texts(summaries: DataFrame) -> DataFrame:
@@ -43,135 +45,154 @@ def link_texts(summaries: DataFrame) -> DataFrame:
             .select("job_link", "job_summary").dropDuplicates())
 
 
-def shingles(texts: DataFrame) -> DataFrame:
-    """``(job_link, sh)``: distinct hashed word shingles of each link's texts."""
-    words = F.filter(F.split(F.lower("job_summary"), WORD_GAP), lambda w: w != "")
-    starts = F.sequence(F.lit(1), F.size("w") - SHINGLE_WORDS + 1)
-    grams = F.when(F.size("w") >= SHINGLE_WORDS, F.transform(
-        starts, lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i, SHINGLE_WORDS)))))
-    return (texts.select("job_link", words.alias("w"))
-            .select("job_link", F.explode(grams).alias("sh")).dropDuplicates())
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
 
 
-def word_count() -> F.Column:
-    return F.size(F.filter(F.split(F.lower("job_summary"), WORD_GAP), lambda w: w != ""))
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(job_link, words, shingles)`` from word hashes: a text's distinct shingles as sorted unsigned 32-bit integers."""
+    factors = np.random.default_rng(3).integers(1, 2**63, size=SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+    for batch in batches:
+        words = batch.column("words")
+        found = []
+        for row in range(len(words)):
+            hashes = words[row].values.to_numpy().view(np.uint64)
+            n = len(hashes) - SHINGLE_WORDS + 1
+            found.append(np.unique((_mix(sum(hashes[i:i + n] * factors[i] for i in range(SHINGLE_WORDS))) >> np.uint64(32))
+                                   .astype(np.uint32)).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("job_link"), pa.array(found, pa.binary())], ["job_link", "shingles"])
 
 
-def _minhash(num_hashes: int, seed: int):
+def _signed(bands: int, rows: int, seed: int):
+    """Joins the texts of each link, which follow one another, and adds the link's buckets, one for each band."""
     rng = np.random.default_rng(seed)
-    mult = rng.integers(1, 2**63, size=num_hashes, dtype=np.uint64) | np.uint64(1)
-    add = rng.integers(0, 2**63, size=num_hashes, dtype=np.uint64)
-
-    def run(batches):
-        import xxhash
-
-        for pdf in batches:
-            links, sigs = [], []
-            for link, text in zip(pdf["job_link"], pdf["job_summary"]):
-                words = text.lower().split()
-                if len(words) < SHINGLE_WORDS:
-                    continue
-                hashed = np.unique(np.fromiter(
-                    (xxhash.xxh64_intdigest(" ".join(words[i:i + SHINGLE_WORDS]))
-                     for i in range(len(words) - SHINGLE_WORDS + 1)), dtype=np.uint64))
-                # Multiply-add hashing on wrapping 64-bit integers, one row per hash function.
-                values = np.multiply.outer(mult, hashed) + add[:, None]
-                links.append(link)
-                sigs.append(values.min(axis=1).view(np.int64).tolist())
-            yield pd.DataFrame({"job_link": links, "sig": sigs})
+    factors = rng.integers(1, 2**63, size=(bands * rows, 1), dtype=np.uint64) | np.uint64(1)
+    shifts = rng.integers(0, 2**63, size=(bands * rows, 1), dtype=np.uint64)
+    places = rng.integers(1, 2**63, size=(bands, rows), dtype=np.uint64) | np.uint64(1)
+
+    def buckets(shingles: np.ndarray) -> np.ndarray:
+        least = np.full(bands * rows, 2**64 - 1, np.uint64)
+        hashes = _mix(shingles.astype(np.uint64) + np.uint64(1))
+        for at in range(0, len(hashes), BLOCK // (bands * rows)):
+            least = np.minimum(least, (hashes[at:at + BLOCK // (bands * rows)] * factors + shifts).min(axis=1))
+        keys = (_mix(least).reshape(bands, rows) * places).sum(axis=1, dtype=np.uint64)
+        return _mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
+
+    def record(links: list[str], sets: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.concatenate([buckets(s) for s in sets])
+        ends = np.arange(0, len(keys) + 1, bands, dtype=np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(links, pa.string()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                                           pa.ListArray.from_arrays(ends, pa.array(keys))], ["job_link", "shingles", "buckets"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        link, parts, links, sets = None, [], [], []
+        for batch in batches:
+            for name, shingles in zip(batch.column("job_link").to_pylist(), batch.column("shingles")):
+                if name != link and parts:
+                    links.append(link)
+                    sets.append(parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts)))
+                    parts = []
+                link = name
+                parts.append(np.frombuffer(shingles.as_py(), np.uint32))
+                if len(parts) > 64:
+                    parts = [np.unique(np.concatenate(parts))]
+            if links:
+                yield record(links, sets)
+                links, sets = [], []
+        if parts:
+            yield record([link], [np.unique(np.concatenate(parts))])
     return run
 
 
-def signatures(texts: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 7) -> DataFrame:
-    """``(job_link, band, bucket)``: one LSH bucket per band of each link.
+def shingle_sets(texts: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 7) -> DataFrame:
+    """``(id, job_link, shingles, buckets)`` for each link of ``texts``, whose texts have five words or more.
 
-    A text's MinHash signature is computed in one pass inside its task
-    (numpy over the text's shingle hashes); a link's signature is the
-    element-wise minimum over its texts, which equals the signature of the
-    union of their shingles.
+    Ids ascend with the links by code point.
+    """
+    words = F.transform(F.filter(F.split(F.lower("job_summary"), WORD_GAP), lambda w: w != ""), lambda w: F.xxhash64(w))
+    hashed = texts.select("job_link", words.alias("words")).mapInArrow(_shingles, "job_link string, shingles binary")
+    # Stored, since sorting reads its input twice.
+    hashed = materialize(hashed, "near_dup_shingles")
+    ordered = hashed.repartitionByRange("job_link").sortWithinPartitions("job_link")
+    signed = ordered.mapInArrow(_signed(bands, rows, seed), "job_link string, shingles binary, buckets array<bigint>")
+    return materialize(signed.withColumn("id", F.monotonically_increasing_id()), "near_dup_sets")
+
+
+def _likeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sims = []
+        for a, b in zip(batch.column("shingles"), batch.column("others")):
+            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
+            both = np.sort(np.concatenate([a, b]))
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            sims.append(shared / (len(both) - shared))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("other"), pa.array(sims, pa.float64())], ["id", "other", "sim"])
+
+
+def jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(id, other, sim)``: exact Jaccard similarity of the shingle sets of ``pairs`` (id, other).
+
+    One link may be the other of a great many; its pairs are split over several tasks where they outgrow one.
     """
-    n = bands * rows
-    per_text = texts.mapInPandas(_minhash(n, seed), "job_link string, sig array<bigint>")
-    sig = per_text.groupBy("job_link").agg(*[F.min(F.col("sig")[i]).alias(f"h{i}") for i in range(n)])
-    keyed = F.array(*[F.struct(F.lit(b).alias("band"),
-                               F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
-                      for b in range(bands)])
-    return sig.select("job_link", F.explode(keyed).alias("k")).select("job_link", "k.band", "k.bucket")
-
-
-def jaccard(pairs: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(job_link, pivot, sim)``: exact Jaccard similarity of shingle sets."""
-    left = pairs.join(sets, "job_link")
-    right = sets.select(F.col("job_link").alias("pivot"), "sh")
-    inter = left.join(right, ["pivot", "sh"]).groupBy("job_link", "pivot").agg(F.count("*").alias("inter"))
-    a = sizes.select("job_link", F.col("n").alias("na"))
-    b = sizes.select(F.col("job_link").alias("pivot"), F.col("n").alias("nb"))
-    return (pairs.join(inter, ["job_link", "pivot"], "left").join(a, "job_link").join(b, "pivot")
-            .select("job_link", "pivot",
-                    (F.coalesce("inter", F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce("inter", F.lit(0))))
-                    .alias("sim")))
-
-
-def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight: float = TIGHT,
-                           max_rounds: int = 10_000) -> DataFrame:
+    own = pairs.join(sets.select("id", "shingles").hint("merge"), "id")
+    others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("others"))
+    return own.join(others.hint("merge"), "other").select("id", "other", "shingles", "others").mapInArrow(
+        _likeness, "id bigint, other bigint, sim double")
+
+
+def near_pairs(sets: DataFrame, accept: float, tight: float) -> DataFrame:
+    """``(id, other)``: smaller near copies of links, among them the least one that each must have."""
+    members = materialize(sets.select("id", F.explode("buckets").alias("bucket")), "near_dup_buckets")
+    least = members.groupBy("bucket").agg(F.min("id").alias("other"), F.count("*").alias("m")).where("m > 1").drop("m")
+    firsts = materialize(members.join(least.hint("merge"), "bucket").where("other < id").groupBy("id")
+                         .agg(F.array_sort(F.collect_set("other")).alias("others")), "near_dup_firsts")
+    # Nearly always the least of them is near enough, and the others need no comparison.
+    close = materialize(jaccard(firsts.select("id", F.col("others")[0].alias("other")), sets), "near_dup_round")
+    rest = firsts.join(close.where(F.col("sim") >= tight).select("id").hint("merge"), "id", "left_anti")
+    further = rest.select("id", F.explode(F.slice("others", 2, BANDS)).alias("other"))
+    close = close.unionByName(materialize(jaccard(further, sets), "near_dup_round"))
+
+    # A link needs no comparison with leaders above the least near copy that it has already.
+    led = close.where(F.col("sim") >= accept).groupBy("id").agg(
+        F.min(F.when(F.col("sim") >= tight, F.col("other"))).alias("leader"), F.min("other").alias("target"))
+    led = materialize(sets.select("id", "buckets").join(led.hint("merge"), "id", "left")
+                      .select("id", F.coalesce("leader", "id").alias("leader"), F.coalesce("target", "id").alias("target"),
+                              F.explode("buckets").alias("bucket")), "near_dup_leaders")
+    several = led.groupBy("bucket").agg(F.min("leader").alias("lo"), F.max("target").alias("hi")).where("lo < hi").select("bucket")
+    led = materialize(led.join(several.hint("merge"), "bucket", "left_semi"), "near_dup_leaders")
+    leaders = led.select("bucket", F.col("leader").alias("other")).distinct()
+    pairs = led.join(leaders.hint("merge"), "bucket").where("other < target").select("id", "other").distinct()
+    pairs = pairs.join(close.select("id", "other").hint("merge"), ["id", "other"], "left_anti")
+    close = close.unionByName(materialize(jaccard(pairs, sets), "near_dup_round"))
+    return close.where(F.col("sim") >= accept).select("id", "other")
+
+
+def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight: float = TIGHT) -> DataFrame:
     """``(job_link, dup_of)``: the least link found with similarity >= ``accept``.
 
     ``dup_of`` is the link itself when no smaller near copy is found.  Links
     whose texts all have fewer than five words compare by identical text.
     """
-    texts = materialize(link_texts(summaries).withColumn("words", word_count()), "near_dup_texts")
-    links = texts.groupBy("job_link").agg(F.max("words").alias("words"))
+    word_count = F.size(F.filter(F.split("job_summary", WORD_GAP), lambda w: w != ""))
+    texts = materialize(link_texts(summaries).withColumn("words", word_count), "near_dup_texts")
+    sets = shingle_sets(texts.where(F.col("words") >= SHINGLE_WORDS))
 
     # Links without shingles: similarity 1 only with a link of identical texts.
-    short = links.where(F.col("words") < SHINGLE_WORDS).select("job_link")
+    short = texts.where(F.col("words") < SHINGLE_WORDS).join(sets.select("job_link").hint("merge"), "job_link", "left_anti")
     # A link's set of distinct texts is fingerprinted by an order-independent
     # XOR of two seeded 64-bit text hashes and the set size, so no link's texts
     # are ever gathered into one value.
-    short_key = (texts.join(short, "job_link").groupBy("job_link")
+    short_key = (short.groupBy("job_link")
                  .agg(F.bit_xor(F.xxhash64(F.lit(1), "job_summary")).alias("k1"),
                       F.bit_xor(F.xxhash64(F.lit(2), "job_summary")).alias("k2"),
                       F.count("*").alias("k3")))
     keys = ["k1", "k2", "k3"]
     short_target = short_key.join(short_key.groupBy(*keys).agg(F.min("job_link").alias("dup_of")), keys)
 
-    long_texts = texts.where(F.col("words") >= SHINGLE_WORDS).select("job_link", "job_summary")
-    buckets = materialize(signatures(long_texts), "near_dup_buckets")
-    multi = (buckets.groupBy("band", "bucket").agg(F.count("*").alias("m")).where(F.col("m") > 1)
-             .select("band", "bucket"))
-    pool = materialize(buckets.join(multi, ["band", "bucket"]).withColumn("seeking", F.lit(True)), "near_dup_pool")
-    # Exact shingle sets are needed only for links that share a bucket.
-    candidates = pool.select("job_link").distinct()
-    sets = materialize(shingles(texts.join(candidates, "job_link").select("job_link", "job_summary")),
-                       "near_dup_shingles")
-    sizes = materialize(sets.groupBy("job_link").agg(F.count("*").alias("n")), "near_dup_sizes")
-    found = None
-    for _ in range(max_rounds):
-        if pool.isEmpty():
-            break
-        pivots = pool.groupBy("band", "bucket").agg(F.min("job_link").alias("pivot"))
-        members = pool.join(pivots, ["band", "bucket"])
-        pairs = members.where(F.col("job_link") != F.col("pivot")).select("job_link", "pivot").distinct()
-        sims = jaccard(pairs, sets, sizes)
-        scored = (members.join(sims, ["job_link", "pivot"], "left")
-                  .withColumn("sim", F.when(F.col("job_link") == F.col("pivot"), F.lit(1.0))
-                              .otherwise(F.col("sim"))))
-        scored = materialize(scored, "near_dup_round")
-        hits = (scored.where(F.col("seeking") & (F.col("job_link") != F.col("pivot")) & (F.col("sim") >= accept))
-                .select("job_link", F.col("pivot").alias("dup_of")))
-        found = hits if found is None else found.unionByName(hits)
-        # Stay as candidates unless close to the pivot; keep seeking unless found
-        # (a member that is the pivot has no smaller candidate left here).
-        pool = (scored.where(F.col("sim") < tight)
-                .select("job_link", "band", "bucket",
-                        (F.col("seeking") & (F.col("sim") < accept)).alias("seeking")))
-        alive = pool.groupBy("band", "bucket").agg(F.max(F.col("seeking").cast("int")).alias("s"),
-                                                   F.count("*").alias("m"))
-        pool = materialize(pool.join(alive.where((F.col("s") == 1) & (F.col("m") > 1)).select("band", "bucket"),
-                                     ["band", "bucket"]), "near_dup_pool")
-    else:
-        raise RuntimeError(f"links are still unresolved after {max_rounds} rounds")
-    long_target = (links.where(F.col("words") >= SHINGLE_WORDS)
-                   .select("job_link", F.col("job_link").alias("dup_of")))
-    targets = long_target if found is None else long_target.unionByName(found)
-    long_best = targets.groupBy("job_link").agg(F.min("dup_of").alias("dup_of"))
-    return long_best.unionByName(short_target.select("job_link", "dup_of"))
+    least = near_pairs(sets, accept, tight).groupBy("id").agg(F.min("other").alias("other"))
+    names = sets.select("id", "job_link")
+    found = (names.join(least.hint("merge"), "id", "left")
+             .join(names.select(F.col("id").alias("other"), F.col("job_link").alias("dup_of")).hint("merge"), "other", "left"))
+    return (found.select("job_link", F.coalesce("dup_of", "job_link").alias("dup_of"))
+            .unionByName(short_target.select("job_link", "dup_of")))

@@ -83,3 +83,18 @@ def test_clusters_follow_targets(spark):
     for c, _ in clusters.values():
         sizes[c] += 1
     assert all(size == sizes[c] for c, size in clusters.values())
+
+
+def test_steps_do_not_grow_with_a_family(spark, monkeypatch):
+    from hirescope.operators import near_duplicates
+    stored, store = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df, label: stored.append(label) or store(df, label))
+    # Adverts made up for this test: one template, of which every advert replaces another tenth.
+    steps = []
+    for size in (2, 30):
+        rows = [(f"l{i:02}", " ".join(f"own{i}x{w}" if w // 20 == i % 10 else f"word{w}" for w in range(200))) for i in range(size)]
+        targets = near_duplicate_targets(spark.createDataFrame(rows, "job_link string, job_summary string"))
+        check({r.job_link: r.dup_of for r in targets.collect()}, rows)
+        steps.append(len(stored))
+        stored.clear()
+    assert steps[0] == steps[1]
