@@ -1,7 +1,8 @@
 """Ridge regression over sets of traits, with one number for each of any number of traits.
 
 The traits' numbers are rows of a table, not a vector on the driver, and conjugate gradients find the exact solution:
-each round joins them to the rows that have the traits and sums the answers up again.
+each round joins them to the rows that have the traits and sums the answers up again.  All joins are sort-merge
+joins: a table sent to every task would pass through the driver in every round.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def ridge_effects(rows: DataFrame, penalty: float, tolerance: float = 1e-8) -> D
     held = rows.select("row", (F.col("value") - F.lit(mean or 0.0)).alias("value"), F.explode("traits").alias("trait"))
     sums = materialize(held.groupBy("trait").agg(F.count("*").alias("rows"), F.sum("value").alias("left"))
                        .withColumn("id", F.monotonically_increasing_id()), "ridge-traits")
-    links = materialize(held.select("row", "trait").join(sums.select("trait", "id"), "trait").select("row", "id"), "ridge-links")
+    links = materialize(held.select("row", "trait").join(sums.select("trait", "id").hint("merge"), "trait").select("row", "id"), "ridge-links")
 
     # The constant is taken out by centring, which leaves this much of a trait's own square.
     scale = F.col("rows") * (1 - F.col("rows") / F.lit(max(size, 1))) + penalty
@@ -34,16 +35,17 @@ def ridge_effects(rows: DataFrame, penalty: float, tolerance: float = 1e-8) -> D
     # The sum over all rows of their traits' steps, kept up from the traits alone.
     total = state.agg(F.sum(F.col("rows") * F.col("step"))).first()[0] or 0.0
     for _ in range(MAX_ROUNDS):
-        reached = links.join(state.select("id", "step"), "id").groupBy("row").agg((F.sum("step") - total / max(size, 1)).alias("reached"))
-        answer = links.join(reached, "row").groupBy("id").agg(F.sum("reached").alias("answer"))
-        state = materialize(state.join(answer, "id").withColumn("answer", F.col("answer") + penalty * F.col("step")), "ridge-round")
+        reached = links.join(state.select("id", "step").hint("merge"), "id").groupBy("row").agg(
+            (F.sum("step") - total / max(size, 1)).alias("reached"), F.collect_list("id").alias("ids"))
+        answer = reached.select("reached", F.explode("ids").alias("id")).groupBy("id").agg(F.sum("reached").alias("answer"))
+        state = materialize(state.join(answer.hint("merge"), "id").withColumn("answer", F.col("answer") + penalty * F.col("step")), "ridge-round")
         now, along, across, beyond, total_left, total_answer = state.agg(
             F.sum(F.col("left") ** 2 / scale), F.sum(F.col("step") * F.col("answer")),
             F.sum(F.col("left") * F.col("answer") / scale), F.sum(F.col("answer") ** 2 / scale),
             F.sum(F.col("rows") * F.col("left") / scale), F.sum(F.col("rows") * F.col("answer") / scale)).first()
         first = first or now
         if not now or now <= first * tolerance ** 2:
-            return state.join(sums.select("id", "trait"), "id").select("trait", "rows", "effect")
+            return state.join(sums.select("id", "trait").hint("merge"), "id").select("trait", "rows", "effect")
         length = now / along
         turn = max(now - 2 * length * across + length ** 2 * beyond, 0.0) / now
         total = total_left - length * total_answer + turn * total

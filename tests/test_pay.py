@@ -82,3 +82,15 @@ def test_no_sightings(spark):
     none = spark.createDataFrame([], SCHEMA)
     for job in (pay.pay_by_position, pay.advert_survival, pay.skill_pay_effect, pay.pay_estimates):
         assert job(none).collect() == []
+
+
+def test_effects_send_no_table_through_the_driver(spark, monkeypatch):
+    from hirescope.operators import ridge
+    plans, store = [], ridge.materialize
+    monkeypatch.setattr(ridge, "materialize", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, label))
+    # Values and traits made up for this test.
+    rows = spark.createDataFrame([(i, float(i % 3), [f"t{i % 3}", "all"]) for i in range(9)], "row long, value double, traits array<string>")
+    effects = ridge.ridge_effects(rows, 1.0)
+    assert effects.count() == 4
+    plans.append(effects._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
