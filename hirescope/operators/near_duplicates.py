@@ -51,17 +51,18 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(job_link, words, shingles)`` from word hashes: a text's distinct shingles as sorted unsigned 32-bit integers."""
+    """``(job_link, k1, k2, shingles)`` from word hashes: a text's distinct shingles as sorted unsigned 32-bit integers."""
     factors = np.random.default_rng(3).integers(1, 2**63, size=SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
     for batch in batches:
         words = batch.column("words")
         found = []
         for row in range(len(words)):
             hashes = words[row].values.to_numpy().view(np.uint64)
-            n = len(hashes) - SHINGLE_WORDS + 1
+            n = max(len(hashes) - SHINGLE_WORDS + 1, 0)
             found.append(np.unique((_mix(sum(hashes[i:i + n] * factors[i] for i in range(SHINGLE_WORDS))) >> np.uint64(32))
                                    .astype(np.uint32)).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("job_link"), pa.array(found, pa.binary())], ["job_link", "shingles"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("job_link", "k1", "k2")), pa.array(found, pa.binary())],
+                                         ["job_link", "k1", "k2", "shingles"])
 
 
 def _signed(bands: int, rows: int, seed: int):
@@ -105,16 +106,24 @@ def _signed(bands: int, rows: int, seed: int):
     return run
 
 
-def shingle_sets(texts: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 7) -> DataFrame:
-    """``(id, job_link, shingles, buckets)`` for each link of ``texts``, whose texts have five words or more.
+def text_shingles(texts: DataFrame) -> DataFrame:
+    """``(job_link, k1, k2, shingles)`` for each of ``texts``: two hashes of the whole text and its shingles.
 
-    Ids ascend with the links by code point.
+    Texts of fewer than five words have none.  The texts are split into words once and not stored.
     """
     words = F.transform(F.filter(F.split(F.lower("job_summary"), WORD_GAP), lambda w: w != ""), lambda w: F.xxhash64(w))
-    hashed = texts.select("job_link", words.alias("words")).mapInArrow(_shingles, "job_link string, shingles binary")
-    # Stored, since sorting reads its input twice.
-    hashed = materialize(hashed, "near_dup_shingles")
-    ordered = hashed.repartitionByRange("job_link").sortWithinPartitions("job_link")
+    keys = [F.xxhash64(F.lit(i), "job_summary").alias(f"k{i}") for i in (1, 2)]
+    hashed = texts.select("job_link", *keys, words.alias("words")).mapInArrow(
+        _shingles, "job_link string, k1 bigint, k2 bigint, shingles binary")
+    return materialize(hashed, "near_dup_shingles")
+
+
+def shingle_sets(hashed: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 7) -> DataFrame:
+    """``(id, job_link, shingles, buckets)`` for each link of ``hashed`` (job_link, shingles), whose texts have shingles.
+
+    Ids ascend with the links by code point.
+    """
+    ordered = hashed.select("job_link", "shingles").repartitionByRange("job_link").sortWithinPartitions("job_link")
     signed = ordered.mapInArrow(_signed(bands, rows, seed), "job_link string, shingles binary, buckets array<bigint>")
     return materialize(signed.withColumn("id", F.monotonically_increasing_id()), "near_dup_sets")
 
@@ -174,19 +183,16 @@ def near_duplicate_targets(summaries: DataFrame, accept: float = ACCEPT, tight:
     ``dup_of`` is the link itself when no smaller near copy is found.  Links
     whose texts all have fewer than five words compare by identical text.
     """
-    word_count = F.size(F.filter(F.split("job_summary", WORD_GAP), lambda w: w != ""))
-    texts = materialize(link_texts(summaries).withColumn("words", word_count), "near_dup_texts")
-    sets = shingle_sets(texts.where(F.col("words") >= SHINGLE_WORDS))
+    texts = text_shingles(link_texts(summaries))
+    sets = shingle_sets(texts.where(F.length("shingles") > 0))
 
     # Links without shingles: similarity 1 only with a link of identical texts.
-    short = texts.where(F.col("words") < SHINGLE_WORDS).join(sets.select("job_link").hint("merge"), "job_link", "left_anti")
+    short = texts.where(F.length("shingles") == 0).join(sets.select("job_link").hint("merge"), "job_link", "left_anti")
     # A link's set of distinct texts is fingerprinted by an order-independent
     # XOR of two seeded 64-bit text hashes and the set size, so no link's texts
     # are ever gathered into one value.
     short_key = (short.groupBy("job_link")
-                 .agg(F.bit_xor(F.xxhash64(F.lit(1), "job_summary")).alias("k1"),
-                      F.bit_xor(F.xxhash64(F.lit(2), "job_summary")).alias("k2"),
-                      F.count("*").alias("k3")))
+                 .agg(F.bit_xor("k1").alias("k1"), F.bit_xor("k2").alias("k2"), F.count("*").alias("k3")))
     keys = ["k1", "k2", "k3"]
     short_target = short_key.join(short_key.groupBy(*keys).agg(F.min("job_link").alias("dup_of")), keys)
 

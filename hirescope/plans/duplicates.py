@@ -2,8 +2,8 @@
 
 Agencies post the same template with small edits under many links.  The
 targets point every summarised posting at the least posting whose text is a
-near copy (see :mod:`hirescope.operators.near_duplicates`); the groups are
-the connected components of those pointers, so every copy of one template
+near copy (see :mod:`hirescope.operators.near_duplicates`); a group is all
+links whose pointers end at the same link, so every copy of one template
 lands in one group, named by its least link.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators.graph import connected_components
 from hirescope.operators.near_duplicates import near_duplicate_targets
 from hirescope.session import materialize
 
@@ -22,6 +21,19 @@ def near_duplicate_summaries(summaries: DataFrame) -> DataFrame:
     return near_duplicate_targets(summaries)
 
 
+def follow_pointers(copies: DataFrame) -> DataFrame:
+    """``(job_link, dup_of)`` with each ``dup_of`` replaced by the link at which its chain of pointers ends.
+
+    Pointers lead to smaller links, so chains end.  Each round halves what is left of them.
+    """
+    while True:
+        onward = copies.select(F.col("job_link").alias("dup_of"), F.col("dup_of").alias("next"))
+        followed = materialize(copies.join(onward.hint("merge"), "dup_of", "left"), "duplicate_pointers")
+        copies = followed.select("job_link", F.coalesce("next", "dup_of").alias("dup_of"))
+        if followed.where("next is not null").isEmpty():
+            return copies
+
+
 def duplicate_summary_clusters(summaries: DataFrame) -> DataFrame:
     """``(job_link, cluster, cluster_size)``: near-copy groups of advert texts.
 
@@ -29,10 +41,8 @@ def duplicate_summary_clusters(summaries: DataFrame) -> DataFrame:
     group of one.
     """
     targets = materialize(near_duplicate_targets(summaries), "duplicate_targets")
-    nodes = targets.select(F.col("job_link").alias("node"))
-    edges = (targets.where(F.col("job_link") != F.col("dup_of"))
-             .select(F.col("dup_of").alias("src"), F.col("job_link").alias("dst"), F.lit(1.0).alias("weight")))
-    groups = connected_components(nodes, edges).select(F.col("node").alias("job_link"),
-                                                       F.col("component").alias("cluster"))
+    copies = follow_pointers(targets.where(F.col("job_link") != F.col("dup_of")))
+    groups = (targets.where(F.col("job_link") == F.col("dup_of")).unionByName(copies)
+              .withColumnRenamed("dup_of", "cluster"))
     sizes = groups.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return groups.join(sizes, "cluster").select("job_link", "cluster", "cluster_size")

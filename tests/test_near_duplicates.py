@@ -98,3 +98,14 @@ def test_steps_do_not_grow_with_a_family(spark, monkeypatch):
         steps.append(len(stored))
         stored.clear()
     assert steps[0] == steps[1]
+
+
+def test_pointers_are_followed_in_few_rounds(spark, monkeypatch):
+    from hirescope.plans import duplicates
+    stored, store = [], duplicates.materialize
+    monkeypatch.setattr(duplicates, "materialize", lambda df, label: stored.append(label) or store(df, label))
+    # Made-up links, each pointing at the one before it; one more pair stands apart.
+    rows = [(f"l{i:02}", f"l{i - 1:02}") for i in range(1, 33)] + [("z9", "z1")]
+    ends = duplicates.follow_pointers(spark.createDataFrame(rows, "job_link string, dup_of string")).collect()
+    assert {tuple(r) for r in ends} == {(a, "z1" if a == "z9" else "l00") for a, _ in rows}
+    assert len(stored) <= 7
