@@ -125,17 +125,22 @@ def summary_topics(summaries: DataFrame, k: int = 8, num_features: int = 1 << 18
     ``topic`` is the posting's strongest topic.  The topics themselves are
     returned by :func:`topic_terms` from the same fitted model.
     """
-    model, docs = fit_topics(summaries, k, num_features, seed, max_iter)
-    mixed = model.transform(docs).select("job_link", vector_to_array("topicDistribution").alias("mixture"))
+    model, _, counts = _topic_model(summaries, k, num_features, seed, max_iter)
+    mixed = model.stages[-1].transform(counts).select("job_link", vector_to_array("topicDistribution").alias("mixture"))
     best = F.array_max(F.transform("mixture", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     return mixed.select("job_link", best["i"].cast("int").alias("topic"), best["w"].alias("topic_weight"),
                         "mixture")
 
 
 def fit_topics(summaries: DataFrame, k: int = 8, num_features: int = 1 << 18, seed: int = 3, max_iter: int = 10):
-    """The fitted pipeline and its texts.
+    """The fitted pipeline and its texts."""
+    return _topic_model(summaries, k, num_features, seed, max_iter)[:2]
 
-    Every word counts but for English stop words.  LDA gives each hashed feature some weight beforehand, which would outweigh the words
+
+def _topic_model(summaries: DataFrame, k: int, num_features: int, seed: int, max_iter: int):
+    """The fitted pipeline, its texts, and their word counts ``(job_link, features)``.
+
+    Words and their counts are stored, since each round of LDA reads them again.  Every word counts but for English stop words.  LDA gives each hashed feature some weight beforehand, which would outweigh the words
     of a small corpus, so there are about eight features a word and ``num_features`` at most.
     """
     docs = link_texts(summaries)
@@ -143,13 +148,12 @@ def fit_topics(summaries: DataFrame, k: int = 8, num_features: int = 1 << 18, se
         RegexTokenizer(inputCol="text", outputCol="raw", pattern=r"[^\p{L}]+", toLowercase=True),
         StopWordsRemover(inputCol="raw", outputCol="words"),
     ])
-    words = split.transform(docs).select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    model = Pipeline(stages=[
-        *split.stages,
-        HashingTF(inputCol="words", outputCol="features", numFeatures=min(num_features, 1 << (8 * words).bit_length())),
-        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features"),
-    ]).fit(docs)
-    return model, docs
+    words = materialize(split.transform(docs).select("job_link", "words"), "topic-words")
+    distinct = words.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=min(num_features, 1 << (8 * distinct).bit_length()))
+    counts = materialize(hashing.transform(words).select("job_link", "features"), "topic-counts")
+    topics = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(counts)
+    return PipelineModel([*split.stages, hashing, topics]), docs, counts
 
 
 def topic_terms(model, docs: DataFrame, terms: int = 10) -> DataFrame:

@@ -154,3 +154,11 @@ def test_one_given_company_is_kept(spark):
     texts = postings.select("job_link", F.lit("text").alias("job_summary"))
     pair = lambda **given: tuple(demand.company_skill_overlap(postings, lists, texts, **given).first())[1:3]
     assert pair() == ("big", "mid") and pair(a="small") == ("small", "big") and pair(b="big") == ("mid", "big")
+
+
+def test_topics_read_stored_word_counts(spark):
+    # Made-up adverts; neither training rounds nor mixtures may split the texts into words again.
+    texts = spark.createDataFrame([("a", "nursing ward"), ("b", "spark sql")], "job_link string, job_summary string")
+    mixtures = models.summary_topics(texts, k=2, max_iter=2)
+    assert mixtures.count() == 2
+    assert "topic-counts" in mixtures.inputFiles()[0]
