@@ -52,7 +52,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append", avai
 
 
 def postings_upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           available_now: bool = True):
+                           available_now: bool = True, files_per_batch: int | None = 1):
     """Keep ``table`` holding the newest version of every posting seen so far.
 
     Each micro-batch is merged by ``job_link`` with the version order of
@@ -61,34 +61,34 @@ def postings_upsert_stream(spark: SparkSession, source: str, table: str, checkpo
     beyond the table itself.
     """
     ensure_table(spark, table, POSTINGS_SCHEMA)
-    stream = read_arrivals(spark, source, POSTINGS_SCHEMA)
+    stream = read_arrivals(spark, source, POSTINGS_SCHEMA, files_per_batch)
     return _run(stream, lambda batch, batch_id: upsert_postings(table, batch, batch_id), checkpoint,
                 available_now=available_now)
 
 
 def skill_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, files_per_batch: int | None = 1):
     """Running occurrence count of every raw skill token in arriving skill lists.
 
     The counts live in the streaming state store (one row per distinct
     token); each micro-batch's changed totals replace their rows in ``table``.
     """
     ensure_table(spark, table, SKILL_COUNT_SCHEMA)
-    stream = read_arrivals(spark, source, SKILL_LISTS_SCHEMA)
+    stream = read_arrivals(spark, source, SKILL_LISTS_SCHEMA, files_per_batch)
     counts = explode_skills(stream).groupBy("skill").agg(F.count("*").alias("skill_count"))
     return _run(counts, lambda batch, batch_id: write_batch(table, batch_id, batch, SKILL_COUNT_SCHEMA),
                 checkpoint, mode="update", available_now=available_now)
 
 
 def hourly_postings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           available_now: bool = True):
+                           available_now: bool = True, files_per_batch: int | None = 1):
     """Postings per UTC hour of processing time, late rows included.
 
     No watermark is set because rows may arrive arbitrarily late; the state
     holds one row per hour that has postings, which stays small.
     """
     ensure_table(spark, table, HOURLY_SCHEMA)
-    stream = read_arrivals(spark, source, POSTINGS_SCHEMA)
+    stream = read_arrivals(spark, source, POSTINGS_SCHEMA, files_per_batch)
     instant = parse_instant("last_processed_time")
     hours = (stream.select(instant.alias("t")).where(F.col("t").isNotNull())
              .groupBy(F.window("t", "1 hour")).agg(F.count("*").alias("job_count"))
