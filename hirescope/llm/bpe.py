@@ -30,6 +30,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 # Words with a control string or with characters beyond Latin letters and common punctuation are split by
 # the tokenizers library itself, since the letters that it knows depend on its Unicode version.
 UNCOMMON = regex.compile(r"<\||[^\x00-\u024F\u2010-\u2027]")
+# Text encoded at a time; the arrays over its words take many times as much memory for a moment.
+BLOCK_TEXT_BYTES = 2 << 20
 
 
 def _byte_letters() -> list[str]:
@@ -180,7 +182,7 @@ def encode_column(column: pa.Array, vocabulary: str) -> Iterator[np.ndarray]:
     """The ids of every text of a column, in order; a null text has none."""
     _, table = _table(vocabulary)
     data, offsets = bytetext.text_bytes(column)
-    for first, last in bytetext.blocks(offsets, 8 << 20):
+    for first, last in bytetext.blocks(offsets, BLOCK_TEXT_BYTES):
         part = data[offsets[first]:offsets[last]]
         bounds = offsets[first:last + 1] - offsets[first]
         start, end = word_edges(part, bounds, bytetext.SPACE)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -208,3 +209,15 @@ def test_archive_derivatives(spark):
     assert [r.record_type for r in rows] == ["metadata", "conversion"] and {r.refers_to for r in rows} == {"<urn:x>"}
     assert b"\r\n\r\nHi & bye\r\n\r\n" in rows[1].record and b"source-header-content-type: text/html" in rows[0].record
     assert re.search(rb"Content-Length: (\d+)", rows[1].record)[1] == b"8"
+
+
+def test_encoding_needs_little_memory_beside_its_texts():
+    # 8 MB of made-up text with few distinct words.
+    text, texts = bpe._read(vocabulary("word_bpe_49k.json")), pa.array(["data and words " * 6000] * 90)
+    next(bpe.encode_column(texts[:1], text))
+    tracemalloc.start()
+    try:
+        assert sum(len(ids) for ids in bpe.encode_column(texts, text)) == 90 * 18000
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
