@@ -29,6 +29,23 @@ def test_made_up_sets(spark):
     assert rules.skill_rules(links.limit(0)).collect() == []
 
 
+def test_sets_counted_in_parts(spark, monkeypatch):
+    """Counts add up over adverts that come in several batches and over sets that come in several packs."""
+    rng = random.Random(6)
+    sets = [set(rng.sample("abcdé", rng.randint(0, 5))) for _ in range(40)]
+    links = spark.createDataFrame([(sorted(s),) for s in sets], "skills array<string>").repartition(3)
+    monkeypatch.setattr(rules, "PACK", 3)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        got = {tuple(r.skills): r.links for r in rules.frequent_sets(links, len(sets), 0.1).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    every = [c for n in range(1, 6) for c in itertools.combinations("abcdé", n)]
+    counts = {c: sum(set(c) <= s for s in sets) for c in every}
+    assert got == {c: n for c, n in counts.items() if n >= 4}
+
+
 def test_stored_links(spark):
     folder = data_dir("sf0.001")
     sets = [set(r.skills) for r in rules.wide_link_skills(*read_job_tables(spark, folder)).collect()]
