@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirescope.llm import bpe, mixing, near_duplicates, quality, repeats
 from hirescope.llm.jobs import read_table, vocabulary
-from hirescope.session import materialize
+from hirescope.session import limit_batches, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, with trees trained on the labelled ones."""
+    limit_batches(spark)
     return quality.drop_poor_documents(docs, read_table(spark, folder, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near-duplicates."""
+    limit_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without passages that stand in an earlier one too."""
+    limit_batches(spark)
     return repeats.remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -31,6 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document of the mix."""
+    limit_batches(spark)
     return bpe.encode_documents(docs, vocabulary("word_bpe_49k.json"))
 
 

@@ -226,7 +226,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
     # Repeated rows share their row_id; one of them is enough, as each set must be loaded once.
-    texts = docs.dropDuplicates(["row_id"]).join(families.select("row_id"), "row_id").select("text")
+    # They are dropped after the join, so that only texts with a family are sorted for it.
+    texts = docs.join(families.select("row_id"), "row_id").dropDuplicates(["row_id"]).select("text")
     members = materialize(_load_sets(texts).join(members.drop("row_id"), "set_key"), "duplicate-members")
     links = materialize(members.groupBy("family", "block").applyInArrow(_link_block, LINKS + ", whole boolean"), "duplicate-links")
     roots = links.where("whole").select(F.col("a").alias("set_key"), F.col("b").alias("root"))
