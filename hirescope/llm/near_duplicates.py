@@ -25,6 +25,9 @@ LEAST_PERCENT = 75
 MISS = 1e-5
 # Shingles of one block of a family: what a task holds at a time.
 BLOCK_SHINGLES = 2_000_000
+# Size of the filter that every task gets to tell which texts may have a family.  Its rows just fit 8 MB, beyond
+# which Spark doubles the memory of a broadcast table.
+FILTER_BITS = 60_000_000
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -95,6 +98,20 @@ def _describe(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, row_id long, set_key long, n_shingles long, bands array<long>")
 
 
+def _sift(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_id`` may stand in ``wanted``: all that do and, by chance, some others.
+
+    One bit for each hash value fits every task at any number of rows, where the ids themselves do not.  Others
+    pass at about the ratio of wanted rows to ``FILTER_BITS``, so a join still has to follow.
+    """
+    place = F.pmod("row_id", F.lit(FILTER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = (wanted.select(bucket.alias("bucket"), bit.alias("bit")).repartition("bucket")
+            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(bits), (bucket == F.col("bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def _load_sets(docs: DataFrame) -> DataFrame:
     """Signature and sorted shingle hashes of every document, as bytes."""
 
@@ -227,7 +244,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
     # Repeated rows share their row_id; one of them is enough, as each set must be loaded once.
     # They are dropped after the join, so that only texts with a family are sorted for it.
-    texts = docs.join(families.select("row_id"), "row_id").dropDuplicates(["row_id"]).select("text")
+    texts = _sift(docs, families).join(families.select("row_id"), "row_id").dropDuplicates(["row_id"]).select("text")
     members = materialize(_load_sets(texts).join(members.drop("row_id"), "set_key"), "duplicate-members")
     links = materialize(members.groupBy("family", "block").applyInArrow(_link_block, LINKS + ", whole boolean"), "duplicate-links")
     roots = links.where("whole").select(F.col("a").alias("set_key"), F.col("b").alias("root"))

@@ -66,3 +66,15 @@ def test_repeated_rows_beside_a_near_copy(spark):
     rows = [(5, text), (6, text.upper())] * 3 + [(4, near)]
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(4, 4)] + [(5, 4)] * 3 + [(6, 4)] * 3
+
+
+def test_few_texts_without_family_are_shuffled(spark, monkeypatch):
+    docs = spark.range(100_000).selectExpr("id", "xxhash64(id) as row_id")
+    wanted = docs.where("id % 10 = 0")
+    sifted = {r.id for r in near_duplicates._sift(docs, wanted).collect()}
+    assert sifted >= set(range(0, 100_000, 10))
+    assert len(sifted) < 10_200
+    assert near_duplicates._sift(docs, wanted.limit(0)).count() == 0
+    # Far more rows than bits: everything passes, nothing is lost.
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 64)
+    assert near_duplicates._sift(docs, wanted).count() == 100_000
